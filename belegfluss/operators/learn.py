@@ -100,6 +100,21 @@ def _confidence(count: Column) -> Column:
     return F.round(F.least(F.lit(1.0), F.lit(0.7) + F.lit(0.25) * (count - 1)), 2)
 
 
+def aggregate_events(events: DataFrame) -> DataFrame:
+    """Per rule identity (field_type, _key): event count, first event seq,
+    first event's text and vendor, latest event's target and time, and the
+    latest seq. Every function combines partially, in batch and in a
+    streaming aggregation alike."""
+    ident = [F.col("field_type"), F.lower(F.col("original_text")).alias("_key")]
+    return (events.select(*ident, "seq", "original_text", "company_context", "corrected_text", "created_at")
+            .groupBy("field_type", "_key")
+            .agg(F.count(F.lit(1)).alias("_n"),
+                 F.min("seq").alias("_first_seq"),
+                 F.min_by(F.struct("original_text", "company_context"), "seq").alias("_first"),
+                 F.max_by(F.struct("corrected_text", "created_at"), "seq").alias("_last"),
+                 F.max("seq").alias("_last_seq")))
+
+
 def learn_rules(events: DataFrame, prior_rules: DataFrame) -> DataFrame:
     """Fold correction events into the prior rules.
 
@@ -110,14 +125,13 @@ def learn_rules(events: DataFrame, prior_rules: DataFrame) -> DataFrame:
     event, and confidence min(1, 0.7 + 0.25 (count - 1)). Rules without
     events are returned unchanged.
     """
+    return fold_rules(aggregate_events(events), prior_rules)
+
+
+def fold_rules(agg: DataFrame, prior_rules: DataFrame) -> DataFrame:
+    """Rules from per-identity event aggregates (``aggregate_events``) and
+    the prior rules."""
     ident = [F.col("field_type"), F.lower(F.col("original_text")).alias("_key")]
-    agg = (events.select(*ident, "seq", "original_text", "company_context", "corrected_text", "created_at")
-           .groupBy("field_type", "_key")
-           .agg(F.count(F.lit(1)).alias("_n"),
-                F.min("seq").alias("_first_seq"),
-                F.min_by(F.struct("original_text", "company_context"), "seq").alias("_first"),
-                F.max_by(F.struct("corrected_text", "created_at"), "seq").alias("_last"),
-                F.max("seq").alias("_last_seq")))
     prior = prior_rules.select(*RULE_COLUMNS)
     absorbers = (prior.select(*ident, "rule_seq").groupBy("field_type", "_key")
                  .agg(F.min("rule_seq").alias("rule_seq")))

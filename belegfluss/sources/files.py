@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from belegfluss.functions.text import strip
 
@@ -25,7 +26,7 @@ Page = tuple[str | None, list | None]
 """(text, tables) of one decoded page."""
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def ascii_fold(names: pd.Series) -> pd.Series:
     """Unicode NFKD decomposition with non-ASCII characters dropped."""
     return names.map(lambda s: None if s is None else
