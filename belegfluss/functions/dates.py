@@ -21,8 +21,10 @@ YMD = r"\d{4}[./-]\d{1,2}[./-]\d{1,2}"
 # Day, optional dot, whitespace, month name, whitespace, year (one line).
 DAY_MONTH_NAME = r"\d{1,2}\.?[\s&&[^\n]]+" + MONTH_ALT + r"[\s&&[^\n]]+\d{4}"
 
-_MONTH_MAP = F.create_map(*[x for i, m in enumerate(MONTHS)
-                            for x in (F.lit(m.lower()), F.lit(i + 1))])
+
+def _month_map() -> Column:
+    """Lower-cased month name to month number."""
+    return F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m.lower()), F.lit(i + 1))])
 
 
 def _real(dt: Column) -> Column:
@@ -42,7 +44,7 @@ def ymd_to_date(s: Column) -> Column:
 def month_name_to_date(s: Column) -> Column:
     """Parse a matched '27. Dezember 2024' string, month name in any case."""
     parts = F.split(F.regexp_replace(F.lower(s), r"(?U)[.\s]+", " "), " ")
-    month = F.try_element_at(_MONTH_MAP, F.try_element_at(parts, F.lit(2)))
+    month = F.try_element_at(_month_map(), F.try_element_at(parts, F.lit(2)))
     return _real(F.try_to_date(F.concat_ws(".", F.try_element_at(parts, F.lit(1)), month.cast("string"),
                                            F.try_element_at(parts, F.lit(3))), "d.M.yyyy"))
 

@@ -304,3 +304,183 @@ def rules_columns(df: DataFrame) -> DataFrame:
 
 def ledger_columns(df: DataFrame) -> DataFrame:
     return df.select(*LEDGER_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The learning queries stated in plain SQL over the tables (DuckDB dialect),
+# used to check the DataFrame versions. Unicode whitespace is spelled out
+# because the SQL engine's \s covers ASCII only.
+
+_WS = r"[\s\p{Z}\x{85}\x{0B}]"
+
+
+def _sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_rule_text(x: str) -> str:
+    return f"regexp_replace(CAST(round(CAST({x} AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2))::VARCHAR, '0$', '')"
+
+
+def _sql_loose(s: str) -> str:
+    return (f"CASE WHEN regexp_full_match({s}, '[0-9]+([.,][0-9]+)?') "
+            f"THEN round(TRY_CAST(replace({s}, ',', '.') AS DECIMAL(38, 10)), 2) END")
+
+
+def _sql_form_rule_text(x: str) -> str:
+    s = _sql_strip(x)
+    return (f"CASE WHEN {s} = '' THEN '0' WHEN ({_sql_loose(s)}) IS NOT NULL "
+            f"THEN {_sql_rule_text(_sql_loose(s))} ELSE {s} END")
+
+
+def _sql_rules_from(events: str) -> str:
+    return f"""
+WITH agg AS (
+  SELECT field_type, lower(original_text) AS k, count(*) AS n, min(seq) AS first_seq,
+         arg_min(original_text, seq) AS first_text, arg_min(company_context, seq) AS first_ctx,
+         arg_max(corrected_text, seq) AS last_target, arg_max(created_at, seq) AS last_at,
+         max(seq) AS last_seq
+  FROM ({events}) GROUP BY field_type, lower(original_text)),
+absorber AS (SELECT field_type, lower(original_text) AS k, min(rule_seq) AS rule_seq
+             FROM correction_rules GROUP BY field_type, lower(original_text)),
+m AS (SELECT agg.*, a.rule_seq FROM agg LEFT JOIN absorber a USING (field_type, k))
+SELECT p.rule_seq, p.field_type, p.original_text,
+  CASE WHEN m.n IS NULL THEN p.corrected_text ELSE m.last_target END AS corrected_text,
+  p.company_context,
+  (p.correction_count + coalesce(m.n, 0))::BIGINT AS correction_count,
+  CASE WHEN m.n IS NULL THEN p.confidence_score
+       ELSE round(least(1.0, 0.7 + 0.25 * (p.correction_count + m.n - 1)), 2) END AS confidence_score,
+  CASE WHEN m.n IS NULL THEN p.last_seq ELSE m.last_seq END AS last_seq,
+  CASE WHEN m.n IS NULL THEN p.updated_at ELSE m.last_at END AS updated_at
+FROM correction_rules p LEFT JOIN m ON m.rule_seq = p.rule_seq
+UNION ALL
+SELECT first_seq, field_type, first_text, last_target, first_ctx, n::BIGINT,
+       round(least(1.0, 0.7 + 0.25 * (n - 1)), 2), last_seq, last_at
+FROM m WHERE rule_seq IS NULL
+"""
+
+
+LEARNED_RULES_SQL = _sql_rules_from("SELECT * FROM correction_events")
+
+RULES_AS_OF_MEDIAN_SQL = _sql_rules_from("""
+SELECT * FROM correction_events WHERE seq <= (
+  SELECT seq FROM (SELECT seq, row_number() OVER (ORDER BY seq) AS rn, count(*) OVER () AS n
+                   FROM correction_events) WHERE rn = (n + 1) // 2)""")
+
+FREQUENT_FALSE_POSITIVES_SQL = f"""
+SELECT field_type, value, sum(correction_count)::BIGINT AS total_count
+FROM (SELECT field_type, {_sql_strip('original_text')} AS value, corrected_text, correction_count
+      FROM correction_rules)
+WHERE value <> '' AND value <> corrected_text
+GROUP BY field_type, value HAVING sum(correction_count) >= 3
+"""
+
+MERGED_EXCLUSION_TERMS_SQL = f"""
+WITH new AS (
+  SELECT DISTINCT l.list_name, f.value AS term
+  FROM ({FREQUENT_FALSE_POSITIVES_SQL}) f
+  JOIN (VALUES ('company', 'company_top'), ('company', 'company_bottom'),
+               ('description', 'description')) l(field_type, list_name) USING (field_type))
+SELECT list_name, term, is_regex FROM exclusion_terms
+UNION ALL
+SELECT n.list_name, n.term, false FROM new n
+WHERE NOT EXISTS (SELECT 1 FROM exclusion_terms e WHERE e.list_name = n.list_name AND e.term = n.term)
+"""
+
+CONFLICTING_CORRECTIONS_SQL = """
+SELECT field_type, lower(original_text) AS original_key, count(*)::BIGINT AS n_events,
+       count(DISTINCT corrected_text)::BIGINT AS n_targets,
+       count(DISTINCT company_context)::BIGINT AS n_vendors,
+       arg_max(corrected_text, seq) AS latest_target
+FROM correction_events GROUP BY field_type, lower(original_text)
+HAVING count(DISTINCT corrected_text) >= 2
+"""
+
+LEARNING_CHECKPOINTS_SQL = """
+WITH adds AS (SELECT seq FROM ledger_changes WHERE kind IN ('extracted', 'reviewed')),
+dels AS (SELECT min(d.seq) AS seq FROM ledger_changes d JOIN adds a ON d.target_seq = a.seq
+         WHERE d.kind = 'deleted' AND d.seq > a.seq GROUP BY d.target_seq),
+steps AS (SELECT c.seq, c.kind,
+            CASE WHEN c.kind IN ('extracted', 'reviewed') THEN 1
+                 WHEN c.seq IN (SELECT seq FROM dels) THEN -1 ELSE 0 END AS delta
+          FROM ledger_changes c),
+sized AS (SELECT seq, kind, sum(delta) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS ledger_size
+          FROM steps)
+SELECT seq, ledger_size::BIGINT AS ledger_size FROM sized
+WHERE kind = 'reviewed' AND ledger_size > 0 AND ledger_size % 5 = 0
+"""
+
+
+def _sql_events(pairs: str, rseq: str, created: str, context: str, old_new: dict[str, tuple[str, str]]) -> str:
+    items = ", ".join(
+        f"{{'field_rank': {i}, 'field_type': '{f}', 'o': {old_new[f][0]}, 'n': {old_new[f][1]}}}"
+        for i, f in enumerate(FIELDS))
+    return f"""
+SELECT ({rseq} * 8 + it.field_rank)::BIGINT AS seq, it.field_rank::INT AS field_rank, it.field_type,
+       it.o AS original_text, it.n AS corrected_text, ctx AS company_context, created AS created_at
+FROM (SELECT {rseq} AS {rseq}, {created} AS created, {context} AS ctx, unnest([{items}]) AS it
+      FROM ({pairs}))
+WHERE it.o <> '' AND it.n <> '' AND it.o <> it.n
+  AND CASE WHEN it.field_type IN ('net_amount', 'tax_rate', 'total_amount')
+           THEN it.n NOT IN ('0', '0.0') ELSE it.o <> '0' END
+"""
+
+
+DETECTED_CORRECTIONS_SQL = _sql_events(
+    "SELECT DISTINCT ON (seq) * FROM reviews ORDER BY seq", "seq", "reviewed_at", _sql_strip("company"),
+    {f: ((_sql_form_rule_text(f"original_{f}"), _sql_form_rule_text(f)) if f in NUMERIC_FIELDS
+         else (_sql_strip(f"original_{f}"), _sql_strip(f))) for f in FIELDS})
+
+
+def sql_render(f: str, x: str) -> str:
+    if f in NUMERIC_FIELDS:
+        return f"coalesce({_sql_rule_text(x)}, '0')"
+    if f in DATE_FIELDS:
+        return f"coalesce(strftime({x}, '%Y-%m-%d'), '')"
+    return f"coalesce({_sql_strip(x)}, '')"
+
+
+_PAIR_COLUMNS = ", ".join(
+    [f"r.{f} AS new_{f}, e.{f} AS old_{f}, e.{f}_confidence AS conf_{f}" for f in FIELDS])
+
+LEDGER_VERSION_PAIRS_SQL = f"""
+SELECT r.seq AS rseq, r.recorded_at AS rat, {_PAIR_COLUMNS}
+FROM invoices r JOIN invoices e
+  ON e.doc_id = r.doc_id AND e.seq < r.seq AND e.record_kind = 'extracted'
+WHERE r.record_kind = 'reviewed'
+QUALIFY row_number() OVER (PARTITION BY r.seq ORDER BY e.seq DESC) = 1
+"""
+
+LEDGER_VERSION_EVENTS_SQL = _sql_events(
+    LEDGER_VERSION_PAIRS_SQL, "rseq", "rat", sql_render("company", "new_company"),
+    {f: (sql_render(f, f"old_{f}"), sql_render(f, f"new_{f}")) for f in FIELDS})
+
+NORMALIZED_REVIEWS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM reviews ORDER BY seq),
+t AS (
+  SELECT seq, doc_id, 'reviewed' AS record_kind, filename,
+    CASE WHEN {_sql_strip('invoice_type')} = '' THEN 'Eingangsrechnung'
+         ELSE {_sql_strip('invoice_type')} END AS invoice_type,
+    nullif({_sql_strip('company')}, '') AS company,
+    nullif({_sql_strip('number')}, '') AS number,
+    CASE WHEN regexp_full_match({_sql_strip('date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST({_sql_strip('date')} AS DATE) END AS date,
+    CASE WHEN regexp_full_match({_sql_strip('service_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST({_sql_strip('service_date')} AS DATE) END AS service_date,
+    nullif({_sql_strip('description')}, '') AS description,
+    CASE WHEN {_sql_strip('net_amount')} = '' THEN 0
+         ELSE TRY_CAST({_sql_loose(_sql_strip('net_amount'))} AS DECIMAL(18, 2)) END AS net_amount,
+    CASE WHEN {_sql_strip('tax_rate')} = '' THEN 0
+         ELSE TRY_CAST({_sql_loose(_sql_strip('tax_rate'))} AS DECIMAL(5, 2)) END AS tax_rate,
+    CASE WHEN {_sql_strip('total_amount')} = '' THEN 0
+         ELSE TRY_CAST({_sql_loose(_sql_strip('total_amount'))} AS DECIMAL(18, 2)) END AS total_amount,
+    reviewed_at AS recorded_at,
+    {_sql_strip('total_amount')} <> '' AS has_total
+  FROM r)
+SELECT seq, doc_id, record_kind, filename, invoice_type, company, number, date, service_date,
+       description, net_amount::DECIMAL(18, 2) AS net_amount, tax_rate::DECIMAL(5, 2) AS tax_rate,
+       total_amount::DECIMAL(18, 2) AS total_amount, recorded_at,
+       company IS NOT NULL AND has_total AND net_amount IS NOT NULL AND tax_rate IS NOT NULL
+         AND total_amount IS NOT NULL AS is_valid
+FROM t
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from belegfluss.functions.text import cut
-from belegfluss.operators.learn import render_field, version_pairs
+from belegfluss.operators.learn import LEDGER_VERSION_PAIRS_SQL, sql_render, render_field, version_pairs
 from belegfluss.operators.order import with_positions
 from belegfluss.tables import FIELDS, NUMERIC_FIELDS
 
@@ -196,10 +196,118 @@ def repeated_uploads(doc_text: DataFrame) -> DataFrame:
     ups = doc_text.select("doc_id", "seq", "text", "uploaded_at").dropDuplicates(["seq"])
     return (ups.groupBy("doc_id")
             .agg(F.count(F.lit(1)).alias("n_uploads"),
-                 F.countDistinct(F.xxhash64("text"), F.length("text")).alias("n_texts"),
+                 F.countDistinct("text").alias("n_texts"),
                  F.min_by(F.struct("seq", "uploaded_at"), "seq").alias("f"),
                  F.max_by(F.struct("seq", "uploaded_at"), "seq").alias("l"))
             .where(F.col("n_uploads") >= 2)
             .select("doc_id", "n_uploads", "n_texts", F.col("f.seq").alias("first_seq"),
                     F.col("l.seq").alias("last_seq"), F.col("f.uploaded_at").alias("first_at"),
                     F.col("l.uploaded_at").alias("last_at")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same reports stated in plain SQL over the tables (DuckDB dialect),
+# used to check the DataFrame versions.
+
+LIVE_LEDGER_SQL = """
+SELECT * FROM invoices
+WHERE seq NOT IN (SELECT target_seq FROM ledger_changes WHERE kind = 'deleted')
+"""
+
+LEDGER_STATS_SQL = f"""
+WITH live AS ({LIVE_LEDGER_SQL}),
+r AS (SELECT count(*) AS n_rules, coalesce(sum(correction_count), 0) AS tc FROM correction_rules)
+SELECT (SELECT count(*) FROM live)::BIGINT AS ledger_rows, r.n_rules::BIGINT AS n_rules,
+       r.tc::BIGINT AS total_corrections,
+       least(95.0, 60.0 + 1.5 * r.tc)::DOUBLE AS accuracy_heuristic
+FROM r
+"""
+
+RULES_BY_FIELD_SQL = """
+SELECT field_type, count(*)::BIGINT AS n_rules,
+       100.0 * count(*) / (SELECT count(*) FROM correction_rules) AS percent
+FROM correction_rules GROUP BY field_type
+"""
+
+TOP_RULES_SQL = """
+SELECT row_number() OVER (ORDER BY correction_count DESC, rule_seq)::INT AS position,
+       rule_seq, field_type, original_text, corrected_text, correction_count, confidence_score
+FROM correction_rules
+QUALIFY position <= 10
+"""
+
+DELETED_INVOICES_SQL = """
+SELECT i.seq, i.doc_id, i.record_kind, i.company, i.total_amount, d.deleted_by
+FROM invoices i
+JOIN (SELECT target_seq, min(seq) AS deleted_by FROM ledger_changes
+      WHERE kind = 'deleted' GROUP BY target_seq) d ON i.seq = d.target_seq
+"""
+
+CURRENT_INVOICES_SQL = f"""
+SELECT doc_id, seq, record_kind, company, number, date, service_date, description,
+       net_amount, tax_rate, total_amount
+FROM ({LIVE_LEDGER_SQL})
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1
+"""
+
+SORTED_BY_TOTAL_SQL = f"""
+SELECT row_number() OVER (ORDER BY coalesce(total_amount, 0) DESC, seq)::BIGINT AS position, seq
+FROM ({LIVE_LEDGER_SQL})
+"""
+
+INVOICE_LISTING_SQL = f"""
+SELECT seq,
+  CASE WHEN invoice_type = 'Ausgangsrechnung' THEN 'Ausgangsrechnung' ELSE 'Eingangsrechnung' END
+    AS direction,
+  CASE WHEN length(coalesce(filename, '')) > 20 THEN substr(filename, 1, 20) || '...'
+       ELSE coalesce(filename, '') END AS filename,
+  CASE WHEN length(coalesce(company, '')) > 25 THEN substr(company, 1, 25) || '...'
+       ELSE coalesce(company, '') END AS company,
+  coalesce(number, '') AS number,
+  coalesce(strftime(date, '%Y-%m-%d'), '') AS date,
+  coalesce(strftime(service_date, '%Y-%m-%d'), '') AS service_date,
+  CASE WHEN length(coalesce(description, '')) > 30 THEN substr(description, 1, 30) || '...'
+       ELSE coalesce(description, '') END AS description,
+  CAST(coalesce(net_amount, 0) AS DECIMAL(18, 2))::VARCHAR AS net_amount,
+  CAST(round(coalesce(tax_rate, 0), 1) AS DECIMAL(5, 1))::VARCHAR AS tax_rate,
+  CAST(coalesce(total_amount, 0) AS DECIMAL(18, 2))::VARCHAR AS total_amount
+FROM ({LIVE_LEDGER_SQL})
+"""
+
+_BAND_ROWS = " UNION ALL ".join(
+    f"SELECT seq, doc_id, '{f}' AS field_type, coalesce({f}_confidence, 0.0) AS c "
+    f"FROM invoices WHERE record_kind = 'extracted'" for f in FIELDS)
+
+BAND_CONFIDENCE_SQL = f"""
+SELECT seq, doc_id, field_type, 100.0 * c AS percent,
+       CASE WHEN c >= 0.85 THEN 'green' WHEN c >= 0.60 THEN 'yellow' ELSE 'red' END AS band
+FROM ({_BAND_ROWS})
+"""
+
+REPEATED_UPLOADS_SQL = """
+WITH u AS (SELECT DISTINCT seq, doc_id, text, uploaded_at FROM doc_text)
+SELECT doc_id, count(*)::BIGINT AS n_uploads, count(DISTINCT text)::BIGINT AS n_texts,
+       min(seq) AS first_seq, max(seq) AS last_seq,
+       arg_min(uploaded_at, seq) AS first_at, arg_max(uploaded_at, seq) AS last_at
+FROM u GROUP BY doc_id HAVING count(*) >= 2
+"""
+
+_FIELD_PAIRS = " UNION ALL ".join(
+    f"SELECT '{f}' AS field_type, ({sql_render(f, f'old_{f}')}) <> ({sql_render(f, f'new_{f}')}) AS changed, "
+    f"coalesce(conf_{f}, 0.0) AS conf FROM p" for f in FIELDS)
+
+FIELD_CORRECTION_RATES_SQL = f"""
+WITH p AS ({LEDGER_VERSION_PAIRS_SQL}), x AS ({_FIELD_PAIRS}),
+s AS (SELECT field_type, count(*) AS n, sum(changed::INT) AS c FROM x GROUP BY field_type)
+SELECT f.field_type, coalesce(s.n, 0)::BIGINT AS n_pairs, coalesce(s.c, 0)::BIGINT AS n_changed,
+       s.c::DOUBLE / nullif(s.n, 0) AS change_rate
+FROM (VALUES {", ".join(f"('{f}')" for f in FIELDS)}) f(field_type) LEFT JOIN s USING (field_type)
+"""
+
+CONFIDENCE_CALIBRATION_SQL = f"""
+WITH p AS ({LEDGER_VERSION_PAIRS_SQL}), x AS ({_FIELD_PAIRS})
+SELECT field_type, CASE WHEN conf >= 0.85 THEN 'green' WHEN conf >= 0.60 THEN 'yellow' ELSE 'red' END AS band,
+       count(*)::BIGINT AS n_pairs, sum(changed::INT)::BIGINT AS n_changed,
+       sum(changed::INT)::DOUBLE / count(*) AS change_rate, avg(conf) AS mean_confidence
+FROM x GROUP BY ALL
+"""
