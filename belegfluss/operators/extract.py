@@ -2,10 +2,11 @@
 
 Every field is a cascade of patterns tried in priority order; the first
 acceptable hit wins and carries a fixed confidence. All of it is built-in
-Spark expressions evaluated inside one projection over ``doc_text``: no
-shuffle and no Python on the executors. The only shuffle is the final
-de-duplication by ``seq`` (redelivered rows are identical copies), which
-runs on the narrow extracted rows rather than on the texts.
+Spark expressions evaluated in a few stacked projections over ``doc_text``
+(see ``Layers``), with no Python on the executors. The only shuffle is
+the de-duplication by ``seq`` (redelivered rows are identical copies),
+placed before the regex work so that it also spreads the documents over
+enough tasks (see ``distinct_uploads``).
 
 Pattern notes (Java regular expressions):
 
@@ -78,11 +79,48 @@ def _cascade(hits: list[tuple[Column, int]]) -> tuple[Column, Column]:
     return value, rank
 
 
+class Layers:
+    """Intermediate columns that are computed once each.
+
+    A pattern hit is used several times (tested, then taken, then ranked);
+    written as one nested expression, Spark would evaluate it once per use,
+    and once per array element where a lambda refers to it. ``keep`` names
+    an expression as a column of a given layer instead; later layers refer
+    to it by name, so every regular expression runs once per document.
+    Layer 0 holds text-derived inputs, 1 raw pattern hits, 2 parsed
+    candidates, 3 and 4 cascade results.
+    """
+
+    def __init__(self) -> None:
+        self.layers: list[dict[str, Column]] = []
+        self._n = 0
+
+    def keep(self, expr: Column, layer: int) -> Column:
+        while len(self.layers) <= layer:
+            self.layers.append({})
+        name = f"_x{self._n}"
+        self._n += 1
+        self.layers[layer][name] = expr
+        return F.col(name)
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        for layer in self.layers:
+            if layer:
+                df = df.withColumns(layer)
+        return df
+
+
+def _keep_cascade(L: Layers, hits: list[tuple[Column, int]], layer: int) -> tuple[Column, Column]:
+    value, rank = _cascade(hits)
+    return L.keep(value, layer), L.keep(rank, layer)
+
+
 # ---------------------------------------------------------------- layout
 
-def zones(text: Column, profile: VendorProfile = DEFAULT_PROFILE) -> dict[str, Column]:
+def zones(text: Column, profile: VendorProfile = DEFAULT_PROFILE, L: Layers | None = None
+          ) -> dict[str, Column]:
     """Search zones of one document: lines, marker route, top and bottom."""
-    ls = lines(text)
+    ls = lines(text) if L is None else L.keep(lines(text), 0)
     n = F.size(ls)
     head = F.slice(ls, 1, profile.marker_lines)
     markers = [m.lower() for m in profile.markers]
@@ -93,6 +131,8 @@ def zones(text: Column, profile: VendorProfile = DEFAULT_PROFILE) -> dict[str, C
         marker = F.lit(False)
     top = F.slice(ls, 1, profile.top_lines)
     bottom = F.slice(ls, F.greatest(F.lit(1), n - (profile.bottom_lines - 1)), profile.bottom_lines)
+    if L is not None:
+        marker, top, bottom = L.keep(marker, 1), L.keep(top, 1), L.keep(bottom, 1)
     return {"lines": ls, "n_lines": n, "marker_route": marker, "top": top, "bottom": bottom}
 
 
@@ -138,16 +178,17 @@ def _company_in_zone(zone: Column, pattern: str, exclusion: str | None) -> Colum
     return F.try_element_at(ok, F.lit(1))
 
 
-def company_columns(text: Column, pats: dict, profile: VendorProfile = DEFAULT_PROFILE
-                    ) -> tuple[Column, Column, Column]:
+def company_columns(text: Column, pats: dict, profile: VendorProfile = DEFAULT_PROFILE,
+                    L: Layers | None = None) -> tuple[Column, Column, Column]:
     """(company, confidence, pattern_rank) for a document text column."""
-    z = zones(text, profile)
+    L = L or Layers()
+    z = zones(text, profile, L)
     cps = company_patterns(profile)
-    top = [(_company_in_zone(z["top"], p, pats["company_top"]), r) for r, p in cps]
-    bottom = [(_company_in_zone(z["bottom"], p, pats["company_bottom"]), r) for r, p in cps]
+    top = [(L.keep(_company_in_zone(z["top"], p, pats["company_top"]), 2), r) for r, p in cps]
+    bottom = [(L.keep(_company_in_zone(z["bottom"], p, pats["company_bottom"]), 2), r) for r, p in cps]
     marker_name, marker_rank = _cascade(top)
     other_name, other_rank = _cascade(bottom + top)
-    name = F.when(z["marker_route"], marker_name).otherwise(other_name)
+    name = L.keep(F.when(z["marker_route"], marker_name).otherwise(other_name), 3)
     rank = F.when(z["marker_route"], marker_rank).otherwise(other_rank)
     conf = (F.when(name.isNull(), F.lit(0.0))
             .when(z["marker_route"], F.lit(0.95)).otherwise(F.lit(0.90)))
@@ -171,24 +212,26 @@ NET_PATTERNS = [
 ]
 
 
-def total_columns(text: Column) -> tuple[Column, Column, Column]:
+def total_columns(text: Column, L: Layers | None = None) -> tuple[Column, Column, Column]:
     """(total_amount, confidence, n_equal): the largest of all total-like
     amounts; confidence grows with how many matches equal it."""
-    found = F.concat(*[F.regexp_extract_all(text, F.lit(p), 1) for p in TOTAL_PATTERNS])
-    values = F.filter(F.transform(found, amount_value), lambda x: x.isNotNull())
-    top = F.array_max(values)
+    L = L or Layers()
+    found = L.keep(F.concat(*[F.regexp_extract_all(text, F.lit(p), 1) for p in TOTAL_PATTERNS]), 1)
+    values = L.keep(F.filter(F.transform(found, amount_value), lambda x: x.isNotNull()), 2)
+    top = L.keep(F.array_max(values), 3)
     n = F.size(F.filter(values, lambda x: x == top))
     conf = F.when(top.isNull(), F.lit(0.0)).otherwise(
         F.round(F.least(F.lit(0.95), F.lit(0.60) + F.lit(0.15) * n), 2))
     return top.cast(MONEY), conf, F.when(top.isNotNull(), n).otherwise(F.lit(0)).cast("int")
 
 
-def net_columns(text: Column) -> tuple[Column, Column, Column]:
+def net_columns(text: Column, L: Layers | None = None) -> tuple[Column, Column, Column]:
     """(net_amount, confidence, pattern_rank): first match of the first
     net pattern that matches."""
-    hits = [(_first(text, p), i + 1) for i, p in enumerate(NET_PATTERNS)]
-    raw, rank = _cascade(hits)
-    value = amount_value(raw)
+    L = L or Layers()
+    hits = [(L.keep(_first(text, p), 1), i + 1) for i, p in enumerate(NET_PATTERNS)]
+    raw, rank = _keep_cascade(L, hits, 2)
+    value = L.keep(amount_value(raw), 3)
     return value, F.when(value.isNotNull(), F.lit(0.85)).otherwise(F.lit(0.0)), \
         F.when(value.isNotNull(), rank).cast("int")
 
@@ -206,16 +249,18 @@ TAX_PATTERNS = [
 ]
 
 
-def tax_columns(text: Column, low: float = 0, high: float = 25) -> tuple[Column, Column, Column]:
+def tax_columns(text: Column, low: float = 0, high: float = 25, L: Layers | None = None
+                ) -> tuple[Column, Column, Column]:
     """(tax_rate, confidence, pattern_rank): each pattern's first match is
     read whole and accepted within [low, high]; a rejected value moves on
     to the next pattern."""
+    L = L or Layers()
     hits = []
     for i, p in enumerate(TAX_PATTERNS):
-        raw = _first(text, p)
-        v = F.round(F.regexp_replace(raw, ",", ".").try_cast("decimal(38,10)"), 2)
-        hits.append((F.when(v.between(low, high), v), i + 1))
-    value, rank = _cascade(hits)
+        raw = L.keep(_first(text, p), 1)
+        v = L.keep(F.round(F.regexp_replace(raw, ",", ".").try_cast("decimal(38,10)"), 2), 2)
+        hits.append((L.keep(F.when(v.between(low, high), v), 3), i + 1))
+    value, rank = _keep_cascade(L, hits, 4)
     return value.cast(RATE), F.when(value.isNotNull(), F.lit(0.90)).otherwise(F.lit(0.0)), rank.cast("int")
 
 
@@ -229,11 +274,12 @@ NUMBER_PATTERNS = [
 ]
 
 
-def number_columns(text: Column) -> tuple[Column, Column, Column]:
+def number_columns(text: Column, L: Layers | None = None) -> tuple[Column, Column, Column]:
     """(number, confidence, pattern_rank): a labelled number, else the
     first run of six or more digits."""
-    hits = [(_first(text, p), i + 1) for i, (p, _) in enumerate(NUMBER_PATTERNS)]
-    value, rank = _cascade(hits)
+    L = L or Layers()
+    hits = [(L.keep(_first(text, p), 1), i + 1) for i, (p, _) in enumerate(NUMBER_PATTERNS)]
+    value, rank = _keep_cascade(L, hits, 2)
     conf = F.coalesce(*[F.when(rank == i + 1, F.lit(c)) for i, (_, c) in enumerate(NUMBER_PATTERNS)],
                       F.lit(0.0))
     return value, conf, rank.cast("int")
@@ -264,26 +310,29 @@ SERVICE_PATTERNS = [
 _PARSERS = {"name": month_name_to_date, "dmy": dmy_to_date, "ymd": ymd_to_date}
 
 
-def _date_hits(text: Column, pats) -> list[tuple[Column, int]]:
-    return [(_PARSERS[kind](_first(text, p)), i + 1)
+def _date_hits(text: Column, pats, L: Layers) -> list[tuple[Column, int]]:
+    return [(L.keep(_PARSERS[kind](L.keep(_first(text, p), 1)), 2), i + 1)
             for i, (p, kind, *_) in enumerate(pats)]
 
 
-def date_columns(text: Column) -> tuple[Column, Column, Column]:
+def date_columns(text: Column, L: Layers | None = None) -> tuple[Column, Column, Column]:
     """(date, confidence, pattern_rank): labelled, then unlabelled dates;
     an impossible date falls through to the next pattern."""
-    value, rank = _cascade(_date_hits(text, DATE_PATTERNS))
+    L = L or Layers()
+    value, rank = _keep_cascade(L, _date_hits(text, DATE_PATTERNS, L), 3)
     conf = F.coalesce(*[F.when(rank == i + 1, F.lit(c)) for i, (_, _, c) in enumerate(DATE_PATTERNS)],
                       F.lit(0.0))
     return value, conf, rank.cast("int")
 
 
-def service_date_columns(text: Column, invoice_date: Column) -> tuple[Column, Column, Column]:
+def service_date_columns(text: Column, invoice_date: Column, L: Layers | None = None
+                         ) -> tuple[Column, Column, Column]:
     """(service_date, confidence, pattern_rank): the invoice date when the
     text says both are equal, else a service-date pattern, else the
     invoice date."""
-    same = invoice_date.isNotNull() & F.lower(text).contains(SAME_DATE_SENTENCE)
-    found, rank = _cascade(_date_hits(text, SERVICE_PATTERNS))
+    L = L or Layers()
+    same = L.keep(invoice_date.isNotNull() & F.lower(text).contains(SAME_DATE_SENTENCE), 4)
+    found, rank = _keep_cascade(L, _date_hits(text, SERVICE_PATTERNS, L), 3)
     value = (F.when(same, invoice_date).when(found.isNotNull(), found).otherwise(invoice_date))
     conf = (F.when(same, F.lit(0.95)).when(found.isNotNull(), F.lit(0.85))
             .when(invoice_date.isNotNull(), F.lit(0.60)).otherwise(F.lit(0.0)))
@@ -323,71 +372,103 @@ def clean_description(c: Column) -> Column:
 
 
 def description_columns(text: Column, pats: dict, profile: VendorProfile = DEFAULT_PROFILE,
-                        min_length: int = 9, max_length: int = 80) -> tuple[Column, Column, Column]:
+                        min_length: int = 9, max_length: int = 80, L: Layers | None = None
+                        ) -> tuple[Column, Column, Column]:
     """(description, confidence, pattern_rank): the first pattern whose
     cleaned match is at least ``min_length`` characters and holds no
     exclusion term, cut to ``max_length``."""
-    t = F.regexp_replace(text, "\r\n", "\n")
+    L = L or Layers()
+    t = L.keep(F.regexp_replace(text, "\r\n", "\n"), 0)
     hits = []
     for rank, p, g in description_patterns(profile):
-        d = clean_description(_first(t, p, g))
+        d = L.keep(clean_description(L.keep(_first(t, p, g), 1)), 2)
         ok = (F.length(d) >= min_length) & ~is_excluded(d, pats["description"])
-        hits.append((F.when(ok, F.substring(d, 1, max_length)), rank))
-    value, rank = _cascade(hits)
+        hits.append((L.keep(F.when(ok, F.substring(d, 1, max_length)), 3), rank))
+    value, rank = _keep_cascade(L, hits, 4)
     return value, F.when(value.isNotNull(), F.lit(0.70)).otherwise(F.lit(0.0)), rank.cast("int")
 
 
 # ---------------------------------------------------------------- per-field operators
 
-def _per_seq(doc_text: DataFrame, cols: list[Column]) -> DataFrame:
-    return doc_text.select("seq", *cols).dropDuplicates(["seq"])
+TASKS_PER_CORE = 4
+"""Extraction is CPU-bound regex work: aim for this many tasks per core,
+and at least this many tasks per scanned input partition."""
+
+
+def distinct_uploads(doc_text: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:
+    """One row per ``seq`` (redelivered copies are identical), hash
+    partitioned on ``seq`` into enough tasks for the regex work.
+
+    A table folder may hold few large files, which scan as few partitions;
+    the explicit partition count spreads the documents over every core and
+    is not merged back by adaptive execution. Hashing on ``seq`` keeps the
+    tasks even whatever the vendor mix, and the de-duplication that follows
+    reuses this partitioning, so the extraction needs no other shuffle.
+    """
+    spark = doc_text.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          spark.sparkContext.defaultParallelism * TASKS_PER_CORE,
+                          doc_text.rdd.getNumPartitions() * TASKS_PER_CORE)
+    return doc_text.select(*cols).repartition(n, "seq").dropDuplicates(["seq"])
+
+
+def _per_seq(doc_text: DataFrame, L: Layers, cols: list[Column]) -> DataFrame:
+    return L.apply(distinct_uploads(doc_text, ["seq", "text"])).select("seq", *cols)
 
 
 def extract_company(doc_text: DataFrame, terms: DataFrame,
                     profile: VendorProfile = DEFAULT_PROFILE) -> DataFrame:
     """Vendor name per upload from its footer or header lines."""
-    name, conf, rank = company_columns(F.col("text"), list_patterns(terms), profile)
-    return _per_seq(doc_text, [name.alias("company"), conf.alias("confidence"),
-                               rank.alias("pattern_rank")])
+    L = Layers()
+    name, conf, rank = company_columns(F.col("text"), list_patterns(terms), profile, L)
+    return _per_seq(doc_text, L, [name.alias("company"), conf.alias("confidence"),
+                                  rank.alias("pattern_rank")])
 
 
 def extract_total(doc_text: DataFrame) -> DataFrame:
-    v, c, n = total_columns(F.col("text"))
-    return _per_seq(doc_text, [v.alias("total_amount"), c.alias("confidence"), n.alias("n_equal")])
+    L = Layers()
+    v, c, n = total_columns(F.col("text"), L)
+    return _per_seq(doc_text, L, [v.alias("total_amount"), c.alias("confidence"), n.alias("n_equal")])
 
 
 def extract_net(doc_text: DataFrame) -> DataFrame:
-    v, c, r = net_columns(F.col("text"))
-    return _per_seq(doc_text, [v.alias("net_amount"), c.alias("confidence"), r.alias("pattern_rank")])
+    L = Layers()
+    v, c, r = net_columns(F.col("text"), L)
+    return _per_seq(doc_text, L, [v.alias("net_amount"), c.alias("confidence"), r.alias("pattern_rank")])
 
 
 def extract_tax_rate(doc_text: DataFrame) -> DataFrame:
-    v, c, r = tax_columns(F.col("text"))
-    return _per_seq(doc_text, [v.alias("tax_rate"), c.alias("confidence"), r.alias("pattern_rank")])
+    L = Layers()
+    v, c, r = tax_columns(F.col("text"), L=L)
+    return _per_seq(doc_text, L, [v.alias("tax_rate"), c.alias("confidence"), r.alias("pattern_rank")])
 
 
 def extract_invoice_number(doc_text: DataFrame) -> DataFrame:
-    v, c, r = number_columns(F.col("text"))
-    return _per_seq(doc_text, [v.alias("number"), c.alias("confidence"), r.alias("pattern_rank")])
+    L = Layers()
+    v, c, r = number_columns(F.col("text"), L)
+    return _per_seq(doc_text, L, [v.alias("number"), c.alias("confidence"), r.alias("pattern_rank")])
 
 
 def extract_invoice_date(doc_text: DataFrame) -> DataFrame:
-    v, c, r = date_columns(F.col("text"))
-    return _per_seq(doc_text, [v.alias("date"), c.alias("confidence"), r.alias("pattern_rank")])
+    L = Layers()
+    v, c, r = date_columns(F.col("text"), L)
+    return _per_seq(doc_text, L, [v.alias("date"), c.alias("confidence"), r.alias("pattern_rank")])
 
 
 def extract_service_date(doc_text: DataFrame) -> DataFrame:
-    d, _, _ = date_columns(F.col("text"))
-    v, c, r = service_date_columns(F.col("text"), d)
-    return _per_seq(doc_text, [v.alias("service_date"), c.alias("confidence"),
-                               r.alias("pattern_rank")])
+    L = Layers()
+    d, _, _ = date_columns(F.col("text"), L)
+    v, c, r = service_date_columns(F.col("text"), d, L)
+    return _per_seq(doc_text, L, [v.alias("service_date"), c.alias("confidence"),
+                                  r.alias("pattern_rank")])
 
 
 def extract_description(doc_text: DataFrame, terms: DataFrame,
                         profile: VendorProfile = DEFAULT_PROFILE) -> DataFrame:
-    v, c, r = description_columns(F.col("text"), list_patterns(terms), profile)
-    return _per_seq(doc_text, [v.alias("description"), c.alias("confidence"),
-                               r.alias("pattern_rank")])
+    L = Layers()
+    v, c, r = description_columns(F.col("text"), list_patterns(terms), profile, L=L)
+    return _per_seq(doc_text, L, [v.alias("description"), c.alias("confidence"),
+                                  r.alias("pattern_rank")])
 
 
 def extract_invoices(doc_text: DataFrame, terms: DataFrame,
@@ -403,26 +484,26 @@ def extract_invoices(doc_text: DataFrame, terms: DataFrame,
     """
     pats = list_patterns(terms)
     text = F.col("text")
-    company, company_c, _ = company_columns(text, pats, profile)
-    number, number_c, _ = number_columns(text)
-    date, date_c, _ = date_columns(text)
-    sdate, sdate_c, _ = service_date_columns(text, F.col("date"))
-    desc, desc_c, _ = description_columns(text, pats, profile)
-    net, net_c, _ = net_columns(text)
-    tax, tax_c, _ = tax_columns(text)
-    total, total_c, _ = total_columns(text)
-    base = doc_text.select("seq", "doc_id", "filename", "uploaded_at", "text")
-    with_date = base.select("*", date.alias("date"), date_c.alias("date_confidence"))
-    return with_date.select(
+    L = Layers()
+    company, company_c, _ = company_columns(text, pats, profile, L)
+    number, number_c, _ = number_columns(text, L)
+    date, date_c, _ = date_columns(text, L)
+    sdate, sdate_c, _ = service_date_columns(text, date, L)
+    desc, desc_c, _ = description_columns(text, pats, profile, L=L)
+    net, net_c, _ = net_columns(text, L)
+    tax, tax_c, _ = tax_columns(text, L=L)
+    total, total_c, _ = total_columns(text, L)
+    base = distinct_uploads(doc_text, ["seq", "doc_id", "filename", "uploaded_at", "text"])
+    return L.apply(base).select(
         "seq", "doc_id", F.lit("extracted").alias("record_kind"), "filename",
         F.lit(invoice_type).alias("invoice_type"),
-        company.alias("company"), number.alias("number"), "date",
+        company.alias("company"), number.alias("number"), date.alias("date"),
         sdate.alias("service_date"), desc.alias("description"), net.alias("net_amount"),
         tax.alias("tax_rate"), total.alias("total_amount"),
         F.col("uploaded_at").alias("recorded_at"),
         company_c.alias("company_confidence"), number_c.alias("number_confidence"),
-        "date_confidence", sdate_c.alias("service_date_confidence"),
+        date_c.alias("date_confidence"), sdate_c.alias("service_date_confidence"),
         desc_c.alias("description_confidence"), net_c.alias("net_amount_confidence"),
         tax_c.alias("tax_rate_confidence"), total_c.alias("total_amount_confidence"),
         F.lit(1.0).alias("invoice_type_confidence"),
-    ).dropDuplicates(["seq"])
+    )
