@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from belegfluss.functions.dates import iso_date
 from belegfluss.functions.numbers import loose_number, money_text
 from belegfluss.functions.text import strip
-from belegfluss.operators.learn import render_field
+from belegfluss.operators.learn import SQL_WS, render_field, sql_render, sql_strip
 from belegfluss.tables import DATE_FIELDS, FIELD_TYPES, NUMERIC_FIELDS, RULE_FIELDS
 
 REPLACE_AT = 0.6
@@ -334,3 +334,156 @@ def missing_field_counts(extracted: DataFrame, rules: DataFrame) -> DataFrame:
     return (all_fields.join(counted, "field_type", "left")
             .select("field_type", *[F.coalesce(F.col(x), F.lit(0)).cast("bigint").alias(x)
                                     for x in ["n_rows", "n_missing", "n_suggested"]]))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The correction queries stated in plain SQL over the tables (DuckDB
+# dialect), comparing every value with every rule of its field: the
+# brute-force counterpart of the blocked joins above.
+
+_RULE_FIELDS_SQL = ", ".join(f"'{f}'" for f in RULE_FIELDS)
+_NORM_COMPANY = f"lower({sql_strip('coalesce(v.company, ' + chr(39) * 2 + ')')})"
+_NORM_CONTEXT = f"lower({sql_strip('coalesce(r.company_context, ' + chr(39) * 2 + ')')})"
+_CONTAINS = (f"(contains({_NORM_COMPANY}, {_NORM_CONTEXT}) OR contains({_NORM_CONTEXT}, {_NORM_COMPANY}))")
+_LENIENT_VENDOR = f"({_NORM_COMPANY} = '' OR {_NORM_CONTEXT} = '' OR {_CONTAINS})"
+_STRICT_VENDOR = f"({_NORM_COMPANY} <> '' AND {_NORM_CONTEXT} <> '' AND {_CONTAINS})"
+_ITEMS = ", ".join(f"{{'field_type': '{f}', 'value': {sql_render(f, f)}}}" for f in RULE_FIELDS)
+
+
+def _sql_tokens(x: str) -> str:
+    return (f"list_distinct(list_filter(regexp_split_to_array(lower({x}), '{SQL_WS}+'), "
+            f"lambda t: t <> ''))")
+
+
+FIELD_VALUES_SQL = f"""
+SELECT seq, doc_id, company, it.field_type, it.value, it.value NOT IN ('', '0') AS present
+FROM (SELECT seq, doc_id, company, unnest([{_ITEMS}]) AS it
+      FROM invoices WHERE record_kind = 'extracted')
+"""
+
+_RULES_SQL = f"SELECT * FROM correction_rules WHERE field_type IN ({_RULE_FIELDS_SQL})"
+
+EXACT_CANDIDATES_SQL = f"""
+SELECT v.seq, v.field_type, r.rule_seq, r.corrected_text, r.confidence_score
+FROM ({FIELD_VALUES_SQL}) v JOIN ({_RULES_SQL}) r
+  ON v.field_type = r.field_type AND lower(r.original_text) = lower(v.value)
+WHERE v.present AND {_LENIENT_VENDOR}
+"""
+
+FUZZY_CANDIDATES_SQL = f"""
+WITH p AS (
+  SELECT v.seq, v.field_type, r.rule_seq, r.corrected_text, r.confidence_score,
+         {_sql_tokens('v.value')} AS a, {_sql_tokens('r.original_text')} AS b
+  FROM ({FIELD_VALUES_SQL}) v JOIN ({_RULES_SQL}) r ON v.field_type = r.field_type
+  WHERE v.present AND {_LENIENT_VENDOR})
+SELECT seq, field_type, rule_seq,
+       CASE WHEN len(a) = 0 OR len(b) = 0 THEN 0.0
+            ELSE len(list_intersect(a, b)) / len(list_distinct(list_concat(a, b))) END AS similarity,
+       corrected_text, confidence_score
+FROM p
+WHERE similarity > 0.7
+"""
+
+MATCHED_RULES_EXACT_SQL = f"""
+SELECT seq, field_type, rule_seq, confidence_score FROM ({EXACT_CANDIDATES_SQL})
+"""
+
+MATCHED_RULES_FUZZY_SQL = f"""
+SELECT seq, field_type, rule_seq, similarity, confidence_score FROM ({FUZZY_CANDIDATES_SQL})
+"""
+
+BEST_RULES_SQL = f"""
+SELECT seq, field_type, rule_seq, corrected_text, confidence_score
+FROM (SELECT seq, field_type, rule_seq, corrected_text, confidence_score FROM ({EXACT_CANDIDATES_SQL})
+      UNION
+      SELECT seq, field_type, rule_seq, corrected_text, confidence_score FROM ({FUZZY_CANDIDATES_SQL}))
+QUALIFY row_number() OVER (PARTITION BY seq, field_type ORDER BY confidence_score DESC, rule_seq) = 1
+"""
+
+MISSING_VALUE_SUGGESTIONS_SQL = f"""
+SELECT v.seq, v.field_type, arg_min(r.corrected_text, r.rule_seq) AS suggestion, min(r.rule_seq) AS rule_seq
+FROM ({FIELD_VALUES_SQL}) v JOIN ({_RULES_SQL}) r ON v.field_type = r.field_type
+WHERE NOT v.present AND {_STRICT_VENDOR}
+GROUP BY v.seq, v.field_type
+"""
+
+INVOICE_SUGGESTIONS_SQL = f"""
+SELECT seq, field_type, suggestion, 'missing' AS origin, rule_seq FROM ({MISSING_VALUE_SUGGESTIONS_SQL})
+UNION ALL
+SELECT seq, field_type, corrected_text, 'low_confidence', rule_seq FROM ({BEST_RULES_SQL})
+WHERE confidence_score >= 0.4 AND confidence_score < 0.6
+"""
+
+RULE_USAGE_SQL = f"""
+WITH w AS ({BEST_RULES_SQL}),
+c AS (SELECT rule_seq, count(*) AS n_wins,
+             sum(CASE WHEN confidence_score >= 0.6 THEN 1 ELSE 0 END) AS n_replacing,
+             sum(CASE WHEN confidence_score >= 0.4 AND confidence_score < 0.6 THEN 1 ELSE 0 END)
+               AS n_suggesting
+      FROM w GROUP BY rule_seq)
+SELECT r.rule_seq, r.field_type, coalesce(c.n_wins, 0)::BIGINT AS n_wins,
+       coalesce(c.n_replacing, 0)::BIGINT AS n_replacing,
+       coalesce(c.n_suggesting, 0)::BIGINT AS n_suggesting
+FROM correction_rules r LEFT JOIN c USING (rule_seq)
+"""
+
+MISSING_FIELD_COUNTS_SQL = f"""
+WITH v AS ({FIELD_VALUES_SQL}), s AS ({MISSING_VALUE_SUGGESTIONS_SQL})
+SELECT v.field_type, count(*)::BIGINT AS n_rows,
+       sum(CASE WHEN NOT v.present THEN 1 ELSE 0 END)::BIGINT AS n_missing,
+       sum(CASE WHEN NOT v.present AND s.seq IS NOT NULL THEN 1 ELSE 0 END)::BIGINT AS n_suggested
+FROM v LEFT JOIN s USING (seq, field_type)
+GROUP BY v.field_type
+"""
+
+
+def _sql_cast(f: str, x: str) -> str:
+    if f in NUMERIC_FIELDS:
+        s = sql_strip(x)
+        return (f"TRY_CAST(CASE WHEN regexp_full_match({s}, '[0-9]+([.,][0-9]+)?') "
+                f"THEN round(TRY_CAST(replace({s}, ',', '.') AS DECIMAL(38, 10)), 2) END "
+                f"AS {FIELD_TYPES[f].upper()})")
+    if f in DATE_FIELDS:
+        s = sql_strip(x)
+        return f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({s} AS DATE) END"
+    return x
+
+
+_FIXES = ", ".join(
+    f"max(CASE WHEN field_type = '{f}' THEN corrected_text END) AS fix_{f}" for f in RULE_FIELDS)
+_NEW_VALUES = ", ".join(
+    f"CASE WHEN x.fix_{f} IS NULL THEN i.{f} ELSE coalesce({_sql_cast(f, f'x.fix_{f}')}, i.{f}) END AS {f}"
+    for f in RULE_FIELDS)
+
+CORRECTED_INVOICES_SQL = f"""
+WITH x AS (SELECT seq, {_FIXES} FROM ({BEST_RULES_SQL}) WHERE confidence_score >= 0.6 GROUP BY seq),
+c AS (SELECT i.seq, i.doc_id, i.company, {_NEW_VALUES}, {", ".join(f"i.{f} AS old_{f}" for f in RULE_FIELDS)}
+      FROM invoices i LEFT JOIN x USING (seq) WHERE i.record_kind = 'extracted')
+SELECT seq, doc_id, company, {", ".join(RULE_FIELDS)},
+       ({" + ".join(f"({f} IS DISTINCT FROM old_{f})::INT" for f in RULE_FIELDS)})::INT AS n_corrected
+FROM c
+"""
+
+_HOLES = " UNION ALL ".join(
+    f"SELECT seq, '{f}' AS field_type FROM c WHERE {f} IS NULL"
+    + (f" OR {sql_strip(f)} IN ('', '0')" if FIELD_TYPES[f] == "string" else "")
+    for f in RULE_FIELDS)
+
+
+def _sql_written(f: str, x: str) -> str:
+    if f in NUMERIC_FIELDS:
+        return f"CAST({_sql_cast(f, x)} AS DECIMAL(38, 2))::VARCHAR"
+    if f in DATE_FIELDS:
+        return f"strftime({_sql_cast(f, x)}, '%Y-%m-%d')"
+    return x
+
+
+_WRITTEN = "CASE " + " ".join(
+    f"WHEN h.field_type = '{f}' THEN {_sql_written(f, 's.suggestion')}" for f in RULE_FIELDS) + " END"
+
+FILLED_FROM_SUGGESTIONS_SQL = f"""
+WITH c AS ({CORRECTED_INVOICES_SQL}), h AS ({_HOLES}),
+w AS (SELECT h.seq, h.field_type, {_WRITTEN} AS value
+      FROM h JOIN ({INVOICE_SUGGESTIONS_SQL}) s USING (seq, field_type))
+SELECT seq, field_type, value, 0.75 AS confidence, 'suggested' AS source FROM w WHERE value IS NOT NULL
+"""

@@ -311,11 +311,11 @@ def ledger_columns(df: DataFrame) -> DataFrame:
 # used to check the DataFrame versions. Unicode whitespace is spelled out
 # because the SQL engine's \s covers ASCII only.
 
-_WS = r"[\s\p{Z}\x{85}\x{0B}]"
+SQL_WS = r"[\s\p{Z}\x{85}\x{0B}]"
 
 
-def _sql_strip(x: str) -> str:
-    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+def sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')"
 
 
 def _sql_rule_text(x: str) -> str:
@@ -328,7 +328,7 @@ def _sql_loose(s: str) -> str:
 
 
 def _sql_form_rule_text(x: str) -> str:
-    s = _sql_strip(x)
+    s = sql_strip(x)
     return (f"CASE WHEN {s} = '' THEN '0' WHEN ({_sql_loose(s)}) IS NOT NULL "
             f"THEN {_sql_rule_text(_sql_loose(s))} ELSE {s} END")
 
@@ -369,7 +369,7 @@ SELECT * FROM correction_events WHERE seq <= (
 
 FREQUENT_FALSE_POSITIVES_SQL = f"""
 SELECT field_type, value, sum(correction_count)::BIGINT AS total_count
-FROM (SELECT field_type, {_sql_strip('original_text')} AS value, corrected_text, correction_count
+FROM (SELECT field_type, {sql_strip('original_text')} AS value, corrected_text, correction_count
       FROM correction_rules)
 WHERE value <> '' AND value <> corrected_text
 GROUP BY field_type, value HAVING sum(correction_count) >= 3
@@ -427,9 +427,9 @@ WHERE it.o <> '' AND it.n <> '' AND it.o <> it.n
 
 
 DETECTED_CORRECTIONS_SQL = _sql_events(
-    "SELECT DISTINCT ON (seq) * FROM reviews ORDER BY seq", "seq", "reviewed_at", _sql_strip("company"),
+    "SELECT DISTINCT ON (seq) * FROM reviews ORDER BY seq", "seq", "reviewed_at", sql_strip("company"),
     {f: ((_sql_form_rule_text(f"original_{f}"), _sql_form_rule_text(f)) if f in NUMERIC_FIELDS
-         else (_sql_strip(f"original_{f}"), _sql_strip(f))) for f in FIELDS})
+         else (sql_strip(f"original_{f}"), sql_strip(f))) for f in FIELDS})
 
 
 def sql_render(f: str, x: str) -> str:
@@ -437,7 +437,7 @@ def sql_render(f: str, x: str) -> str:
         return f"coalesce({_sql_rule_text(x)}, '0')"
     if f in DATE_FIELDS:
         return f"coalesce(strftime({x}, '%Y-%m-%d'), '')"
-    return f"coalesce({_sql_strip(x)}, '')"
+    return f"coalesce({sql_strip(x)}, '')"
 
 
 _PAIR_COLUMNS = ", ".join(
@@ -459,23 +459,23 @@ NORMALIZED_REVIEWS_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (seq) * FROM reviews ORDER BY seq),
 t AS (
   SELECT seq, doc_id, 'reviewed' AS record_kind, filename,
-    CASE WHEN {_sql_strip('invoice_type')} = '' THEN 'Eingangsrechnung'
-         ELSE {_sql_strip('invoice_type')} END AS invoice_type,
-    nullif({_sql_strip('company')}, '') AS company,
-    nullif({_sql_strip('number')}, '') AS number,
-    CASE WHEN regexp_full_match({_sql_strip('date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-         THEN TRY_CAST({_sql_strip('date')} AS DATE) END AS date,
-    CASE WHEN regexp_full_match({_sql_strip('service_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-         THEN TRY_CAST({_sql_strip('service_date')} AS DATE) END AS service_date,
-    nullif({_sql_strip('description')}, '') AS description,
-    CASE WHEN {_sql_strip('net_amount')} = '' THEN 0
-         ELSE TRY_CAST({_sql_loose(_sql_strip('net_amount'))} AS DECIMAL(18, 2)) END AS net_amount,
-    CASE WHEN {_sql_strip('tax_rate')} = '' THEN 0
-         ELSE TRY_CAST({_sql_loose(_sql_strip('tax_rate'))} AS DECIMAL(5, 2)) END AS tax_rate,
-    CASE WHEN {_sql_strip('total_amount')} = '' THEN 0
-         ELSE TRY_CAST({_sql_loose(_sql_strip('total_amount'))} AS DECIMAL(18, 2)) END AS total_amount,
+    CASE WHEN {sql_strip('invoice_type')} = '' THEN 'Eingangsrechnung'
+         ELSE {sql_strip('invoice_type')} END AS invoice_type,
+    nullif({sql_strip('company')}, '') AS company,
+    nullif({sql_strip('number')}, '') AS number,
+    CASE WHEN regexp_full_match({sql_strip('date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST({sql_strip('date')} AS DATE) END AS date,
+    CASE WHEN regexp_full_match({sql_strip('service_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST({sql_strip('service_date')} AS DATE) END AS service_date,
+    nullif({sql_strip('description')}, '') AS description,
+    CASE WHEN {sql_strip('net_amount')} = '' THEN 0
+         ELSE TRY_CAST({_sql_loose(sql_strip('net_amount'))} AS DECIMAL(18, 2)) END AS net_amount,
+    CASE WHEN {sql_strip('tax_rate')} = '' THEN 0
+         ELSE TRY_CAST({_sql_loose(sql_strip('tax_rate'))} AS DECIMAL(5, 2)) END AS tax_rate,
+    CASE WHEN {sql_strip('total_amount')} = '' THEN 0
+         ELSE TRY_CAST({_sql_loose(sql_strip('total_amount'))} AS DECIMAL(18, 2)) END AS total_amount,
     reviewed_at AS recorded_at,
-    {_sql_strip('total_amount')} <> '' AS has_total
+    {sql_strip('total_amount')} <> '' AS has_total
   FROM r)
 SELECT seq, doc_id, record_kind, filename, invoice_type, company, number, date, service_date,
        description, net_amount::DECIMAL(18, 2) AS net_amount, tax_rate::DECIMAL(5, 2) AS tax_rate,

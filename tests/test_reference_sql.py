@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from belegfluss.operators import learn, reports
+from belegfluss.operators import correct, learn, reports
 from belegfluss.plans import jobs
 from tests.compare import assert_same
 
@@ -32,6 +32,15 @@ CASES = {
     "detect_corrections": (jobs.detect_corrections_job, learn.DETECTED_CORRECTIONS_SQL),
     "events_from_ledger_versions": (jobs.events_from_ledger_versions_job, learn.LEDGER_VERSION_EVENTS_SQL),
     "normalize_reviews": (jobs.normalize_reviews_job, learn.NORMALIZED_REVIEWS_SQL),
+    "match_rules_exact": (jobs.match_rules_exact_job, correct.MATCHED_RULES_EXACT_SQL),
+    "match_rules_fuzzy": (jobs.match_rules_fuzzy_job, correct.MATCHED_RULES_FUZZY_SQL),
+    "best_rule": (jobs.best_rule_job, correct.BEST_RULES_SQL),
+    "suggest_missing_values": (jobs.suggest_missing_values_job, correct.MISSING_VALUE_SUGGESTIONS_SQL),
+    "invoice_suggestions": (jobs.invoice_suggestions_job, correct.INVOICE_SUGGESTIONS_SQL),
+    "rule_usage": (jobs.rule_usage_job, correct.RULE_USAGE_SQL),
+    "missing_field_counts": (jobs.missing_field_counts_job, correct.MISSING_FIELD_COUNTS_SQL),
+    "apply_corrections": (jobs.apply_corrections_job, correct.CORRECTED_INVOICES_SQL),
+    "fill_from_suggestions": (jobs.fill_from_suggestions_job, correct.FILLED_FROM_SUGGESTIONS_SQL),
 }
 
 
