@@ -24,6 +24,8 @@ Scale notes:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,13 +52,14 @@ def lenient_vendor(company: Column, context: Column) -> Column:
     return (a == "") | (b == "") | a.contains(b) | b.contains(a)
 
 
-def field_values(extracted: DataFrame) -> DataFrame:
+def field_values(extracted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Long form of the rule-correctable fields of extracted ledger rows:
-    seq, doc_id, company, field_type, value (rendered text), present."""
+    seq, doc_id, company, ``keys``, field_type, value (rendered text),
+    present."""
     items = F.array(*[F.struct(F.lit(f).alias("field_type"), render_field(f, F.col(f)).alias("value"))
                       for f in RULE_FIELDS])
     return (extracted.where(F.col("record_kind") == "extracted")
-            .select("seq", "doc_id", "company", F.inline(items))
+            .select("seq", "doc_id", "company", *keys, F.inline(items))
             .withColumn("present", (F.col("value") != "") & (F.col("value") != "0")))
 
 
@@ -103,18 +106,20 @@ def match_vendor_context(names: DataFrame, contexts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- matching
 
-def _rules(rules: DataFrame) -> DataFrame:
+def _rules(rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rules.where(F.col("field_type").isin(RULE_FIELDS)).select(
-        "rule_seq", "field_type", "original_text", "corrected_text", "company_context", "confidence_score")
+        "rule_seq", "field_type", "original_text", "corrected_text", "company_context", "confidence_score",
+        *keys)
 
 
-def match_rules_exact(extracted: DataFrame, rules: DataFrame) -> DataFrame:
+def match_rules_exact(extracted: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Candidates whose rule original equals the value, ignoring case, for
-    the same field and a compatible vendor.
+    the same field and a compatible vendor. ``keys`` are further columns
+    of both inputs that must be equal (a rule set per batch, say).
     Returns seq, field_type, rule_seq, corrected_text, confidence_score."""
-    vals = field_values(extracted).where("present").withColumn("_k", F.lower("value"))
-    r = _rules(rules).withColumn("_k", F.lower("original_text"))
-    return (vals.join(r, ["field_type", "_k"])
+    vals = field_values(extracted, keys).where("present").withColumn("_k", F.lower("value"))
+    r = _rules(rules, keys).withColumn("_k", F.lower("original_text"))
+    return (vals.join(r, ["field_type", "_k", *keys])
             .where(lenient_vendor(F.col("company"), F.col("company_context")))
             .select("seq", "field_type", "rule_seq", "corrected_text", "confidence_score"))
 
@@ -139,48 +144,54 @@ def _prefixes(sets: DataFrame, key: list[str], freq: DataFrame, threshold: float
                           ).select(*key, "field_type", "n_tokens", F.col("_t.token").alias("token"))
 
 
-def fuzzy_value_matches(values: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD
-                        ) -> DataFrame:
+def fuzzy_value_matches(values: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD,
+                        keys: Sequence[str] = ()) -> DataFrame:
     """Distinct (field_type, value) pairs matched to rules by Jaccard
     similarity of lower-cased whitespace token sets strictly above
-    ``threshold``. Returns field_type, value, rule_seq, similarity."""
-    v = _token_sets(values.select("field_type", "value").distinct(), "value")
-    r = _token_sets(_rules(rules).select("rule_seq", "field_type", "original_text"), "original_text")
+    ``threshold``. Returns field_type, value, ``keys``, rule_seq, similarity."""
+    keys = list(keys)
+    v = _token_sets(values.select("field_type", "value", *keys).distinct(), "value")
+    r = _token_sets(_rules(rules, keys).select("rule_seq", "field_type", "original_text", *keys),
+                    "original_text")
     freq = (v.select("field_type", F.explode("tokens").alias("token"))
             .unionByName(r.select("field_type", F.explode("tokens").alias("token")))
             .groupBy("field_type", "token").agg(F.count(F.lit(1)).alias("df")))
-    vp = _prefixes(v, ["value"], freq, threshold)
-    rp = _prefixes(r, ["rule_seq"], freq, threshold).withColumnRenamed("n_tokens", "r_n")
-    cand = (vp.join(rp, ["field_type", "token"])
+    vp = _prefixes(v, ["value", *keys], freq, threshold)
+    rp = _prefixes(r, ["rule_seq", *keys], freq, threshold).withColumnRenamed("n_tokens", "r_n")
+    cand = (vp.join(rp, ["field_type", "token", *keys])
             .where((F.col("r_n") > F.lit(threshold) * F.col("n_tokens"))
                    & (F.col("n_tokens") > F.lit(threshold) * F.col("r_n")))
-            .select("field_type", "value", "rule_seq").distinct())
-    scored = (cand.join(v.select("field_type", "value", F.col("tokens").alias("vt")), ["field_type", "value"])
-              .join(r.select("rule_seq", F.col("tokens").alias("rt")), "rule_seq")
+            .select("field_type", "value", "rule_seq", *keys).distinct())
+    scored = (cand.join(v.select("field_type", "value", *keys, F.col("tokens").alias("vt")),
+                        ["field_type", "value", *keys])
+              .join(r.select("rule_seq", *keys, F.col("tokens").alias("rt")), ["rule_seq", *keys])
               .withColumn("_i", F.size(F.array_intersect("vt", "rt")))
               .withColumn("similarity", F.col("_i") / F.size(F.array_union("vt", "rt"))))
-    return scored.where(F.col("similarity") > threshold).select("field_type", "value", "rule_seq", "similarity")
+    return scored.where(F.col("similarity") > threshold).select("field_type", "value", *keys, "rule_seq",
+                                                                "similarity")
 
 
-def match_rules_fuzzy(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD
-                      ) -> DataFrame:
+def match_rules_fuzzy(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD,
+                      keys: Sequence[str] = ()) -> DataFrame:
     """Candidates whose rule original is similar to the value by word-set
     overlap above ``threshold``, for a compatible vendor.
     Returns seq, field_type, rule_seq, similarity, corrected_text, confidence_score."""
-    vals = field_values(extracted).where("present")
-    m = fuzzy_value_matches(vals, rules, threshold)
-    r = _rules(rules).select("rule_seq", "corrected_text", "company_context", "confidence_score")
-    return (vals.join(m, ["field_type", "value"]).join(r, "rule_seq")
+    keys = list(keys)
+    vals = field_values(extracted, keys).where("present")
+    m = fuzzy_value_matches(vals, rules, threshold, keys)
+    r = _rules(rules, keys).select("rule_seq", *keys, "corrected_text", "company_context", "confidence_score")
+    return (vals.join(m, ["field_type", "value", *keys]).join(r, ["rule_seq", *keys])
             .where(lenient_vendor(F.col("company"), F.col("company_context")))
             .select("seq", "field_type", "rule_seq", "similarity", "corrected_text", "confidence_score"))
 
 
-def best_rule(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+def best_rule(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD,
+              keys: Sequence[str] = ()) -> DataFrame:
     """One winner per (seq, field_type): highest confidence, then the
     lowest rule_seq; exact and fuzzy candidates compete equally."""
     cols = ["seq", "field_type", "rule_seq", "corrected_text", "confidence_score"]
-    cands = (match_rules_exact(extracted, rules).select(*cols)
-             .unionByName(match_rules_fuzzy(extracted, rules, threshold).select(*cols)))
+    cands = (match_rules_exact(extracted, rules, keys).select(*cols)
+             .unionByName(match_rules_fuzzy(extracted, rules, threshold, keys).select(*cols)))
     order = F.struct(F.col("confidence_score"), -F.col("rule_seq"))
     return (cands.groupBy("seq", "field_type")
             .agg(F.max_by(F.struct("rule_seq", "corrected_text", "confidence_score"), order).alias("w"))
@@ -233,33 +244,34 @@ def apply_corrections(extracted: DataFrame, rules: DataFrame) -> DataFrame:
         "net_amount", "tax_rate", "total_amount", "n_corrected")
 
 
-def suggest_missing_values(extracted: DataFrame, rules: DataFrame) -> DataFrame:
+def suggest_missing_values(extracted: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """For each missing field (text '' or '0'), the target of the oldest
     rule of that field whose vendor context and the row's vendor are both
     non-empty and one contains the other. Returns seq, field_type,
     suggestion, rule_seq."""
-    vals = field_values(extracted)
+    keys = list(keys)
+    vals = field_values(extracted, keys)
     missing = vals.where(~F.col("present") & F.col("company").isNotNull())
-    r = _rules(rules)
+    r = _rules(rules, keys)
     pairs = match_vendor_context(missing.select("company"), r.select("company_context"))
     oldest = (pairs.join(r, "company_context")
-              .groupBy("company", "field_type")
+              .groupBy("company", "field_type", *keys)
               .agg(F.min_by(F.struct("rule_seq", "corrected_text"), "rule_seq").alias("o")))
-    return (missing.join(oldest, ["company", "field_type"])
+    return (missing.join(oldest, ["company", "field_type", *keys])
             .select("seq", "field_type", F.col("o.corrected_text").alias("suggestion"),
                     F.col("o.rule_seq").alias("rule_seq")))
 
 
-def invoice_suggestions(extracted: DataFrame, rules: DataFrame, winners: DataFrame | None = None
-                        ) -> DataFrame:
+def invoice_suggestions(extracted: DataFrame, rules: DataFrame, winners: DataFrame | None = None,
+                        keys: Sequence[str] = ()) -> DataFrame:
     """Suggestions for reviewers: missing fields, and present fields whose
     winner has 0.4 <= confidence < 0.6. Returns seq, field_type,
     suggestion, origin, rule_seq."""
-    w = winners if winners is not None else best_rule(extracted, rules)
+    w = winners if winners is not None else best_rule(extracted, rules, keys=keys)
     low = (w.where((F.col("confidence_score") >= SUGGEST_AT) & (F.col("confidence_score") < REPLACE_AT))
            .select("seq", "field_type", F.col("corrected_text").alias("suggestion"),
                    F.lit("low_confidence").alias("origin"), "rule_seq"))
-    missing = suggest_missing_values(extracted, rules).select(
+    missing = suggest_missing_values(extracted, rules, keys).select(
         "seq", "field_type", "suggestion", F.lit("missing").alias("origin"), "rule_seq")
     return missing.unionByName(low)
 

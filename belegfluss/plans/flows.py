@@ -13,6 +13,8 @@ there; they never modify their inputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +22,21 @@ from belegfluss.operators.correct import (apply_winners, best_rule, fills, invoi
 from belegfluss.operators.extract import DEFAULT_PROFILE, VendorProfile, extract_invoices
 from belegfluss.operators.learn import (detect_corrections, frequent_false_positives,
                                         learn_rules, learning_checkpoints, merge_exclusion_terms,
-                                        normalize_reviews)
+                                        normalize_reviews, rules_by_batch)
 from belegfluss.operators.order import with_positions
 from belegfluss.operators.pages import select_text_with_fallback
 from belegfluss.tables import EVENT_COLUMNS, FIELDS, LEDGER_COLUMNS, RULE_COLUMNS, RULE_FIELDS
 from belegfluss.workspace import materialize
 
 
-def correct_and_fill(extracted: DataFrame, rules: DataFrame) -> DataFrame:
+def correct_and_fill(extracted: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Extracted rows corrected by confident rules and filled from
     suggestions, with ``<field>_source`` (extracted, corrected, suggested)
-    and filled confidences set to 0.75."""
-    winners = best_rule(extracted, rules)
+    and filled confidences set to 0.75. ``keys`` name columns of both
+    inputs that select a row's rule set (its replay batch, say)."""
+    winners = best_rule(extracted, rules, keys=keys)
     corrected = apply_winners(extracted, winners)
-    written = fills(corrected, invoice_suggestions(extracted, rules, winners))
+    written = fills(corrected, invoice_suggestions(extracted, rules, winners, keys))
     packed = (written.groupBy("seq")
               .agg(F.map_from_entries(F.collect_list(F.struct("field_type", "value"))).alias("_fill")))
     out = corrected.join(packed, "seq", "left")
@@ -177,30 +180,24 @@ def process_reviews(reviews: DataFrame, invoices: DataFrame, changes: DataFrame,
 
 
 def feedback_replay(doc_text: DataFrame, reviews: DataFrame, prior_rules: DataFrame, terms: DataFrame,
-                    out_dir: str, period: str = "month",
-                    profile: VendorProfile = DEFAULT_PROFILE) -> DataFrame:
+                    period: str = "quarter", profile: VendorProfile = DEFAULT_PROFILE,
+                    work_dir: str | None = None) -> DataFrame:
     """Replay uploads in time batches (``period`` of uploaded_at); each
     batch is corrected with the rules learned from the prior rules and all
-    reviews submitted before the batch began. Each batch's invoices are
-    written to ``out_dir/invoices/batch=<start>``; returns all of them
-    with a ``batch_start`` column.
+    reviews submitted before the batch began. Returns the flagship's
+    columns plus ``batch_start``.
 
-    Batches run one after another because each depends on the reviews of
-    all earlier ones; the number of batches is the number of periods, not
-    a function of the data size.
+    All batches run in one plan: the rules are derived once per batch by
+    ``rules_by_batch`` (a rule set per period, not per document) and every
+    correction join also matches on ``batch_start``.
     """
-    spark = doc_text.sparkSession
-    events = materialize(detect_corrections(reviews), f"{out_dir}/events")
-    starts = sorted(r[0] for r in doc_text.select(F.date_trunc(period, "uploaded_at").alias("b"))
-                    .distinct().collect())
-    for start in starts:
-        batch_docs = doc_text.where(F.date_trunc(period, "uploaded_at") == F.lit(start))
-        rules = learn_rules(events.where(F.col("created_at") < F.lit(start)), prior_rules)
-        rules = materialize(rules, f"{out_dir}/rules/batch={start:%Y%m%d}")
-        out = process_invoices(batch_docs, rules, terms, profile, f"{out_dir}/work/batch={start:%Y%m%d}")
-        out.withColumn("batch_start", F.lit(start)).write.mode("overwrite").parquet(
-            f"{out_dir}/invoices/batch={start:%Y%m%d}")
-    if not starts:
-        return spark.createDataFrame([], process_invoices(doc_text, prior_rules, terms, profile).schema
-                                     .add("batch_start", "timestamp"))
-    return spark.read.parquet(f"{out_dir}/invoices")
+    extracted = extract_invoices(doc_text, terms, profile)
+    if work_dir:
+        extracted = materialize(extracted, f"{work_dir}/extracted")
+    extracted = extracted.withColumn("batch_start", F.date_trunc(period, "recorded_at"))
+    rules = rules_by_batch(detect_corrections(reviews), prior_rules,
+                           extracted.select("batch_start"), period)
+    if work_dir:
+        rules = materialize(rules, f"{work_dir}/rules")
+    out = correct_and_fill(extracted, rules, ["batch_start"])
+    return out.withColumn("batch_start", F.date_trunc(period, "recorded_at"))

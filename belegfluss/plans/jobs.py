@@ -208,7 +208,7 @@ def process_invoices_job(spark, d):
 def feedback_replay_job(spark, d):
     return flows.feedback_replay(_t(spark, d, "doc_text"), _t(spark, d, "reviews"),
                                  _t(spark, d, "correction_rules"), _t(spark, d, "exclusion_terms"),
-                                 run_dir(spark, "feedback_replay"), period="quarter")
+                                 period="quarter", work_dir=run_dir(spark, "feedback_replay"))
 
 
 def extract_from_pages_job(spark, d):
