@@ -26,9 +26,18 @@ def read_json_lines(spark, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("timestampFormat", TS_FORMAT).json(path)
 
 
+def fingerprint(df: DataFrame) -> tuple[int, int]:
+    """(rows, sum of row hashes): equal for the same multiset of rows,
+    whatever the order. One aggregation pass with no shuffle, so a round
+    trip of a very large table costs one extra read, not a join."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("h")).first()
+    return int(r["n"]), int(r["h"])
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when both DataFrames hold the same multiset of rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when both DataFrames hold the same rows (by fingerprint)."""
+    return fingerprint(a) == fingerprint(b.select(*a.columns))
 
 
 def export_json(tables: dict[str, DataFrame], folder: str, verify: bool = True) -> DataFrame:
@@ -41,9 +50,10 @@ def export_json(tables: dict[str, DataFrame], folder: str, verify: bool = True)
         path = f"{folder}/{name}"
         write_json_lines(df, path)
         back = read_json_lines(spark, path, df.schema)
-        if verify and not same_rows(df, back):
+        n, h = fingerprint(back)
+        if verify and (n, h) != fingerprint(df):
             raise RuntimeError(f"JSON round trip of {name} changed its rows")
-        out.append((name, back.count()))
+        out.append((name, n))
     return spark.createDataFrame(out, "dataset string, rows_written bigint")
 
 
@@ -62,4 +72,4 @@ def export_csv(ledger: DataFrame, path: str, verify: bool = True) -> DataFrame:
         got = back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in as_text.columns])
         if not same_rows(norm, got):
             raise RuntimeError("CSV round trip changed the ledger rows")
-    return spark.createDataFrame([(back.count(),)], "rows_written bigint")
+    return spark.createDataFrame([(fingerprint(back)[0],)], "rows_written bigint")
