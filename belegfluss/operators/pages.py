@@ -7,7 +7,7 @@ the group is one document, bounded by its page count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from belegfluss.functions.text import strip
@@ -84,7 +84,6 @@ def decode_status_summary(doc_pages: DataFrame) -> DataFrame:
     """Documents per text status and their share of all documents."""
     s = select_text_with_fallback(doc_pages)
     counts = s.groupBy("status").agg(F.count(F.lit(1)).alias("n_docs"))
-    total = s.agg(F.count(F.lit(1)).alias("_all"))
-    # Both sides are tiny: at most four statuses and one total.
-    return counts.crossJoin(total).select("status", "n_docs",
-                                          (F.col("n_docs") / F.col("_all")).alias("share"))
+    # At most four statuses: the window holds the grouped rows only.
+    total = F.sum("n_docs").over(Window.partitionBy(F.lit(1)))
+    return counts.select("status", "n_docs", (F.col("n_docs") / total).alias("share"))

@@ -60,13 +60,18 @@ def delete_invoices(invoices: DataFrame, changes: DataFrame) -> tuple[DataFrame,
 def ledger_stats(invoices: DataFrame, changes: DataFrame, rules: DataFrame) -> DataFrame:
     """ledger_rows, n_rules, total_corrections and the displayed accuracy
     heuristic min(95, 60 + 1.5 x corrections); one row even when empty."""
-    rows = live_invoices(invoices, changes).agg(F.count(F.lit(1)).alias("ledger_rows"))
-    r = rules.agg(F.count(F.lit(1)).alias("n_rules"),
-                  F.coalesce(F.sum("correction_count"), F.lit(0)).cast("bigint").alias("total_corrections"))
-    # Both sides are single-row global aggregates.
-    return rows.crossJoin(r).select(
-        F.col("ledger_rows").cast("bigint"), F.col("n_rules").cast("bigint"), "total_corrections",
-        F.least(F.lit(95.0), F.lit(60.0) + F.lit(1.5) * F.col("total_corrections")).alias("accuracy_heuristic"))
+    # One global aggregation over the live ledger rows and the rules together.
+    ledger = live_invoices(invoices, changes).select(
+        F.lit(1).alias("_row"), F.lit(0).alias("_rule"), F.lit(0).cast("bigint").alias("_count"))
+    rule_rows = rules.select(F.lit(0).alias("_row"), F.lit(1).alias("_rule"),
+                             F.col("correction_count").cast("bigint").alias("_count"))
+    t = ledger.unionByName(rule_rows).agg(
+        F.coalesce(F.sum("_row"), F.lit(0)).cast("bigint").alias("ledger_rows"),
+        F.coalesce(F.sum("_rule"), F.lit(0)).cast("bigint").alias("n_rules"),
+        F.coalesce(F.sum("_count"), F.lit(0)).cast("bigint").alias("total_corrections"))
+    return t.select("ledger_rows", "n_rules", "total_corrections",
+                    F.least(F.lit(95.0), F.lit(60.0) + F.lit(1.5) * F.col("total_corrections"))
+                    .alias("accuracy_heuristic"))
 
 
 def rules_by_field(rules: DataFrame) -> DataFrame:
