@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from belegfluss.llm import repeats, suffix_tree
+from belegfluss.llm import best_fit, harmonic, near_copies, repeats, suffix_tree
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,3 +30,19 @@ def remove_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut passages of 13 words and more that a document with a smaller id has."""
     kept = repeats.remove_repeats(_documents(spark, tables_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def group_near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their distinct word pairs."""
+    return near_copies.group_near_copies(_documents(spark, tables_dir), size=2, percent=80)
+
+
+def pack_best_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into a matrix of 2048 token ids a row."""
+    return best_fit.pack_best_fit(_documents(spark, tables_dir))
+
+
+def pack_harmonic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens, with a checksum of each piece's ids."""
+    pieces = harmonic.pack_harmonic(_documents(spark, tables_dir))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")

@@ -134,3 +134,12 @@ class Tally:
         if len(self.keys):
             yield self.emit(self.keys, self.counts)
         self.keys, self.counts = self.keys[:0], self.counts[:0]
+
+
+def distinct_by_row(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of row and hash, by row."""
+    order = np.lexsort((hashes, rows))
+    rows, hashes = rows[order], hashes[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    return rows[new], hashes[new]
