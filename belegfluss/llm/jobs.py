@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from belegfluss.llm import best_fit, harmonic, near_copies, repeats, suffix_tree
+from belegfluss.llm import (best_fit, copies, harmonic, lines, mixing, near_copies, private_data,
+                            repeats, suffix_tree)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +47,29 @@ def pack_harmonic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens, with a checksum of each piece's ids."""
     pieces = harmonic.pack_harmonic(_documents(spark, tables_dir))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def mark_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents with identical texts; the latest one stays."""
+    return copies.mark_copies(_documents(spark, tables_dir), keep="largest")
+
+
+def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring every source to a share that grows with the square root of its size."""
+    return mixing.mix_sources(_documents(spark, tables_dir))
+
+
+def find_private_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in every document, as counts and a list of spans."""
+    base = ("email", "ip", "card", "phone")
+    found = private_data.find_private_data(_documents(spark, tables_dir))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[count(kind) for kind in base],
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def judge_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure every document and say whether it is good enough to keep."""
+    return lines.judge_quality(_documents(spark, tables_dir))

@@ -207,9 +207,3 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
                         F.nullif(component, last).cast(kind).alias("component_id"),
                         (F.col("doc") == component).alias("kept"))
 
-
-def drop_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
-                     percent: int = 80) -> DataFrame:
-    """Rows of the one document that stays of each group, with all their columns."""
-    kept = group_near_copies(documents, key, text, size, percent).where("kept").select(F.col(key).alias("kept_key"))
-    return documents.join(kept, documents[key].eqNullSafe(kept["kept_key"]), "left_semi")
