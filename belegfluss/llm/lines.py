@@ -51,13 +51,14 @@ def _measures(text: Column) -> list[Column]:
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")]
 
 
-def _lines(documents: DataFrame, key: str, text: str, host: str) -> DataFrame:
-    """Distinct normalised lines of each document, with their words: host, line, doc, copy and n."""
+def _lines(documents: DataFrame, text: str, host: str, carried: Column) -> DataFrame:
+    """Lines with words: a hash of the host and the normalised line, the
+    number of words, its place and the carried column, as line, n, at and of."""
     tidy = F.lower(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "[\\x20\\x09\\x0B-\\x0D]+", " "))
-    each = F.transform(F.split(tidy, "\n"), lambda line: let(F.trim(line), lambda x: F.struct(
-        F.xxhash64(x).alias("line"), F.when(x == "", 0).otherwise(F.size(F.split(x, " "))).alias("n"))))
-    return (documents.select(F.col(host).alias("host"), F.col(key).alias("doc"), F.xxhash64(text).alias("copy"), F.explode(each).alias("l"))
-            .where("l.n > 0").groupBy("host", "l.line", "doc", "copy").agg(F.sum("l.n").alias("n")))
+    each = F.transform(F.split(tidy, "\n"), lambda line, i: let(F.trim(line), lambda x: F.struct(
+        i.alias("at"), F.xxhash64(F.col(host), x).alias("line"), F.when(x == "", 0).otherwise(F.size(F.split(x, " "))).alias("n"))))
+    kept = F.filter(each, lambda line: line["n"] > 0)
+    return documents.select(F.explode(kept).alias("l"), carried.alias("of")).select("l.line", "l.n", "l.at", "of")
 
 
 def judge_quality(documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
@@ -72,14 +73,14 @@ def judge_quality(documents: DataFrame, key: str = "doc_id", text: str = "text",
     ``least_left`` of its words are in other lines. Null and empty texts have no words
     and fail. Documents without a host make up a host. Rows that repeat a key
     and its text are judged alike. Other columns are not read."""
-    lines = _lines(documents, key, text, host)
-    frequent = (lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one")).groupBy("host", "line")
-                .agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
-                .select(F.col("host").alias("frequent_host"), F.col("line").alias("frequent_line")))
-    lost = (lines.join(frequent, (F.col("line") == F.col("frequent_line")) & F.col("host").eqNullSafe(F.col("frequent_host")))
-            .groupBy(F.col("doc").alias("lost_doc"), F.col("copy").alias("lost_copy")).agg(F.sum("n").alias("lost")))
-    judged = documents.select(F.col(key).alias("doc"), F.xxhash64(text).alias("copy"), *_measures(F.col(text)))
-    joined = judged.join(lost, F.col("doc").eqNullSafe(F.col("lost_doc")) & (F.col("copy") == F.col("lost_copy")), "left")
+    row = F.xxhash64(key, text)
+    frequent = (_lines(documents, text, host, F.xxhash64(text)).groupBy("line", "of").agg(F.lit(1).alias("one"))
+                .groupBy("line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents).select("line"))
+    # One number for each place in the text, so that repeated rows don't count their words twice.
+    lost = (_lines(documents, text, host, row).join(frequent, "line").groupBy("of", "at").agg(F.max("n").alias("n"))
+            .groupBy("of").agg(F.sum("n").alias("lost")))
+    judged = documents.select(F.col(key).alias("doc"), row.alias("of"), *_measures(F.col(text)))
+    joined = judged.join(lost, "of", "left")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > round(100 * most_repeated) * F.col("n_words"))
     return (joined.select(F.col("doc").alias(key), "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
                           F.coalesce("lost", F.lit(0)).cast("long").alias("n_frequent_words"))
