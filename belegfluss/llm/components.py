@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from belegfluss.workspace import materialize
+from belegfluss.llm.storage import settle
 
 
 def connect(links: DataFrame, folder: str) -> DataFrame:
@@ -15,8 +15,8 @@ def connect(links: DataFrame, folder: str) -> DataFrame:
     covered doubles; each round is written below ``folder``, which cuts the
     lineage. No links give an empty table."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = materialize(both, f"{folder}/links")
-    found = materialize(both.groupBy("a").agg(F.min("b").alias("b"))
+    both = settle(both, f"{folder}/links")
+    found = settle(both.groupBy("a").agg(F.min("b").alias("b"))
                         .select(F.col("a").alias("id"), F.least("a", "b").alias("component")), f"{folder}/0")
     turn = 0
     while True:
@@ -26,7 +26,7 @@ def connect(links: DataFrame, folder: str) -> DataFrame:
         nearer = found.join(near, "id").select("id", F.col("component").alias("before"),
                                                F.least("component", "near").alias("component"))
         far = found.select(F.col("id").alias("component"), F.col("component").alias("far"))
-        step = materialize(nearer.join(far, "component", "left")
+        step = settle(nearer.join(far, "component", "left")
                            .select("id", "before", F.least("component", "far").alias("component")), f"{folder}/{turn}")
         found = step.select("id", "component")
         if step.where("component < before").isEmpty():

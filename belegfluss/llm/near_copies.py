@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from belegfluss.llm.components import connect
+from belegfluss.llm.storage import settle
 from belegfluss.llm.words import distinct_by_row, mix, signed, slices, split_words, window_hashes
-from belegfluss.workspace import materialize, run_dir
+from belegfluss.workspace import run_dir
 
 SIZE = 64
 BLOCK = 1000
@@ -164,13 +165,13 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     agree = least_agreement(percent)
     last = F.lit(2**63 - 1)
     docs = documents.select(F.coalesce(F.col(key).cast("long"), last).alias("doc"), F.col(text).alias("text"))
-    sets = materialize(docs.mapInArrow(
+    sets = settle(docs.mapInArrow(
         _signatures(size), "doc long, n_shingles long, sum1 long, sum2 long, signature array<int>, marks binary"),
         f"{folder}/sets")
     same_set = ["sum1", "sum2", "n_shingles"]
     speakers = (sets.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc").alias("speaker")))
     classes = sets.join(speakers.select(F.col("speaker").alias("doc"), *same_set), ["doc", *same_set], "left_semi")
-    postings = materialize(_postings(classes.dropDuplicates(["doc"]), agree), f"{folder}/postings")
+    postings = settle(_postings(classes.dropDuplicates(["doc"]), agree), f"{folder}/postings")
 
     links = groups = texts = None
     for turn in range(1, 64):
@@ -184,13 +185,13 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
                     .mapInArrow(_proposals(agree), "a long, b long").distinct())
         if links is not None:
             proposed = proposed.join(tried, ["a", "b"], "left_anti")
-        proposed = materialize(proposed, f"{folder}/proposed{turn}")
+        proposed = settle(proposed, f"{folder}/proposed{turn}")
         tried = proposed if links is None else tried.unionByName(proposed)
         if texts is None:
             ids = proposed.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-            texts = materialize(docs.join(ids, "doc", "left_semi").dropDuplicates(["doc"]), f"{folder}/texts")
+            texts = settle(docs.join(ids, "doc", "left_semi").dropDuplicates(["doc"]), f"{folder}/texts")
         side = lambda name: texts.select(F.col("doc").alias(name), F.col("text").alias(f"text_{name}"))
-        new = materialize(proposed.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+        new = settle(proposed.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
                           .mapInArrow(_confirmed(size, percent), "a long, b long"), f"{folder}/links{turn}")
         links = new if links is None else links.unionByName(new)
         if new.isEmpty():

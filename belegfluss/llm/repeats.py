@@ -22,18 +22,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
+from belegfluss.llm.storage import settle
 from belegfluss.llm.words import Words, mix, signed, slices, split_words, window_hashes
+from belegfluss.workspace import run_dir
 
 #: Start positions of anchors, modulo PERIOD.
 PERIOD, COVER = 7, (0, 1, 3)
 
-_POSTED = "route long, doc long, at int, known boolean"
+#: The column that varies most comes first and rows keep the order of the text, which halves what a row takes on its way.
+_POSTED = "route long, at int, known boolean, doc long"
+#: Bits of an anchor's hash. A rare false match costs a few windows to look at.
+ANCHOR_BITS = 48
 
 
 def _posted(hashes: np.ndarray, docs: np.ndarray, at: np.ndarray, other: bool) -> pa.RecordBatch:
     """Rows that meet by hash. Where the batch itself has the answer, a row
     goes its own way as ``known``: with ``other``, any other document with the
     same hash is an answer, else only one with a smaller id."""
+    drop = np.uint64(64 - ANCHOR_BITS if other else 0)
+    hashes = hashes >> drop
     order = np.lexsort((docs, hashes))
     hashes, docs, at = hashes[order], docs[order], at[order]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)]
@@ -45,14 +52,15 @@ def _posted(hashes: np.ndarray, docs: np.ndarray, at: np.ndarray, other: bool) -
         known = (docs[last] != smallest)[group] if len(first) else np.zeros(0, bool)
     else:
         known = docs != smallest[group] if len(first) else np.zeros(0, bool)
-    route = np.where(known, mix(hashes ^ mix(docs.view(np.uint64) + at.astype(np.uint64))), hashes)
+    route = np.where(known, mix(hashes ^ mix(docs.view(np.uint64) + at.astype(np.uint64))) >> drop, hashes)
     # One row speaks for the documents that are known already; it has no position.
     spoken = first[known[first]]
-    join = lambda a, b: np.concatenate([a, b])
+    back = np.argsort(order)
+    join = lambda a, b: np.concatenate([a[back], b])
     return pa.RecordBatch.from_arrays(
-        [signed(join(route, hashes[spoken])), pa.array(join(docs, docs[spoken])),
-         pa.array(join(at, np.full(len(spoken), -1)).astype(np.int32)),
-         pa.array(join(known, np.zeros(len(spoken), bool)))], ["route", "doc", "at", "known"])
+        [signed(join(route, hashes[spoken])), pa.array(join(at, np.full(len(spoken), -1)).astype(np.int32)),
+         pa.array(join(known, np.zeros(len(spoken), bool))), pa.array(join(docs, docs[spoken]))],
+        ["route", "at", "known", "doc"])
 
 
 def _gathered(pieces: list[tuple]) -> tuple:
@@ -163,7 +171,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     same = Window.partitionBy("route")
     shared = (docs.mapInArrow(_anchors(anchor), _POSTED).withColumn("rows", F.count("*").over(same))
               .where("known or rows > 1"))
-    repeated = (with_places(_places(shared)).mapInArrow(_windows(size, anchor), _POSTED)
+    anchored = settle(_places(shared), f"{run_dir(documents.sparkSession, 'repeats')}/anchored")
+    repeated = (with_places(anchored).mapInArrow(_windows(size, anchor), _POSTED)
                 .withColumn("smallest", F.min("doc").over(same)).where("known or smallest < doc"))
     kept = with_places(_places(repeated)).mapInArrow(
         _cut(size), "doc long, n_words long, n_removed long, kept_text string")

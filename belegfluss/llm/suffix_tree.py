@@ -24,8 +24,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from belegfluss.llm.storage import settle
 from belegfluss.llm.words import Tally, Words, mix, signed, slices, split_words
-from belegfluss.workspace import materialize, run_dir
+from belegfluss.workspace import run_dir
 
 #: Stands for the end of a text, counted as a token.
 END = np.uint64(0x656E64)
@@ -131,7 +132,7 @@ def learn(texts: DataFrame, text: str = "text", depth: int = 2, min_share: float
     ``text``. Returns its bounded part and the table of all word counts
     (key, n). Nulls are empty texts; no rows give a tree without contexts.
     ``min_divergence`` is in bits a token."""
-    vocabulary = materialize(_count(texts, text, 1, np.zeros(0, np.uint64)), run_dir(texts.sparkSession, "vocabulary"))
+    vocabulary = settle(_count(texts, text, 1, np.zeros(0, np.uint64)), run_dir(texts.sparkSession, "vocabulary"))
     total = vocabulary.agg(F.sum("n"), F.count("*")).first()
     tokens, distinct = total[0] or 0, total[1]
     # One number a word: the root's list may go further down than the sequences do.
