@@ -32,6 +32,9 @@ from belegfluss.workspace import run_dir
 
 SIZE = 64
 BLOCK = 1000
+#: Ids of documents with a likely partner travel to every task up to this number
+#: (8 bytes each), so that other texts stay where they are; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**31, SIZE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -85,9 +88,9 @@ def _signatures(size: int):
 
 
 def _proposals(agree: int):
-    """Best partner of each document in each list, among those outside its
+    """Best partner of each asking document in each list, among those outside its
     group. Rows arrive ordered by list; a list that a batch cuts waits for the next."""
-    def best(lists, docs, groups, marks):
+    def best(lists, docs, groups, asks, marks):
         n = len(docs)
         score, partner = np.full(n, agree - 1), np.full(n, -1)
         at, step = np.arange(n - 1), 1
@@ -97,7 +100,7 @@ def _proposals(agree: int):
             for part in np.array_split(a, len(a) // 65536 + 1):
                 same = (marks[part] == marks[part + step]).sum(1)
                 for x, y in ((part, part + step), (part + step, part)):
-                    up = same > score[x]
+                    up = (same > score[x]) & asks[x]
                     score[x[up]], partner[x[up]] = same[up], y[up]
             step += 1
             at = at[at + step < n]
@@ -109,8 +112,8 @@ def _proposals(agree: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
-            new = [batch.column(k).to_numpy() for k in range(3)]
-            new.append(np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, SIZE))
+            new = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(4)]
+            new.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, SIZE))
             rest = new if rest is None else [np.concatenate(x) for x in zip(rest, new)]
             cut = np.searchsorted(rest[0], rest[0][-1]) if len(rest[0]) else 0
             if cut:
@@ -135,7 +138,7 @@ def _confirmed(size: int, percent: int):
 
 
 def _postings(classes: DataFrame, agree: int) -> DataFrame:
-    """One row for each document and list that can hold a partner: list, doc, marks."""
+    """One row for each document and list that can hold a partner: list and doc."""
     entries = classes.select("doc", F.posexplode("signature").alias("k", "value")).select(
         "doc", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value").cast("long")).alias("entry"))
     shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
@@ -144,8 +147,7 @@ def _postings(classes: DataFrame, agree: int) -> DataFrame:
               .where(F.size("entries") >= agree)
               .select("doc", F.explode(F.slice("entries", F.lit(1), F.size("entries") - (agree - 1))).alias("e")))
     block = F.pmod(F.xxhash64("doc", "e.entry"), F.ceil(F.col("e.n") / BLOCK))
-    return (rarest.select("doc", F.xxhash64("e.entry", block).alias("list"))
-            .join(classes.select("doc", "marks"), "doc"))
+    return rarest.select(F.xxhash64("e.entry", block).alias("list"), "doc")
 
 
 def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -173,29 +175,38 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     classes = sets.join(speakers.select(F.col("speaker").alias("doc"), *same_set), ["doc", *same_set], "left_semi")
     postings = settle(_postings(classes.dropDuplicates(["doc"]), agree), f"{folder}/postings")
 
-    links = groups = texts = None
+    marks = sets.select("doc", "marks").dropDuplicates(["doc"])
+    links = tried = groups = texts = None
     for turn in range(1, 64):
-        member = postings.withColumn("group", F.col("doc"))
-        if groups is not None:
-            member = (postings.join(groups, postings["doc"] == groups["id"], "left")
-                      .select(postings["*"], F.coalesce("component", "doc").alias("group")))
-            open_lists = member.groupBy("list").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
+        if links is None:
+            member = postings.select("list", "doc", F.col("doc").alias("group"), F.lit(True).alias("asks"))
+        else:
+            # Who joined a group may now find the best partner elsewhere; for all others nothing has changed.
+            joined = new.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("joined", F.lit(True))
+            state = groups.join(joined, "id", "left").withColumnRenamed("id", "doc")
+            member = postings.join(state, "doc", "left").select(
+                "list", "doc", F.coalesce("component", "doc").alias("group"), F.coalesce("joined", F.lit(False)).alias("asks"))
+            open_lists = (member.groupBy("list").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.max("asks").alias("asks"))
+                          .where("x < y and asks").select("list"))
             member = member.join(open_lists, "list", "left_semi")
-        proposed = (member.select("list", "doc", "group", "marks").repartition("list").sortWithinPartitions("list")
+        proposed = (member.join(marks, "doc").select("list", "doc", "group", "asks", "marks")
+                    .repartition("list").sortWithinPartitions("list")
                     .mapInArrow(_proposals(agree), "a long, b long").distinct())
-        if links is not None:
+        if tried is not None:
             proposed = proposed.join(tried, ["a", "b"], "left_anti")
         proposed = settle(proposed, f"{folder}/proposed{turn}")
-        tried = proposed if links is None else tried.unionByName(proposed)
+        tried = proposed if tried is None else tried.unionByName(proposed)
         if texts is None:
+            # Similarity goes both ways, so all later pairs are among these documents.
             ids = proposed.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+            ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
             texts = settle(docs.join(ids, "doc", "left_semi").dropDuplicates(["doc"]), f"{folder}/texts")
         side = lambda name: texts.select(F.col("doc").alias(name), F.col("text").alias(f"text_{name}"))
         new = settle(proposed.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-                          .mapInArrow(_confirmed(size, percent), "a long, b long"), f"{folder}/links{turn}")
-        links = new if links is None else links.unionByName(new)
+                     .mapInArrow(_confirmed(size, percent), "a long, b long"), f"{folder}/links{turn}")
         if new.isEmpty():
             break
+        links = new if links is None else links.unionByName(new)
         groups = connect(links, f"{folder}/groups{turn}")
     found = sets.join(speakers, same_set, "left").select("doc", "n_shingles", F.coalesce("speaker", "doc").alias("speaker"))
     if groups is not None:
