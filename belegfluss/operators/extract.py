@@ -3,10 +3,9 @@
 Every field is a cascade of patterns tried in priority order; the first
 acceptable hit wins and carries a fixed confidence. All of it is built-in
 Spark expressions evaluated in a few stacked projections over ``doc_text``
-(see ``Layers``), with no Python on the executors. The only shuffle is
-the de-duplication by ``seq`` (redelivered rows are identical copies),
-placed before the regex work so that it also spreads the documents over
-enough tasks (see ``distinct_uploads``).
+(see ``Layers``), with no Python on the executors. Texts are read where they
+are stored; redelivered copies (rows equal in ``seq``) are dropped from the
+narrow result. Only a table of few files is spread first (see ``spread``).
 
 Pattern notes (Java regular expressions):
 
@@ -30,7 +29,7 @@ from belegfluss.functions.dates import (DAY_MONTH_NAME, DMY, YMD, dmy_to_date,
                                         month_name_to_date, ymd_to_date)
 from belegfluss.functions.numbers import AMOUNT, MONEY, RATE, amount_value
 from belegfluss.functions.text import HSPACE as H
-from belegfluss.functions.text import collapse_spaces, java_literal, lines, strip
+from belegfluss.functions.text import java_literal, lines, strip
 from belegfluss.operators.exclusion import is_excluded, list_patterns
 
 
@@ -41,11 +40,9 @@ class VendorProfile:
     markers: case-insensitive substrings that, in the first 20 lines, mark
         the marketplace layout (vendor name in the header only).
     marketplace_names: exact vendor names tried first for the company.
-    brands: brand names that start a product description.
     """
     markers: tuple[str, ...] = ("waldmeister",)
     marketplace_names: tuple[str, ...] = ("Waldmeister Versand GmbH",)
-    brands: tuple[str, ...] = ()
     marker_lines: int = 20
     top_lines: int = 15
     bottom_lines: int = 25
@@ -55,10 +52,11 @@ DEFAULT_PROFILE = VendorProfile()
 
 # Legal forms that end a company name.
 LEGAL_FORMS = ["GmbH", "AG", "UG", "OHG", "KG", "e.V.", "Inc.", "Ltd.", "Corp."]
-# Product keywords that mark a description (pattern 6).
-PRODUCT_KEYWORDS = ["tee", "energie", "bio", "XXL", "guayusa"]
-# Units that follow a product name after an article number (pattern 8).
-UNITS = ["St.", "Stk.", "kg", "g", "l"]
+# Words of priced lines that are charges or sums, not items.
+CHARGE_WORDS = ["netto", "brutto", "gesamt", "summe", "zwischensumme", "subtotal", "total", "mwst", "ust", "vat",
+                "zahlen", "betrag", "versand", "porto", "rabatt", "skonto", "anzahlung", "guthaben"]
+# Words in the heading of an item table.
+HEADING_WORDS = ["bezeichnung", "artikel", "beschreibung", "leistung"]
 # The sentence that states the service date equals the invoice date.
 SAME_DATE_SENTENCE = "rechnungsdatum entspricht dem leistungsdatum"
 
@@ -239,7 +237,7 @@ def net_columns(text: Column, L: Layers | None = None) -> tuple[Column, Column,
 # ---------------------------------------------------------------- tax rate
 
 _PCT = r"(\d+(?:[.,]\d+)?)"
-_WHOLE_PCT = r"(\d+)"
+_WHOLE_PCT = r"(?<![\d.,])(\d+)"
 TAX_PATTERNS = [
     rf"(?iudU){_PCT}{H}*%{H}*{_alt(['MwSt', 'USt', 'VAT', 'Steuer'])}",
     rf"(?iudU){_alt(['MwSt', 'USt', 'VAT'])}.*?{_PCT}{H}*%",
@@ -341,79 +339,67 @@ def service_date_columns(text: Column, invoice_date: Column, L: Layers | None =
 
 # ---------------------------------------------------------------- description
 
-_L = "A-Za-zÄÖÜäöüß"
-_SP = r" \t "
+_PRICE = r" ?[|]? ?(?:€|EUR)? ?\d[\d.]*,\d\d ?(?:€|EUR)?$"
+_CHARGE = r"(?iuU)(?<!\w)(?:" + "|".join(CHARGE_WORDS) + r")|versandkosten"
+_HEADING = r"(?iuU)(?:" + "|".join(HEADING_WORDS) + r")"
 
 
-def description_patterns(profile: VendorProfile = DEFAULT_PROFILE) -> list[tuple[int, str, int]]:
-    """(rank, pattern, group) for product descriptions, tried in order on
-    the text with ``\\r\\n`` read as ``\\n``; case-insensitive."""
-    f = "(?imudU)"
-    pats = []
-    if profile.brands:
-        pats.append((1, f + "(" + _alt(profile.brands) + r"[^\n]{10,80})", 1))
-    pats += [
-        (2, f + r"Verkauft von[^\n]+\n\s*([^\n]{20,80})" + H + r"+\d", 1),
-        (3, f + rf"([A-ZÄÖÜ][{_L}{_SP}|%+]{{10,100}}){H}*\|$", 1),
-        (4, f + rf"([A-ZÄÖÜ][{_L}{_SP}|%+]{{10,80}}){H}*\|.*?ArtNr", 1),
-        (5, f + rf"^([A-ZÄÖÜ][{_L}{_SP}|%+]{{15,100}}){H}*\|", 1),
-        (6, f + rf"([{_L}][{_L}{_SP}]{{8,60}}{_alt(PRODUCT_KEYWORDS)}[{_L}{_SP}()0-9]{{0,30}})", 1),
-        (7, f + rf"(\d{{6,}}){H}+([{_L}][{_L}{_SP}.\-]{{10,80}}?){H}+\d+", 2),
-        (8, f + rf"(\d{{4,}}){H}+([{_L}][{_L}{_SP}.\-]{{8,60}}?){H}+{_alt(UNITS)}", 2),
-        (9, f + rf"^{H}*([A-ZÄÖÜ][{_L}{_SP}.\-]{{12,60}}?){H}+\d+[.,]\d{{2}}", 1),
-        (10, f + rf"{_alt(['Bezeichnung', 'Artikel'])}[^\n]*\n\s*([{_L}][{_L}{_SP}.\-]{{8,80}})", 1),
-    ]
-    return pats
-
-
-def clean_description(c: Column) -> Column:
-    """Pipes become spaces and whitespace runs collapse to one space."""
-    return collapse_spaces(F.translate(c, "|", " "))
+def item_name(line: Column) -> Column:
+    """Name of the item on a line of a table or list: the first cell with a
+    word in it, without the price after it and the position or article number before it."""
+    unpriced = F.regexp_replace(line, _PRICE, "")
+    cell = F.filter(F.split(unpriced, "[|]"), lambda c: c.rlike(r"(?U)\p{L}{2}"))
+    return F.trim(F.regexp_replace(F.trim(F.get(cell, F.lit(0))), r"^[\d.#]+ ", ""))
 
 
 def description_columns(text: Column, pats: dict, profile: VendorProfile = DEFAULT_PROFILE,
                         min_length: int = 9, max_length: int = 80, L: Layers | None = None
                         ) -> tuple[Column, Column, Column]:
-    """(description, confidence, pattern_rank): the first pattern whose
-    cleaned match is at least ``min_length`` characters and holds no
-    exclusion term, cut to ``max_length``."""
+    """(description, confidence, rank) of the first item on the invoice.
+
+    An item line ends in a price and is no charge or sum. Rows of a table
+    (rank 1) come before lines that start with an article number (2) and other
+    priced lines (3); without any, the line below a table's heading counts (4).
+    Names shorter than ``min_length`` or with an exclusion term are passed over.
+    Each line is read once, in time linear in its length."""
     L = L or Layers()
-    t = L.keep(F.regexp_replace(text, "\r\n", "\n"), 0)
-    hits = []
-    for rank, p, g in description_patterns(profile):
-        d = L.keep(clean_description(L.keep(_first(t, p, g), 1)), 2)
-        ok = (F.length(d) >= min_length) & ~is_excluded(d, pats["description"])
-        hits.append((L.keep(F.when(ok, F.substring(d, 1, max_length)), 3), rank))
-    value, rank = _keep_cascade(L, hits, 4)
-    return value, F.when(value.isNotNull(), F.lit(0.70)).otherwise(F.lit(0.0)), rank.cast("int")
+    rows = L.keep(F.transform(F.split(text, "\r?\n"), lambda x: F.trim(F.regexp_replace(x, r"(?U)\s+", " "))), 0)
+
+    def form(line: Column, i: Column) -> Column:
+        below = F.get(rows, i - 1).rlike(_HEADING)
+        return (F.when(line.rlike(_PRICE) & ~line.rlike(_CHARGE),
+                       F.when(line.contains("|"), 1).when(line.rlike(r"^\d{4,} "), 2).otherwise(3))
+                .when(F.coalesce(below, F.lit(False)) & ~line.rlike(_CHARGE), 4))
+
+    items = L.keep(F.filter(F.transform(rows, lambda line, i: F.struct(
+        form(line, i).alias("rank"), i.alias("at"), item_name(line).alias("name"))), lambda x: x["rank"].isNotNull()), 1)
+    good = L.keep(F.filter(items, lambda x: (F.length(x["name"]) >= min_length)
+                           & ~is_excluded(x["name"], pats["description"])), 2)
+    best = L.keep(F.array_min(good), 3)
+    value = L.keep(F.substring(best["name"], 1, max_length), 4)
+    return value, F.when(value.isNotNull(), F.lit(0.70)).otherwise(F.lit(0.0)), best["rank"].cast("int")
 
 
 # ---------------------------------------------------------------- per-field operators
 
 TASKS_PER_CORE = 4
-"""Extraction is CPU-bound regex work: aim for this many tasks per core,
-and at least this many tasks per scanned input partition."""
+"""Tasks per core when a few large files have to be spread."""
 
 
-def distinct_uploads(doc_text: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:
-    """One row per ``seq`` (redelivered copies are identical), hash
-    partitioned on ``seq`` into enough tasks for the regex work.
+def spread(doc_text: DataFrame) -> DataFrame:
+    """Uploads in enough partitions for the regex work.
 
-    A table folder may hold few large files, which scan as few partitions;
-    the explicit partition count spreads the documents over every core and
-    is not merged back by adaptive execution. Hashing on ``seq`` keeps the
-    tasks even whatever the vendor mix, and the de-duplication that follows
-    reuses this partitioning, so the extraction needs no other shuffle.
-    """
-    spark = doc_text.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          spark.sparkContext.defaultParallelism * TASKS_PER_CORE,
-                          doc_text.rdd.getNumPartitions() * TASKS_PER_CORE)
-    return doc_text.select(*cols).repartition(n, "seq").dropDuplicates(["seq"])
+    Texts are read where they are stored. Only a table of fewer files than
+    there are cores is dealt out first, since a file may scan as one task."""
+    cores = doc_text.sparkSession.sparkContext.defaultParallelism
+    if len(doc_text.inputFiles()) >= cores:
+        return doc_text
+    return doc_text.repartition(cores * TASKS_PER_CORE, "seq")
 
 
 def _per_seq(doc_text: DataFrame, L: Layers, cols: list[Column]) -> DataFrame:
-    return L.apply(distinct_uploads(doc_text, ["seq", "text"])).select("seq", *cols)
+    """Extract first and drop redelivered copies from the narrow result."""
+    return L.apply(spread(doc_text.select("seq", "text"))).select("seq", *cols).dropDuplicates(["seq"])
 
 
 def extract_company(doc_text: DataFrame, terms: DataFrame,
@@ -493,7 +479,7 @@ def extract_invoices(doc_text: DataFrame, terms: DataFrame,
     net, net_c, _ = net_columns(text, L)
     tax, tax_c, _ = tax_columns(text, L=L)
     total, total_c, _ = total_columns(text, L)
-    base = distinct_uploads(doc_text, ["seq", "doc_id", "filename", "uploaded_at", "text"])
+    base = spread(doc_text.select("seq", "doc_id", "filename", "uploaded_at", "text"))
     return L.apply(base).select(
         "seq", "doc_id", F.lit("extracted").alias("record_kind"), "filename",
         F.lit(invoice_type).alias("invoice_type"),
@@ -506,4 +492,4 @@ def extract_invoices(doc_text: DataFrame, terms: DataFrame,
         desc_c.alias("description_confidence"), net_c.alias("net_amount_confidence"),
         tax_c.alias("tax_rate_confidence"), total_c.alias("total_amount_confidence"),
         F.lit(1.0).alias("invoice_type_confidence"),
-    )
+    ).dropDuplicates(["seq"])

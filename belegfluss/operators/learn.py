@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from belegfluss.functions.dates import iso_date
 from belegfluss.functions.numbers import MONEY, RATE, loose_number, rule_text, rule_text_of_form
 from belegfluss.functions.text import blank_to_null, strip
+from belegfluss.operators.order import offsets, ranged
 from belegfluss.tables import (DATE_FIELDS, EVENT_COLUMNS, FIELDS, LEDGER_COLUMNS, NUMERIC_FIELDS,
                                RULE_COLUMNS)
 
@@ -317,17 +318,11 @@ def learning_checkpoints(changes: DataFrame, every: int = 5, start_size: int = 0
              .select("seq", "kind",
                      F.when(F.col("kind").isin("extracted", "reviewed"), F.lit(1))
                      .otherwise(F.coalesce("_delta_del", F.lit(0))).cast("bigint").alias("delta")))
-    n = buckets or int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = steps.repartitionByRange(n, "seq").withColumn("_b", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_run", F.sum("delta").over(Window.partitionBy("_b").orderBy("seq")
-                                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    totals = ranged.groupBy("_b").agg(F.sum("delta").alias("_tot"))
-    offsets = totals.select("_b", (F.sum("_tot").over(Window.orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1))).alias("_off"))
-    sized = local.join(F.broadcast(offsets), "_b").select(
-        "seq", "kind", (F.lit(start_size) + F.coalesce("_off", F.lit(0)) + F.col("_run"))
-        .cast("bigint").alias("ledger_size"))
+    rows = ranged(steps, [F.col("seq").asc()], buckets)
+    inside = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sized = (rows.withColumn("_run", F.sum("delta").over(inside))
+             .join(F.broadcast(offsets(rows, F.col("delta"))), "_part")
+             .select("seq", "kind", (F.lit(start_size) + F.col("_off") + F.col("_run")).cast("bigint").alias("ledger_size")))
     return (sized.where((F.col("kind") == "reviewed") & (F.col("ledger_size") > 0)
                         & (F.col("ledger_size") % every == 0))
             .select("seq", "ledger_size"))
@@ -347,16 +342,16 @@ def render_field(f: str, c: Column) -> Column:
 
 def version_pairs(invoices: DataFrame) -> DataFrame:
     """Each reviewed ledger row with the extracted row of the same document
-    that has the highest lower seq; columns ``rev`` and ``ext`` structs."""
+    that has the highest lower seq, carried forward in seq order; columns
+    ``rev`` and ``ext`` are structs."""
     cols = ["seq", "doc_id", "recorded_at", *FIELDS, *[f"{f}_confidence" for f in FIELDS]]
     have = set(invoices.columns)
     sel = [F.col(c) if c in have else F.lit(None).cast("double").alias(c) for c in cols]
-    rev = invoices.where(F.col("record_kind") == "reviewed").select(F.struct(*sel).alias("rev"))
-    ext = invoices.where(F.col("record_kind") == "extracted").select(F.struct(*sel).alias("ext"))
-    return (rev.join(ext, (F.col("rev.doc_id") == F.col("ext.doc_id")) & (F.col("ext.seq") < F.col("rev.seq")))
-            .groupBy(F.col("rev.seq").alias("_rseq"))
-            .agg(F.first("rev").alias("rev"), F.max_by("ext", F.col("ext.seq")).alias("ext"))
-            .drop("_rseq"))
+    row = F.struct(*sel)
+    before = Window.partitionBy("doc_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(F.col("record_kind") == "extracted", row), ignorenulls=True).over(before)
+    return (invoices.select("record_kind", row.alias("rev"), last.alias("ext"))
+            .where((F.col("record_kind") == "reviewed") & F.col("ext").isNotNull()).select("rev", "ext"))
 
 
 def events_from_ledger_versions(invoices: DataFrame) -> DataFrame:
@@ -371,14 +366,6 @@ def events_from_ledger_versions(invoices: DataFrame) -> DataFrame:
     return _events(flat, "rseq", "rat", F.col("new_company")).select(*EVENT_COLUMNS)
 
 
-def rules_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RULE_COLUMNS)
-
-
-def ledger_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LEDGER_COLUMNS)
-
-
 # ---------------------------------------------------------------- reference SQL
 # The learning queries stated in plain SQL over the tables (DuckDB dialect),
 # used to check the DataFrame versions. Unicode whitespace is spelled out

@@ -36,7 +36,8 @@ def flatten_table_rows(doc_pages: DataFrame) -> DataFrame:
 
 
 def _page_piece() -> Column:
-    rows = F.filter(F.flatten(F.coalesce(F.col("tables"), F.array().cast("array<array<array<string>>>"))),
+    tables = F.filter(F.coalesce(F.col("tables"), F.array().cast("array<array<array<string>>>")), lambda t: t.isNotNull())
+    rows = F.filter(F.flatten(tables),
                     lambda r: r.isNotNull() & (F.size(r) > 0))
     table_lines = F.array_join(F.transform(rows, lambda r: F.concat(_row_line(r), F.lit("\n"))), "")
     text = F.when(F.col("text").isNotNull() & (F.col("text") != ""),
@@ -54,11 +55,10 @@ def assemble_document_text(doc_pages: DataFrame) -> DataFrame:
                                         _page_piece().alias("piece"))
     return (pages.groupBy("doc_id", "decoder")
             .agg(F.array_sort(F.collect_list(F.struct("page_no", "piece"))).alias("_p"),
-                 F.max(F.col("error").isNotNull()).alias("_failed"),
-                 F.countDistinct("page_no").alias("n_pages"))
+                 F.max(F.col("error").isNotNull()).alias("_failed"))
             .select("doc_id", "decoder",
                     F.when(~F.col("_failed"), F.array_join(F.col("_p.piece"), "")).alias("text"),
-                    F.col("n_pages").cast("int").alias("n_pages")))
+                    F.size(F.array_distinct("_p.page_no")).alias("n_pages")))
 
 
 def select_text_with_fallback(doc_pages: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:

@@ -141,10 +141,9 @@ def append_invoices_job(spark, d):
     invoices = _t(spark, d, "invoices")
     norm = materialize(learn.normalize_reviews(_t(spark, d, "reviews")), f"{out}/normalized")
     norm.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    ledger = f"{out}/ledger"
-    invoices.write.mode("overwrite").parquet(ledger)
-    flows.append_invoices(invoices, norm).write.mode("append").parquet(ledger)
-    return spark.read.parquet(ledger).select(*LEDGER_COLUMNS)
+    # New rows go to a folder of their own; the ledger's files stay as they are.
+    new = materialize(flows.append_invoices(invoices, norm), f"{out}/appended")
+    return invoices.select(*LEDGER_COLUMNS).unionByName(new.select(*LEDGER_COLUMNS))
 
 
 def process_reviews_job(spark, d):

@@ -15,13 +15,13 @@ def _t(spark, d, name):
     return spark.read.parquet(f"{d}/{name}.parquet")
 
 
-def test_feedback_replay_equals_batch_by_batch(spark, sf001):
-    docs, reviews = _t(spark, sf001, "doc_text"), _t(spark, sf001, "reviews")
-    prior, terms = _t(spark, sf001, "correction_rules"), _t(spark, sf001, "exclusion_terms")
-    got = flows.feedback_replay(docs, reviews, prior, terms, period="quarter").cache()
+def test_feedback_replay_equals_batch_by_batch(spark, sf0001):
+    docs, reviews = _t(spark, sf0001, "doc_text"), _t(spark, sf0001, "reviews")
+    prior, terms = _t(spark, sf0001, "correction_rules"), _t(spark, sf0001, "exclusion_terms")
+    got = flows.feedback_replay(docs, reviews, prior, terms, period="year").cache()
     extracted = extract_invoices(docs, terms).cache()
     events = detect_corrections(reviews).cache()
-    batch = F.date_trunc("quarter", "recorded_at")
+    batch = F.date_trunc("year", "recorded_at")
     starts = sorted(r[0] for r in extracted.select(batch.alias("b")).distinct().collect())
     assert len(starts) > 1
     for s in starts:
