@@ -8,8 +8,9 @@ value; weaker ones and rules for missing values become suggestions.
 
 Scale notes:
 
-* Values are matched as distinct (field_type, value) pairs and joined back
-  to the ledger rows, so a value shared by many invoices is compared once.
+* Fuzzy matching takes values as distinct (field_type, value) pairs and joins
+  them back to the ledger rows, so a value shared by many invoices is compared
+  once. Exact matching joins the rows themselves.
 * The fuzzy join never pairs every value with every rule: it joins on the
   prefix tokens of each word set in a global rare-first token order
   (prefix filtering, Bayardo, Ma and Srikant, WWW 2007), then filters on
