@@ -14,15 +14,21 @@ groups; the lists that still hold several groups go into another round, until
 a round joins nothing. So a group of thousands of near copies never becomes a
 table of all its pairs. Lists longer than ``BLOCK`` are dealt into blocks, in
 another way for every pair of coordinate and value.
+
+These rounds can leave out a link: the best partner may be refuted where the
+second would do, or stand in another block. So a last sweep looks at every pair
+of documents of different groups that share a list, all blocks against each other.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from belegfluss.llm.components import connect
@@ -87,33 +93,42 @@ def _signatures(size: int):
     return run
 
 
-def _proposals(agree: int):
+def _proposals(agree: int, percent: int, every: bool = False):
     """Best partner of each asking document in each list, among those outside its
-    group. Rows arrive ordered by list; a list that a batch cuts waits for the next."""
-    def best(lists, docs, groups, asks, marks):
+    group, or with ``every`` all its partners there. Sets of too different sizes
+    are no partners. Rows arrive ordered by list; a
+    list that a batch cuts waits for the next."""
+    def best(lists, docs, groups, asks, sizes, marks):
         n = len(docs)
         score, partner = np.full(n, agree - 1), np.full(n, -1)
+        pairs = [np.empty((2, 0), docs.dtype)]
         at, step = np.arange(n - 1), 1
         while len(at):
             at = at[lists[at] == lists[at + step]]
             a = at[groups[at] != groups[at + step]]
             for part in np.array_split(a, len(a) // 65536 + 1):
+                one, two = sizes[part], sizes[part + step]
+                part = part[100 * np.minimum(one, two) >= percent * np.maximum(one, two)]
                 same = (marks[part] == marks[part + step]).sum(1)
+                if every:
+                    hit = part[same >= agree]
+                    pairs.append(np.stack([docs[hit], docs[hit + step]]))
+                    continue
                 for x, y in ((part, part + step), (part + step, part)):
                     up = (same > score[x]) & asks[x]
                     score[x[up]], partner[x[up]] = same[up], y[up]
             step += 1
             at = at[at + step < n]
         found = np.flatnonzero(partner >= 0)
-        pairs = np.sort(np.stack([docs[found], docs[partner[found]]]), axis=0)
-        pairs = np.unique(pairs, axis=1)
+        pairs.append(np.stack([docs[found], docs[partner[found]]]))
+        pairs = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
-            new = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(4)]
-            new.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, SIZE))
+            new = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(5)]
+            new.append(np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(-1, SIZE))
             rest = new if rest is None else [np.concatenate(x) for x in zip(rest, new)]
             cut = np.searchsorted(rest[0], rest[0][-1]) if len(rest[0]) else 0
             if cut:
@@ -124,21 +139,42 @@ def _proposals(agree: int):
     return run
 
 
-def _confirmed(size: int, percent: int):
+def _shingle_sets(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, piece in slices(batch.column(1)):
+                rows, hashes = shingles(piece, size)
+                ends = np.searchsorted(rows, np.arange(len(piece) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(piece)), pa.ListArray.from_arrays(pa.array(ends), signed(hashes))],
+                    ["doc", "shingles"])
+    return run
+
+
+def _confirmed(percent: int):
+    """Pairs whose full sets are as similar as asked, a million shingles or one pair at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, piece in slices(batch.column(2)):
-                other = batch.column(3).slice(start, len(piece))
-                one, two = shingles(piece, size), shingles(other, size)
-                rows, _ = distinct_by_row(np.concatenate([one[0], two[0]]), np.concatenate([one[1], two[1]]))
-                union = np.bincount(rows, minlength=len(piece))
-                common = np.bincount(one[0], minlength=len(piece)) + np.bincount(two[0], minlength=len(piece)) - union
-                yield batch.slice(start, len(piece)).select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
+            counts = [pc.list_value_length(batch.column(k)).to_numpy() for k in (2, 3)]
+            piece_of = np.cumsum(counts[0] + counts[1], dtype=np.int64) // 1_000_000
+            starts = np.flatnonzero(np.diff(piece_of, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(piece_of)]):
+                n = [c[start:end] for c in counts]
+                # The pair's number stands before the hash, in as few bits as it needs.
+                bits = np.uint64(int(end - start).bit_length())
+                at = np.concatenate([np.repeat(np.arange(end - start, dtype=np.uint64), c) for c in n])
+                values = [batch.column(k).slice(start, end - start).flatten().to_numpy() for k in (2, 3)]
+                marked = np.sort((at << (np.uint64(64) - bits)) | (np.concatenate(values).view(np.uint64) >> bits))
+                twice = marked[1:][marked[1:] == marked[:-1]] >> (np.uint64(64) - bits)
+                common = np.bincount(twice.astype(np.int64), minlength=end - start)
+                similar = 100 * common >= percent * (n[0] + n[1] - common)
+                yield batch.slice(start, end - start).select(["a", "b"]).filter(pa.array(similar))
     return run
 
 
 def _postings(classes: DataFrame, agree: int) -> DataFrame:
-    """One row for each document and list that can hold a partner: list and doc."""
+    """One row for each document and list that can hold a partner: entry, n (documents
+    with that entry), list (the entry's block) and doc."""
     entries = classes.select("doc", F.posexplode("signature").alias("k", "value")).select(
         "doc", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value").cast("long")).alias("entry"))
     shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
@@ -147,7 +183,29 @@ def _postings(classes: DataFrame, agree: int) -> DataFrame:
               .where(F.size("entries") >= agree)
               .select("doc", F.explode(F.slice("entries", F.lit(1), F.size("entries") - (agree - 1))).alias("e")))
     block = F.pmod(F.xxhash64("doc", "e.entry"), F.ceil(F.col("e.n") / BLOCK))
-    return rarest.select(F.xxhash64("e.entry", block).alias("list"), "doc")
+    return rarest.select("e.entry", "e.n", F.xxhash64("e.entry", block).alias("list"), "doc")
+
+
+def _block_pairs(member: DataFrame) -> DataFrame:
+    """Lists in which any two documents of different groups with a common entry meet.
+
+    The largest group of an entry needs no comparison within itself, so its
+    documents stand in blocks that only meet the blocks of all others."""
+    sizes = (member.groupBy("entry", "group").agg(F.count("*").alias("n")).groupBy("entry")
+             .agg(F.max(F.struct("n", "group")).alias("most"), F.sum("n").alias("n"))
+             .select("entry", F.col("most.group").alias("main"), F.ceil(F.col("most.n") / BLOCK).alias("mains"),
+                     F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("others")).where("others > 0"))
+    placed = (member.join(sizes, "entry").withColumn("in_main", F.col("group") == F.col("main"))
+              .withColumn("block", F.pmod(F.xxhash64("doc"), F.when(F.col("in_main"), F.col("mains")).otherwise(F.col("others")))))
+    key = lambda one, two: F.xxhash64("entry", one, two)
+    others = F.sequence(F.lit(0).cast("long"), F.col("others") - 1)
+    mains = F.sequence(F.lit(0).cast("long"), F.col("mains") - 1)
+    # Two documents of one block of others meet beside the blocks of the largest group.
+    lists = F.when(F.col("in_main"), F.transform(others, lambda o: key(o, -1 - F.col("block")))).otherwise(F.concat(
+        F.transform(mains, lambda m: key(F.col("block"), -1 - m)),
+        F.transform(F.filter(others, lambda o: o != F.col("block")),
+                    lambda o: key(F.least(o, F.col("block")), F.greatest(o, F.col("block"))))))
+    return placed.select(F.explode(lists).alias("list"), "doc", "group", F.lit(True).alias("asks"))
 
 
 def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -175,9 +233,27 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     classes = sets.join(speakers.select(F.col("speaker").alias("doc"), *same_set), ["doc", *same_set], "left_semi")
     postings = settle(_postings(classes.dropDuplicates(["doc"]), agree), f"{folder}/postings")
 
-    marks = sets.select("doc", "marks").dropDuplicates(["doc"])
-    links = tried = groups = texts = None
-    for turn in range(1, 64):
+    marks = sets.select("doc", "n_shingles", "marks").dropDuplicates(["doc"])
+    links = tried = groups = full = None
+
+    def pairs_of(member: DataFrame, every: bool, path: str) -> DataFrame:
+        found = (member.join(marks, "doc").select("list", "doc", "group", "asks", "n_shingles", "marks")
+                 .repartition("list").sortWithinPartitions("list")
+                 .mapInArrow(_proposals(agree, percent, every), "a long, b long").distinct())
+        return settle(found if tried is None else found.join(tried, ["a", "b"], "left_anti"), path)
+
+    def sets_of(pairs: DataFrame, path: str) -> DataFrame:
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+        return settle(docs.join(ids, "doc", "left_semi").dropDuplicates(["doc"])
+                      .mapInArrow(_shingle_sets(size), "doc long, shingles array<long>"), path)
+
+    def confirmed(pairs: DataFrame, path: str) -> DataFrame:
+        side = lambda name: full.select(F.col("doc").alias(name), F.col("shingles").alias(f"shingles_{name}"))
+        return settle(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b")
+                      .mapInArrow(_confirmed(percent), "a long, b long"), path)
+
+    for turn in count(1):
         if links is None:
             member = postings.select("list", "doc", F.col("doc").alias("group"), F.lit(True).alias("asks"))
         else:
@@ -189,25 +265,31 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
             open_lists = (member.groupBy("list").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.max("asks").alias("asks"))
                           .where("x < y and asks").select("list"))
             member = member.join(open_lists, "list", "left_semi")
-        proposed = (member.join(marks, "doc").select("list", "doc", "group", "asks", "marks")
-                    .repartition("list").sortWithinPartitions("list")
-                    .mapInArrow(_proposals(agree), "a long, b long").distinct())
-        if tried is not None:
-            proposed = proposed.join(tried, ["a", "b"], "left_anti")
-        proposed = settle(proposed, f"{folder}/proposed{turn}")
+        proposed = pairs_of(member, False, f"{folder}/proposed{turn}")
         tried = proposed if tried is None else tried.unionByName(proposed)
-        if texts is None:
-            # Similarity goes both ways, so all later pairs are among these documents.
-            ids = proposed.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-            ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-            texts = settle(docs.join(ids, "doc", "left_semi").dropDuplicates(["doc"]), f"{folder}/texts")
-        side = lambda name: texts.select(F.col("doc").alias(name), F.col("text").alias(f"text_{name}"))
-        new = settle(proposed.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-                     .mapInArrow(_confirmed(size, percent), "a long, b long"), f"{folder}/links{turn}")
+        if full is None:
+            full = sets_of(proposed, f"{folder}/full")
+        new = confirmed(proposed, f"{folder}/links{turn}")
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
         groups = connect(links, f"{folder}/groups{turn}")
+
+    # A list that was whole has shown which of its documents have a likely partner at all.
+    likely = full.select("doc", F.lit(True).alias("likely"))
+    member = postings.join(likely, "doc", "left").where(F.col("likely") | (F.col("n") > BLOCK))
+    if groups is not None:
+        member = member.join(groups.withColumnRenamed("id", "doc"), "doc", "left")
+    else:
+        member = member.withColumn("component", F.col("doc"))
+    member = member.select("entry", "doc", F.coalesce("component", "doc").alias("group"))
+    proposed = pairs_of(_block_pairs(member), True, f"{folder}/swept")
+    if not proposed.isEmpty():
+        full = sets_of(proposed, f"{folder}/swept_full")
+        new = confirmed(proposed, f"{folder}/swept_links")
+        if not new.isEmpty():
+            groups = connect(new if links is None else links.unionByName(new), f"{folder}/groups")
+
     found = sets.join(speakers, same_set, "left").select("doc", "n_shingles", F.coalesce("speaker", "doc").alias("speaker"))
     if groups is not None:
         found = found.join(groups, found["speaker"] == groups["id"], "left")

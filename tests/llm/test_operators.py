@@ -182,3 +182,25 @@ def test_empty_tables(empty):
                 private_data.find_private_data(empty), mixing.mix_sources(empty), repeats.remove_repeats(empty),
                 copies.mark_copies(empty), near_copies.group_near_copies(empty), lines.judge_quality(empty)):
         assert out.count() == 0
+
+
+def test_near_copies_lose_no_link_across_blocks(spark, monkeypatch):
+    """Invented texts whose similarities lie around the threshold, in lists dealt into blocks of eight."""
+    monkeypatch.setattr(near_copies, "BLOCK", 8)
+    random = np.random.default_rng(3)
+    texts = []
+    for i in range(150):
+        words = [f"w{k}" for k in range(60)]
+        for k in random.choice(60, random.integers(2, 9), replace=False):
+            words[k] = f"v{random.integers(0, 1000)}"
+        texts.append(" ".join(words))
+    sets = [set(pairwise(t.split())) for t in texts]
+    group = list(range(len(texts)))
+    for a, one in enumerate(sets):
+        for b, two in enumerate(sets[:a]):
+            if 100 * len(one & two) >= 80 * len(one | two):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 10 < len(set(group)) < 140
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(near_copies.group_near_copies(rows, size=2))
+    assert [got[i].component_id for i in range(len(texts))] == group
