@@ -31,6 +31,11 @@ def blank_to_null(c: Column) -> Column:
     return F.when(s != "", s)
 
 
+def vendor_key(c: Column) -> Column:
+    """Vendor name as names are compared: stripped and lower-cased, NULL as ''."""
+    return F.lower(strip(F.coalesce(c, F.lit(""))))
+
+
 def cut(c: Column, n: int, marker: str = "...") -> Column:
     """First ``n`` characters plus ``marker`` when longer; NULL becomes ''."""
     s = F.coalesce(c, F.lit(""))

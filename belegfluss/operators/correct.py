@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from belegfluss.functions.dates import iso_date
 from belegfluss.functions.numbers import loose_number, money_text
-from belegfluss.functions.text import strip
+from belegfluss.functions.text import strip, vendor_key
 from belegfluss.operators.learn import SQL_WS, render_field, sql_render, sql_strip
 from belegfluss.tables import DATE_FIELDS, FIELD_TYPES, NUMERIC_FIELDS, RULE_FIELDS
 
@@ -42,14 +42,10 @@ FILL_CONFIDENCE = 0.75
 FUZZY_THRESHOLD = 0.7
 
 
-def _norm(c: Column) -> Column:
-    return F.lower(strip(F.coalesce(c, F.lit(""))))
-
-
 def lenient_vendor(company: Column, context: Column) -> Column:
     """Vendor test of rule matching: an empty side passes; otherwise either
     lower-cased stripped name must contain the other."""
-    a, b = _norm(company), _norm(context)
+    a, b = vendor_key(company), vendor_key(context)
     return (a == "") | (b == "") | a.contains(b) | b.contains(a)
 
 
@@ -96,9 +92,9 @@ def match_vendor_context(names: DataFrame, contexts: DataFrame) -> DataFrame:
     ``names`` has a ``company`` column, ``contexts`` a ``company_context``.
     """
     a = (names.select("company").where(F.col("company").isNotNull()).distinct()
-         .select(F.col("company").alias("k"), _norm(F.col("company")).alias("s")).where("s != ''"))
+         .select(F.col("company").alias("k"), vendor_key(F.col("company")).alias("s")).where("s != ''"))
     b = (contexts.select("company_context").distinct()
-         .select(F.col("company_context").alias("k"), _norm(F.col("company_context")).alias("s"))
+         .select(F.col("company_context").alias("k"), vendor_key(F.col("company_context")).alias("s"))
          .where("s != ''"))
     name_holds = _containment(a, b).select(F.col("k").alias("company"), F.col("k2").alias("company_context"))
     context_holds = _containment(b, a).select(F.col("k2").alias("company"), F.col("k").alias("company_context"))

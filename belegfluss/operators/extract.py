@@ -20,6 +20,7 @@ Pattern notes (Java regular expressions):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -457,16 +458,31 @@ def extract_description(doc_text: DataFrame, terms: DataFrame,
                                   r.alias("pattern_rank")])
 
 
+def extract_identity(doc_text: DataFrame, terms: DataFrame,
+                     profile: VendorProfile = DEFAULT_PROFILE) -> DataFrame:
+    """What tells invoices apart, per upload: vendor, number with its
+    pattern_rank, and gross total."""
+    text, L = F.col("text"), Layers()
+    company, _, _ = company_columns(text, list_patterns(terms), profile, L)
+    number, _, rank = number_columns(text, L)
+    total, _, _ = total_columns(text, L)
+    return (L.apply(spread(doc_text.select("seq", "doc_id", "text")))
+            .select("seq", "doc_id", company.alias("company"), number.alias("number"),
+                    rank.alias("pattern_rank"), total.alias("total_amount"))
+            .dropDuplicates(["seq"]))
+
+
 def extract_invoices(doc_text: DataFrame, terms: DataFrame,
                      profile: VendorProfile = DEFAULT_PROFILE,
-                     invoice_type: str = "Eingangsrechnung") -> DataFrame:
+                     invoice_type: str = "Eingangsrechnung", carry: Sequence[str] = ()) -> DataFrame:
     """All eight fields and their confidences, one ledger-shaped record per
     upload (distinct ``seq``). A missing field scores 0.0; the invoice type
     is the default incoming type and scores 1.0.
 
     Output columns: seq, doc_id, record_kind ('extracted'), filename,
     invoice_type, the eight fields, recorded_at (= uploaded_at), then
-    ``<field>_confidence`` for the eight fields and invoice_type.
+    ``<field>_confidence`` for the eight fields and invoice_type, and the
+    columns of ``doc_text`` named by ``carry``.
     """
     pats = list_patterns(terms)
     text = F.col("text")
@@ -479,7 +495,7 @@ def extract_invoices(doc_text: DataFrame, terms: DataFrame,
     net, net_c, _ = net_columns(text, L)
     tax, tax_c, _ = tax_columns(text, L=L)
     total, total_c, _ = total_columns(text, L)
-    base = spread(doc_text.select("seq", "doc_id", "filename", "uploaded_at", "text"))
+    base = spread(doc_text.select("seq", "doc_id", "filename", "uploaded_at", "text", *carry))
     return L.apply(base).select(
         "seq", "doc_id", F.lit("extracted").alias("record_kind"), "filename",
         F.lit(invoice_type).alias("invoice_type"),
@@ -491,5 +507,5 @@ def extract_invoices(doc_text: DataFrame, terms: DataFrame,
         date_c.alias("date_confidence"), sdate_c.alias("service_date_confidence"),
         desc_c.alias("description_confidence"), net_c.alias("net_amount_confidence"),
         tax_c.alias("tax_rate_confidence"), total_c.alias("total_amount_confidence"),
-        F.lit(1.0).alias("invoice_type_confidence"),
+        F.lit(1.0).alias("invoice_type_confidence"), *carry,
     ).dropDuplicates(["seq"])

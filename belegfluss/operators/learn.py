@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from belegfluss.functions.dates import iso_date
 from belegfluss.functions.numbers import MONEY, RATE, loose_number, rule_text, rule_text_of_form
-from belegfluss.functions.text import blank_to_null, strip
+from belegfluss.functions.text import blank_to_null, strip, vendor_key
 from belegfluss.operators.order import offsets, ranged
 from belegfluss.tables import (DATE_FIELDS, EVENT_COLUMNS, FIELDS, LEDGER_COLUMNS, NUMERIC_FIELDS,
                                RULE_COLUMNS)
@@ -97,20 +97,29 @@ def detect_corrections(reviews: DataFrame) -> DataFrame:
     return _events(pairs, "seq", "reviewed_at", F.col("new_company")).dropDuplicates(["seq"])
 
 
+def corrections_per_review(reviews: DataFrame) -> DataFrame:
+    """Number of correction events that each distinct review gave, 0 included."""
+    per_review = (detect_corrections(reviews)
+                  .groupBy(F.expr("(seq - field_rank) div 8").alias("seq"))
+                  .agg(F.count(F.lit(1)).alias("n_corrections")))
+    return (reviews.select("seq", "doc_id", "filename").dropDuplicates(["seq"]).join(per_review, "seq", "left")
+            .withColumn("n_corrections", F.coalesce("n_corrections", F.lit(0).cast("bigint"))))
+
+
 # ---------------------------------------------------------------- rules
 
 def _confidence(count: Column) -> Column:
     return F.round(F.least(F.lit(1.0), F.lit(0.7) + F.lit(0.25) * (count - 1)), 2)
 
 
-def aggregate_events(events: DataFrame) -> DataFrame:
-    """Per rule identity (field_type, _key): event count, first event seq,
-    first event's text and vendor, latest event's target and time, and the
-    latest seq. Every function combines partially, in batch and in a
-    streaming aggregation alike."""
+def aggregate_events(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per rule identity (field_type, _key, and ``keys``, if any): event count,
+    first event seq, first event's text and vendor, latest event's target and
+    time, and the latest seq. Every function combines partially, in batch and
+    in a streaming aggregation alike."""
     ident = [F.col("field_type"), F.lower(F.col("original_text")).alias("_key")]
-    return (events.select(*ident, "seq", "original_text", "company_context", "corrected_text", "created_at")
-            .groupBy("field_type", "_key")
+    return (events.select(*ident, *keys, "seq", "original_text", "company_context", "corrected_text", "created_at")
+            .groupBy("field_type", "_key", *keys)
             .agg(F.count(F.lit(1)).alias("_n"),
                  F.min("seq").alias("_first_seq"),
                  F.min_by(F.struct("original_text", "company_context"), "seq").alias("_first"),
@@ -172,6 +181,16 @@ def fold_rules(agg: DataFrame, prior_rules: DataFrame, keys: Sequence[str] = ())
         "last_seq", "updated_at", *keys)
 
 
+def learn_vendor_rules(events: DataFrame, prior_rules: DataFrame) -> DataFrame:
+    """Like ``learn_rules``, with the vendor as part of a rule's identity, so
+    that one vendor's correction never overwrites another's. Contexts are one
+    vendor when they are equal without case and surrounding whitespace; all
+    blank contexts are one vendor too."""
+    vendor = vendor_key(F.col("company_context"))
+    per_vendor = aggregate_events(events.withColumn("vendor", vendor), ["vendor"])
+    return fold_rules(per_vendor, prior_rules.withColumn("vendor", vendor), ["vendor"]).drop("vendor")
+
+
 _PERIOD_MONTHS = {"year": 12, "quarter": 3, "month": 1}
 _PERIOD_DAYS = {"week": 7, "day": 1}
 
@@ -393,17 +412,17 @@ def _sql_form_rule_text(x: str) -> str:
             f"THEN {_sql_rule_text(_sql_loose(s))} ELSE {s} END")
 
 
-def _sql_rules_from(events: str) -> str:
+def _sql_rules_from(events: str, vendor: str = "''") -> str:
     return f"""
 WITH agg AS (
-  SELECT field_type, lower(original_text) AS k, count(*) AS n, min(seq) AS first_seq,
+  SELECT field_type, lower(original_text) AS k, {vendor} AS vendor, count(*) AS n, min(seq) AS first_seq,
          arg_min(original_text, seq) AS first_text, arg_min(company_context, seq) AS first_ctx,
          arg_max(corrected_text, seq) AS last_target, arg_max(created_at, seq) AS last_at,
          max(seq) AS last_seq
-  FROM ({events}) GROUP BY field_type, lower(original_text)),
-absorber AS (SELECT field_type, lower(original_text) AS k, min(rule_seq) AS rule_seq
-             FROM correction_rules GROUP BY field_type, lower(original_text)),
-m AS (SELECT agg.*, a.rule_seq FROM agg LEFT JOIN absorber a USING (field_type, k))
+  FROM ({events}) GROUP BY ALL),
+absorber AS (SELECT field_type, lower(original_text) AS k, {vendor} AS vendor, min(rule_seq) AS rule_seq
+             FROM correction_rules GROUP BY ALL),
+m AS (SELECT agg.*, a.rule_seq FROM agg LEFT JOIN absorber a USING (field_type, k, vendor))
 SELECT p.rule_seq, p.field_type, p.original_text,
   CASE WHEN m.n IS NULL THEN p.corrected_text ELSE m.last_target END AS corrected_text,
   p.company_context,
@@ -422,6 +441,9 @@ FROM m WHERE rule_seq IS NULL
 
 LEARNED_RULES_SQL = _sql_rules_from("SELECT * FROM correction_events")
 
+LEARNED_VENDOR_RULES_SQL = _sql_rules_from(
+    "SELECT * FROM correction_events", f"lower({sql_strip('company_context')})")
+
 RULES_AS_OF_MEDIAN_SQL = _sql_rules_from("""
 SELECT * FROM correction_events WHERE seq <= (
   SELECT seq FROM (SELECT seq, row_number() OVER (ORDER BY seq) AS rn, count(*) OVER () AS n
@@ -492,6 +514,13 @@ DETECTED_CORRECTIONS_SQL = _sql_events(
          else (sql_strip(f"original_{f}"), sql_strip(f))) for f in FIELDS})
 
 
+CORRECTIONS_PER_REVIEW_SQL = f"""
+WITH e AS (SELECT (seq - field_rank) // 8 AS seq, count(*) AS n FROM ({DETECTED_CORRECTIONS_SQL}) GROUP BY ALL)
+SELECT r.seq, r.doc_id, r.filename, coalesce(e.n, 0)::BIGINT AS n_corrections
+FROM (SELECT DISTINCT seq, doc_id, filename FROM reviews) r LEFT JOIN e USING (seq)
+"""
+
+
 def sql_render(f: str, x: str) -> str:
     if f in NUMERIC_FIELDS:
         return f"coalesce({_sql_rule_text(x)}, '0')"
@@ -504,7 +533,7 @@ _PAIR_COLUMNS = ", ".join(
     [f"r.{f} AS new_{f}, e.{f} AS old_{f}, e.{f}_confidence AS conf_{f}" for f in FIELDS])
 
 LEDGER_VERSION_PAIRS_SQL = f"""
-SELECT r.seq AS rseq, r.recorded_at AS rat, {_PAIR_COLUMNS}
+SELECT r.seq AS rseq, e.seq AS eseq, r.recorded_at AS rat, {_PAIR_COLUMNS}
 FROM invoices r JOIN invoices e
   ON e.doc_id = r.doc_id AND e.seq < r.seq AND e.record_kind = 'extracted'
 WHERE r.record_kind = 'reviewed'

@@ -8,6 +8,8 @@ in ``ledger_changes``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ OUTGOING = "Ausgangsrechnung"
 INCOMING = "Eingangsrechnung"
 
 
+def direction() -> Column:
+    """Outgoing invoices are named exactly; every other type is incoming."""
+    return F.when(F.col("invoice_type") == OUTGOING, OUTGOING).otherwise(INCOMING)
+
+
 def band(confidence: Column) -> Column:
     """green from 0.85, yellow from 0.60, else red (NULL counts as 0)."""
     c = F.coalesce(confidence, F.lit(0.0))
@@ -109,12 +116,9 @@ def sort_invoices(invoices: DataFrame, changes: DataFrame, column: str = "total_
     missing dates sort lowest, ties by seq ascending."""
     if column not in SORTABLE:
         raise ValueError(f"cannot sort by {column}")
-    key = sort_key(column)
-    k = key.asc_nulls_first() if ascending else key.desc_nulls_last()
-    live = live_invoices(invoices, changes).select("seq", key.alias("_key"))
-    kk = F.col("_key").asc_nulls_first() if ascending else F.col("_key").desc_nulls_last()
-    del k
-    return with_positions(live, [kk, F.col("seq").asc()]).select("position", "seq")
+    live = live_invoices(invoices, changes).select("seq", sort_key(column).alias("_key"))
+    key = F.col("_key").asc_nulls_first() if ascending else F.col("_key").desc_nulls_last()
+    return with_positions(live, [key, F.col("seq").asc()]).select("position", "seq")
 
 
 def invoice_listing(invoices: DataFrame, changes: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def invoice_listing(invoices: DataFrame, changes: DataFrame) -> DataFrame:
 
     return live.select(
         "seq",
-        F.when(F.col("invoice_type") == OUTGOING, OUTGOING).otherwise(INCOMING).alias("direction"),
+        direction().alias("direction"),
         cut(F.col("filename"), 20).alias("filename"),
         cut(F.col("company"), 25).alias("company"),
         F.coalesce(F.col("number"), F.lit("")).alias("number"),
@@ -142,22 +146,56 @@ CURRENT_COLUMNS = ["doc_id", "seq", "record_kind", "company", "number", "date",
                    "description", "net_amount", "tax_rate", "total_amount"]
 
 
-def current_invoices(invoices: DataFrame, changes: DataFrame) -> DataFrame:
-    """The live row with the highest seq per document, values unchanged."""
-    live = live_invoices(invoices, changes)
-    return (live.groupBy("doc_id")
-            .agg(F.max_by(F.struct(*[c for c in CURRENT_COLUMNS if c != "doc_id"]), "seq").alias("r"))
+def newest_versions(rows: DataFrame, columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
+    """The row with the highest seq per document, values unchanged."""
+    return (rows.groupBy("doc_id")
+            .agg(F.max_by(F.struct(*[c for c in columns if c != "doc_id"]), "seq").alias("r"))
             .select("doc_id", "r.*"))
 
 
-def upsert_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge newer versions into a current-invoices table keyed by doc_id:
-    for each document the row with the highest seq wins."""
-    both = updates if current is None else current.select(*CURRENT_COLUMNS).unionByName(
-        updates.select(*CURRENT_COLUMNS))
-    return (both.groupBy("doc_id")
-            .agg(F.max_by(F.struct(*[c for c in CURRENT_COLUMNS if c != "doc_id"]), "seq").alias("r"))
-            .select("doc_id", "r.*"))
+def current_invoices(invoices: DataFrame, changes: DataFrame,
+                     columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
+    """The live row with the highest seq per document."""
+    return newest_versions(live_invoices(invoices, changes), columns)
+
+
+def merge_current(current: DataFrame, newer: DataFrame, changes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """A current-invoices table with newer ledger rows and deletions merged in.
+
+    The highest live seq of a document wins. Where the current row was deleted,
+    the document's older rows are looked up in ``ledger``; no other document's are."""
+    deleted = deletion_keys(changes)
+    reopened = current.join(deleted, "seq", "left_semi").select("doc_id")
+    older = ledger.join(reopened, "doc_id", "left_semi")
+    rows = [df.select(*CURRENT_COLUMNS) for df in (current, newer, older)]
+    return newest_versions(rows[0].unionByName(rows[1]).unionByName(rows[2]).join(deleted, "seq", "left_anti"))
+
+
+def changed_documents(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Documents whose current seq differs between two states of the table."""
+    both = (before.select("doc_id", F.col("seq").alias("old_seq"))
+            .join(after.select("doc_id", F.col("seq").alias("new_seq")), "doc_id", "full"))
+    action = (F.when(F.col("old_seq").isNull(), "inserted").when(F.col("new_seq").isNull(), "removed")
+              .otherwise("replaced"))
+    return (both.where(~F.col("old_seq").eqNullSafe(F.col("new_seq")))
+            .select("doc_id", action.alias("action"), "old_seq", "new_seq"))
+
+
+def vat_summary(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Net, VAT and gross sums of the current invoices by month, direction and
+    tax rate. Invoices without a net or total amount (NULL or 0) are counted as
+    incomplete and left out of the sums."""
+    current = current_invoices(invoices, changes, [*CURRENT_COLUMNS, "invoice_type"])
+    complete = (F.coalesce("net_amount", F.lit(0)) != 0) & (F.coalesce("total_amount", F.lit(0)) != 0)
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(F.when(complete, c)), F.lit(0)).cast("decimal(28,2)")
+
+    return (current.groupBy(F.trunc("date", "month").alias("month"), direction().alias("direction"), "tax_rate")
+            .agg(F.count(F.lit(1)).alias("n_invoices"), F.count_if(~complete).alias("n_incomplete"),
+                 total(F.col("net_amount")).alias("net_amount"),
+                 total(F.col("total_amount") - F.col("net_amount")).alias("vat_amount"),
+                 total(F.col("total_amount")).alias("total_amount")))
 
 
 def _pair_fields(invoices: DataFrame) -> DataFrame:
@@ -255,6 +293,27 @@ FROM ({LIVE_LEDGER_SQL})
 QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1
 """
 
+MERGED_SINCE_APRIL_2025_SQL = f"""
+WITH old AS (SELECT doc_id, max(seq) AS old_seq FROM invoices
+             WHERE recorded_at < TIMESTAMP '2025-04-01' GROUP BY doc_id),
+new AS (SELECT doc_id, seq AS new_seq FROM ({CURRENT_INVOICES_SQL}))
+SELECT doc_id, CASE WHEN old_seq IS NULL THEN 'inserted' WHEN new_seq IS NULL THEN 'removed' ELSE 'replaced' END
+         AS action, old_seq, new_seq
+FROM old FULL JOIN new USING (doc_id) WHERE old_seq IS DISTINCT FROM new_seq
+"""
+
+VAT_SUMMARY_SQL = f"""
+WITH c AS (SELECT *, coalesce(net_amount, 0) <> 0 AND coalesce(total_amount, 0) <> 0 AS complete
+           FROM ({LIVE_LEDGER_SQL}) QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1)
+SELECT date_trunc('month', date)::DATE AS month,
+       CASE WHEN invoice_type = 'Ausgangsrechnung' THEN invoice_type ELSE 'Eingangsrechnung' END AS direction,
+       tax_rate, count(*)::BIGINT AS n_invoices, count(*) FILTER (NOT complete)::BIGINT AS n_incomplete,
+       coalesce(sum(net_amount) FILTER (complete), 0) AS net_amount,
+       coalesce(sum(total_amount - net_amount) FILTER (complete), 0) AS vat_amount,
+       coalesce(sum(total_amount) FILTER (complete), 0) AS total_amount
+FROM c GROUP BY ALL
+"""
+
 SORTED_BY_TOTAL_SQL = f"""
 SELECT row_number() OVER (ORDER BY coalesce(total_amount, 0) DESC, seq)::BIGINT AS position, seq
 FROM ({LIVE_LEDGER_SQL})

@@ -25,6 +25,7 @@ from belegfluss.operators.learn import (detect_corrections, frequent_false_posit
                                         normalize_reviews, rules_by_batch)
 from belegfluss.operators.order import with_positions
 from belegfluss.operators.pages import select_text_with_fallback
+from belegfluss.operators.reports import merge_current, newest_versions
 from belegfluss.tables import EVENT_COLUMNS, FIELDS, LEDGER_COLUMNS, RULE_COLUMNS, RULE_FIELDS
 from belegfluss.workspace import materialize
 
@@ -97,6 +98,19 @@ def ledger_with(invoices: DataFrame, appended: DataFrame) -> DataFrame:
     return invoices.unionByName(appended, allowMissingColumns=True)
 
 
+def refresh_current_invoices(invoices: DataFrame, changes: DataFrame, since: str,
+                             out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Bring a current-invoices table up to date with what was recorded from
+    ``since`` on, and with all deletions.
+
+    The table's states are written side by side (``before``, ``after``), so a
+    failed merge leaves the earlier one whole. Returns both."""
+    is_old = F.coalesce(F.col("recorded_at") < F.lit(since).cast("timestamp"), F.lit(False))
+    before = materialize(newest_versions(invoices.where(is_old)), f"{out_dir}/before")
+    merged = merge_current(before, invoices.where(~is_old), changes, invoices)
+    return before, materialize(merged, f"{out_dir}/after")
+
+
 def split_by_seq(events: DataFrame, batches: int) -> DataFrame:
     """Events with a ``batch`` number 0..batches-1: consecutive seq ranges
     of about equal row counts."""

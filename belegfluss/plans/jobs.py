@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belegfluss.operators import correct, evidence, extract, learn, pages, reports
+from belegfluss.operators import accuracy, conflicts, correct, evidence, extract, learn, pages, reports
 from belegfluss.operators.exclusion import drop_excluded_candidates
 from belegfluss.operators.order import lower_median
 from belegfluss.plans import flows
@@ -97,6 +97,14 @@ def learn_rules_job(spark, d):
     return learn.learn_rules(_t(spark, d, "correction_events"), _t(spark, d, "correction_rules"))
 
 
+def learn_vendor_rules_job(spark, d):
+    return learn.learn_vendor_rules(_t(spark, d, "correction_events"), _t(spark, d, "correction_rules"))
+
+
+def corrections_per_review_job(spark, d):
+    return learn.corrections_per_review(_t(spark, d, "reviews"))
+
+
 def learn_rules_incremental_job(spark, d):
     return flows.learn_rules_incremental(_t(spark, d, "correction_events"), _t(spark, d, "correction_rules"),
                                          run_dir(spark, "learn_rules_incremental"), batches=10)
@@ -246,14 +254,46 @@ def delete_invoices_job(spark, d):
     return removed.select("seq", "doc_id", "record_kind", "company", "total_amount", "deleted_by")
 
 
+MERGE_SINCE = "2025-04-01 00:00:00+00:00"
+"""Ledger rows from this moment on are merged into the table built from earlier ones."""
+
+
+def _refreshed(spark, d, job):
+    return flows.refresh_current_invoices(_t(spark, d, "invoices"), _t(spark, d, "ledger_changes"), MERGE_SINCE,
+                                          run_dir(spark, job))
+
+
 def current_invoices_job(spark, d):
-    cur = reports.current_invoices(_t(spark, d, "invoices"), _t(spark, d, "ledger_changes"))
-    out = run_dir(spark, "current_invoices")
-    table = f"{out}/current"
-    # Start from an empty table and merge the ledger into it by doc_id.
-    merged = reports.upsert_current(None, cur)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table).select(*reports.CURRENT_COLUMNS)
+    return _refreshed(spark, d, "current_invoices")[1].select(*reports.CURRENT_COLUMNS)
+
+
+def merge_current_invoices_job(spark, d):
+    return reports.changed_documents(*_refreshed(spark, d, "merge_current_invoices"))
+
+
+def vat_summary_job(spark, d):
+    return reports.vat_summary(_t(spark, d, "invoices"), _t(spark, d, "ledger_changes"))
+
+
+def correction_effect_job(spark, d):
+    return accuracy.correction_effect(_t(spark, d, "invoices"), _t(spark, d, "correction_rules"))
+
+
+def extraction_accuracy_job(spark, d):
+    docs = _t(spark, d, "doc_text").withColumn("marker_route", extract.zones(F.col("text"))["marker_route"])
+    extracted = extract.extract_invoices(docs, _t(spark, d, "exclusion_terms"), carry=["marker_route"])
+    reviews = learn.normalize_reviews(_t(spark, d, "reviews"))
+    return accuracy.extraction_accuracy(extracted, reviews.where("is_valid"))
+
+
+def vendor_rule_conflicts_job(spark, d):
+    return conflicts.vendor_rule_conflicts(_t(spark, d, "correction_rules"))
+
+
+def duplicate_invoices_job(spark, d):
+    uploads = extract.extract_identity(_t(spark, d, "doc_text"), _t(spark, d, "exclusion_terms"))
+    # Read twice by the comparison, so the texts are searched once and the result written.
+    return conflicts.duplicate_invoices(materialize(uploads, f"{run_dir(spark, 'duplicate_invoices')}/uploads"))
 
 
 def field_correction_rates_job(spark, d):
@@ -313,6 +353,13 @@ def import_json_ledger_job(spark, d):
     return stores.import_json_ledger(snaps)
 
 
+def consolidate_stores_job(spark, d):
+    snaps = _t(spark, d, "store_snapshots")
+    out = run_dir(spark, "consolidate_stores")
+    stores.unreadable(snaps, "ledger").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return materialize(stores.consolidate_records(stores.import_json_ledger(snaps)), f"{out}/ledger")
+
+
 def export_json_job(spark, d):
     return sinks.export_json({"invoices": _t(spark, d, "invoices"),
                               "correction_rules": _t(spark, d, "correction_rules"),
@@ -349,6 +396,6 @@ def stream_reviews_job(spark, d):
 def stream_invoices_job(spark, d):
     out = run_dir(spark, "stream_invoices")
     docs = streams.file_stream(spark, d, _schema(spark, d, "doc_text"), "doc_text.parquet")
-    rules = _t(spark, d, "correction_rules")
-    streams.stream_invoices(docs, lambda: rules, _t(spark, d, "exclusion_terms"), out)
+    # The rules are read anew for every micro-batch, so newly learned ones take effect.
+    streams.stream_invoices(docs, lambda: _t(spark, d, "correction_rules"), _t(spark, d, "exclusion_terms"), out)
     return streams.read_published(spark, f"{out}/invoices")

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from belegfluss.operators import correct, learn, reports
+from belegfluss.operators import accuracy, conflicts, correct, learn, reports
 from belegfluss.plans import jobs
 from tests.compare import assert_same
 
@@ -31,6 +31,12 @@ CASES = {
     "learning_checkpoints": (jobs.learning_checkpoints_job, learn.LEARNING_CHECKPOINTS_SQL),
     "detect_corrections": (jobs.detect_corrections_job, learn.DETECTED_CORRECTIONS_SQL),
     "events_from_ledger_versions": (jobs.events_from_ledger_versions_job, learn.LEDGER_VERSION_EVENTS_SQL),
+    "corrections_per_review": (jobs.corrections_per_review_job, learn.CORRECTIONS_PER_REVIEW_SQL),
+    "learn_vendor_rules": (jobs.learn_vendor_rules_job, learn.LEARNED_VENDOR_RULES_SQL),
+    "merge_current_invoices": (jobs.merge_current_invoices_job, reports.MERGED_SINCE_APRIL_2025_SQL),
+    "vat_summary": (jobs.vat_summary_job, reports.VAT_SUMMARY_SQL),
+    "correction_effect": (jobs.correction_effect_job, accuracy.CORRECTION_EFFECT_SQL),
+    "vendor_rule_conflicts": (jobs.vendor_rule_conflicts_job, conflicts.VENDOR_RULE_CONFLICTS_SQL),
     "normalize_reviews": (jobs.normalize_reviews_job, learn.NORMALIZED_REVIEWS_SQL),
     "match_rules_exact": (jobs.match_rules_exact_job, correct.MATCHED_RULES_EXACT_SQL),
     "match_rules_fuzzy": (jobs.match_rules_fuzzy_job, correct.MATCHED_RULES_FUZZY_SQL),
