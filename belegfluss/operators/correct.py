@@ -8,9 +8,8 @@ value; weaker ones and rules for missing values become suggestions.
 
 Scale notes:
 
-* Fuzzy matching takes values as distinct (field_type, value) pairs and joins
-  them back to the ledger rows, so a value shared by many invoices is compared
-  once. Exact matching joins the rows themselves.
+* Winning rules are found for distinct values and vendors and joined back to
+  the ledger rows, so a value shared by many invoices is compared once.
 * The fuzzy join never pairs every value with every rule: it joins on the
   prefix tokens of each word set in a global rare-first token order
   (prefix filtering, Bayardo, Ma and Srikant, WWW 2007), then filters on
@@ -25,8 +24,6 @@ Scale notes:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +46,17 @@ def lenient_vendor(company: Column, context: Column) -> Column:
     return (a == "") | (b == "") | a.contains(b) | b.contains(a)
 
 
-def field_values(extracted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def field_values(extracted: DataFrame) -> DataFrame:
     """Long form of the rule-correctable fields of extracted ledger rows:
-    seq, doc_id, company, ``keys``, field_type, value (rendered text),
-    present."""
+    seq, doc_id, company (NULL as ''), as_of, field_type, value (rendered text), present.
+
+    ``as_of`` is the moment whose rules apply to a row, where the ledger has such a column."""
     items = F.array(*[F.struct(F.lit(f).alias("field_type"), render_field(f, F.col(f)).alias("value"))
                       for f in RULE_FIELDS])
+    as_of = F.col("as_of") if "as_of" in extracted.columns else F.lit(None)
     return (extracted.where(F.col("record_kind") == "extracted")
-            .select("seq", "doc_id", "company", *keys, F.inline(items))
+            .select("seq", "doc_id", F.coalesce("company", F.lit("")).alias("company"),
+                    F.coalesce(as_of.cast("timestamp"), F.timestamp_seconds(F.lit(0))).alias("as_of"), F.inline(items))
             .withColumn("present", (F.col("value") != "") & (F.col("value") != "0")))
 
 
@@ -103,22 +103,45 @@ def match_vendor_context(names: DataFrame, contexts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- matching
 
-def _rules(rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+CANDIDATE = ["rule_seq", "corrected_text", "confidence_score"]
+
+
+def _rules(rules: DataFrame) -> DataFrame:
+    """Rules of correctable fields. A rule may come in several states, each with
+    the time it holds (``valid_from``, ``valid_until``; NULL is open)."""
+    bounds = [F.col(c) if c in rules.columns else F.lit(None).cast("timestamp").alias(c)
+              for c in ("valid_from", "valid_until")]
     return rules.where(F.col("field_type").isin(RULE_FIELDS)).select(
-        "rule_seq", "field_type", "original_text", "corrected_text", "company_context", "confidence_score",
-        *keys)
+        "field_type", "original_text", "company_context", *CANDIDATE, *bounds)
+
+
+def _in_force() -> Column:
+    return ((F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("as_of")))
+            & (F.col("valid_until").isNull() | (F.col("as_of") < F.col("valid_until"))))
+
 
+def _applies() -> Column:
+    return lenient_vendor(F.col("company"), F.col("company_context")) & _in_force()
 
-def match_rules_exact(extracted: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+
+def _equal(values: DataFrame, rules: DataFrame) -> DataFrame:
+    """``values`` with each rule whose original text equals the value, ignoring case."""
+    r = _rules(rules).withColumn("_k", F.lower("original_text"))
+    return values.withColumn("_k", F.lower("value")).join(r, ["field_type", "_k"]).where(_applies())
+
+
+def _similar(values: DataFrame, rules: DataFrame, threshold: float) -> DataFrame:
+    """``values`` with each rule of similar original text, and the similarity."""
+    matches = fuzzy_value_matches(values, rules, threshold)
+    return (values.join(matches, ["field_type", "value"]).join(_rules(rules).drop("field_type"), "rule_seq")
+            .where(_applies()))
+
+
+def match_rules_exact(extracted: DataFrame, rules: DataFrame) -> DataFrame:
     """Candidates whose rule original equals the value, ignoring case, for
-    the same field and a compatible vendor. ``keys`` are further columns
-    of both inputs that must be equal (a rule set per batch, say).
+    the same field and a compatible vendor.
     Returns seq, field_type, rule_seq, corrected_text, confidence_score."""
-    vals = field_values(extracted, keys).where("present").withColumn("_k", F.lower("value"))
-    r = _rules(rules, keys).withColumn("_k", F.lower("original_text"))
-    return (vals.join(r, ["field_type", "_k", *keys])
-            .where(lenient_vendor(F.col("company"), F.col("company_context")))
-            .select("seq", "field_type", "rule_seq", "corrected_text", "confidence_score"))
+    return _equal(field_values(extracted).where("present"), rules).select("seq", "field_type", *CANDIDATE)
 
 
 def _token_sets(df: DataFrame, text: str) -> DataFrame:
@@ -141,58 +164,49 @@ def _prefixes(sets: DataFrame, key: list[str], freq: DataFrame, threshold: float
                           ).select(*key, "field_type", "n_tokens", F.col("_t.token").alias("token"))
 
 
-def fuzzy_value_matches(values: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD,
-                        keys: Sequence[str] = ()) -> DataFrame:
+def fuzzy_value_matches(values: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Distinct (field_type, value) pairs matched to rules by Jaccard
     similarity of lower-cased whitespace token sets strictly above
-    ``threshold``. Returns field_type, value, ``keys``, rule_seq, similarity."""
-    keys = list(keys)
-    v = _token_sets(values.select("field_type", "value", *keys).distinct(), "value")
-    r = _token_sets(_rules(rules, keys).select("rule_seq", "field_type", "original_text", *keys),
-                    "original_text")
+    ``threshold``. Returns field_type, value, rule_seq, similarity."""
+    v = _token_sets(values.select("field_type", "value").distinct(), "value")
+    r = _token_sets(_rules(rules).select("rule_seq", "field_type", "original_text").distinct(), "original_text")
     freq = (v.select("field_type", F.explode("tokens").alias("token"))
             .unionByName(r.select("field_type", F.explode("tokens").alias("token")))
             .groupBy("field_type", "token").agg(F.count(F.lit(1)).alias("df")))
-    vp = _prefixes(v, ["value", *keys], freq, threshold)
-    rp = _prefixes(r, ["rule_seq", *keys], freq, threshold).withColumnRenamed("n_tokens", "r_n")
-    cand = (vp.join(rp, ["field_type", "token", *keys])
+    vp = _prefixes(v, ["value"], freq, threshold)
+    rp = _prefixes(r, ["rule_seq"], freq, threshold).withColumnRenamed("n_tokens", "r_n")
+    cand = (vp.join(rp, ["field_type", "token"])
             .where((F.col("r_n") > F.lit(threshold) * F.col("n_tokens"))
                    & (F.col("n_tokens") > F.lit(threshold) * F.col("r_n")))
-            .select("field_type", "value", "rule_seq", *keys).distinct())
-    scored = (cand.join(v.select("field_type", "value", *keys, F.col("tokens").alias("vt")),
-                        ["field_type", "value", *keys])
-              .join(r.select("rule_seq", *keys, F.col("tokens").alias("rt")), ["rule_seq", *keys])
-              .withColumn("_i", F.size(F.array_intersect("vt", "rt")))
-              .withColumn("similarity", F.col("_i") / F.size(F.array_union("vt", "rt"))))
-    return scored.where(F.col("similarity") > threshold).select("field_type", "value", *keys, "rule_seq",
-                                                                "similarity")
-
-
-def match_rules_fuzzy(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD,
-                      keys: Sequence[str] = ()) -> DataFrame:
+            .select("field_type", "value", "rule_seq").distinct())
+    scored = (cand.join(v.select("field_type", "value", F.col("tokens").alias("vt")), ["field_type", "value"])
+              .join(r.select("rule_seq", F.col("tokens").alias("rt")), "rule_seq")
+              .withColumn("similarity", F.size(F.array_intersect("vt", "rt")) / F.size(F.array_union("vt", "rt"))))
+    return scored.where(F.col("similarity") > threshold).select("field_type", "value", "rule_seq", "similarity")
+
+
+def match_rules_fuzzy(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Candidates whose rule original is similar to the value by word-set
     overlap above ``threshold``, for a compatible vendor.
     Returns seq, field_type, rule_seq, similarity, corrected_text, confidence_score."""
-    keys = list(keys)
-    vals = field_values(extracted, keys).where("present")
-    m = fuzzy_value_matches(vals, rules, threshold, keys)
-    r = _rules(rules, keys).select("rule_seq", *keys, "corrected_text", "company_context", "confidence_score")
-    return (vals.join(m, ["field_type", "value", *keys]).join(r, ["rule_seq", *keys])
-            .where(lenient_vendor(F.col("company"), F.col("company_context")))
-            .select("seq", "field_type", "rule_seq", "similarity", "corrected_text", "confidence_score"))
+    return _similar(field_values(extracted).where("present"), rules, threshold).select(
+        "seq", "field_type", "rule_seq", "similarity", "corrected_text", "confidence_score")
 
 
-def best_rule(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD,
-              keys: Sequence[str] = ()) -> DataFrame:
+def best_rule(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """One winner per (seq, field_type): highest confidence, then the
-    lowest rule_seq; exact and fuzzy candidates compete equally."""
-    cols = ["seq", "field_type", "rule_seq", "corrected_text", "confidence_score"]
-    cands = (match_rules_exact(extracted, rules, keys).select(*cols)
-             .unionByName(match_rules_fuzzy(extracted, rules, threshold, keys).select(*cols)))
+    lowest rule_seq; exact and fuzzy candidates compete equally.
+
+    Winners are found once for each distinct value and vendor, so a value that
+    many invoices share (a usual tax rate, say) meets the rules only once."""
+    same = ["field_type", "value", "company", "as_of"]
+    values = field_values(extracted).where("present").select("seq", *same)
+    distinct = values.select(*same).distinct()
+    candidates = (_equal(distinct, rules).select(*same, *CANDIDATE)
+                  .unionByName(_similar(distinct, rules, threshold).select(*same, *CANDIDATE)))
     order = F.struct(F.col("confidence_score"), -F.col("rule_seq"))
-    return (cands.groupBy("seq", "field_type")
-            .agg(F.max_by(F.struct("rule_seq", "corrected_text", "confidence_score"), order).alias("w"))
-            .select("seq", "field_type", "w.rule_seq", "w.corrected_text", "w.confidence_score"))
+    winners = candidates.groupBy(*same).agg(F.max_by(F.struct(*CANDIDATE), order).alias("w"))
+    return values.join(winners, same).select("seq", "field_type", "w.*")
 
 
 # ---------------------------------------------------------------- applying
@@ -241,34 +255,33 @@ def apply_corrections(extracted: DataFrame, rules: DataFrame) -> DataFrame:
         "net_amount", "tax_rate", "total_amount", "n_corrected")
 
 
-def suggest_missing_values(extracted: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def suggest_missing_values(extracted: DataFrame, rules: DataFrame) -> DataFrame:
     """For each missing field (text '' or '0'), the target of the oldest
     rule of that field whose vendor context and the row's vendor are both
     non-empty and one contains the other. Returns seq, field_type,
     suggestion, rule_seq."""
-    keys = list(keys)
-    vals = field_values(extracted, keys)
-    missing = vals.where(~F.col("present") & F.col("company").isNotNull())
-    r = _rules(rules, keys)
-    pairs = match_vendor_context(missing.select("company"), r.select("company_context"))
-    oldest = (pairs.join(r, "company_context")
-              .groupBy("company", "field_type", *keys)
-              .agg(F.min_by(F.struct("rule_seq", "corrected_text"), "rule_seq").alias("o")))
-    return (missing.join(oldest, ["company", "field_type", *keys])
+    same = ["company", "field_type", "as_of"]
+    missing = field_values(extracted).where(~F.col("present")).select("seq", *same)
+    # The oldest of all rules in force is also the oldest of those that hold equally long.
+    oldest = (_rules(rules).groupBy("company_context", "field_type", "valid_from", "valid_until")
+              .agg(F.min(F.struct("rule_seq", "corrected_text")).alias("o")))
+    pairs = match_vendor_context(missing.select("company"), oldest.select("company_context"))
+    found = (missing.select(*same).distinct().join(pairs, "company").join(oldest, ["company_context", "field_type"])
+             .where(_in_force()).groupBy(*same).agg(F.min("o").alias("o")))
+    return (missing.join(found, same)
             .select("seq", "field_type", F.col("o.corrected_text").alias("suggestion"),
                     F.col("o.rule_seq").alias("rule_seq")))
 
 
-def invoice_suggestions(extracted: DataFrame, rules: DataFrame, winners: DataFrame | None = None,
-                        keys: Sequence[str] = ()) -> DataFrame:
+def invoice_suggestions(extracted: DataFrame, rules: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Suggestions for reviewers: missing fields, and present fields whose
     winner has 0.4 <= confidence < 0.6. Returns seq, field_type,
     suggestion, origin, rule_seq."""
-    w = winners if winners is not None else best_rule(extracted, rules, keys=keys)
+    w = winners if winners is not None else best_rule(extracted, rules)
     low = (w.where((F.col("confidence_score") >= SUGGEST_AT) & (F.col("confidence_score") < REPLACE_AT))
            .select("seq", "field_type", F.col("corrected_text").alias("suggestion"),
                    F.lit("low_confidence").alias("origin"), "rule_seq"))
-    missing = suggest_missing_values(extracted, rules, keys).select(
+    missing = suggest_missing_values(extracted, rules).select(
         "seq", "field_type", "suggestion", F.lit("missing").alias("origin"), "rule_seq")
     return missing.unionByName(low)
 

@@ -140,19 +140,20 @@ def learn_rules(events: DataFrame, prior_rules: DataFrame) -> DataFrame:
     return fold_rules(aggregate_events(events), prior_rules)
 
 
-def fold_rules(agg: DataFrame, prior_rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def fold_rules(agg: DataFrame, prior_rules: DataFrame, keys: Sequence[str] = (),
+               carry: Sequence[str] = ()) -> DataFrame:
     """Rules from per-identity event aggregates (``aggregate_events``) and
-    the prior rules. ``keys`` are further columns of both inputs that keep
-    separate rule sets apart (one per batch, say); they are kept in the
-    output after the rule columns."""
-    keys = list(keys)
+    the prior rules. ``keys`` are further columns of both inputs that are part
+    of a rule's identity; ``carry`` are columns of the aggregates, NULL for
+    rules without events. Both follow the rule columns in the output."""
+    keys, carry = list(keys), list(carry)
     ident = [F.col("field_type"), F.lower(F.col("original_text")).alias("_key")]
     prior = prior_rules.select(*RULE_COLUMNS, *keys)
     absorbers = (prior.select(*ident, "rule_seq", *keys).groupBy("field_type", "_key", *keys)
                  .agg(F.min("rule_seq").alias("rule_seq")))
     matched = agg.join(absorbers, ["field_type", "_key", *keys], "left")
     updates = matched.where(F.col("rule_seq").isNotNull()).select(
-        "rule_seq", *keys, "_n", "_last", "_last_seq")
+        "rule_seq", *keys, "_n", "_last", "_last_seq", *carry)
     created = matched.where(F.col("rule_seq").isNull()).select(
         F.col("_first_seq").alias("rule_seq"), "field_type",
         F.col("_first.original_text").alias("original_text"),
@@ -161,7 +162,7 @@ def fold_rules(agg: DataFrame, prior_rules: DataFrame, keys: Sequence[str] = ())
         F.col("_n").alias("correction_count"),
         _confidence(F.col("_n")).alias("confidence_score"),
         F.col("_last_seq").alias("last_seq"),
-        F.col("_last.created_at").alias("updated_at"), *keys)
+        F.col("_last.created_at").alias("updated_at"), *keys, *carry)
     p = prior.alias("p").join(updates.alias("u"), ["rule_seq", *keys], "left")
     count = F.col("p.correction_count") + F.col("u._n")
     hit = F.col("u._n").isNotNull()
@@ -173,12 +174,12 @@ def fold_rules(agg: DataFrame, prior_rules: DataFrame, keys: Sequence[str] = ())
         F.when(hit, _confidence(count)).otherwise(F.col("p.confidence_score")).alias("confidence_score"),
         F.when(hit, F.col("u._last_seq")).otherwise(F.col("p.last_seq")).alias("last_seq"),
         F.when(hit, F.col("u._last.created_at")).otherwise(F.col("p.updated_at")).alias("updated_at"),
-        *keys)
+        *keys, *carry)
     return kept.unionByName(created).select(
         "rule_seq", "field_type", "original_text", "corrected_text", "company_context",
         F.col("correction_count").cast("bigint").alias("correction_count"),
         F.col("confidence_score").cast("double").alias("confidence_score"),
-        "last_seq", "updated_at", *keys)
+        "last_seq", "updated_at", *keys, *carry)
 
 
 def learn_vendor_rules(events: DataFrame, prior_rules: DataFrame) -> DataFrame:
@@ -205,57 +206,35 @@ def next_boundary(ts: Column, period: str) -> Column:
     raise ValueError(f"unsupported period {period}")
 
 
-MAX_BATCHES = 100_000
-"""Upper bound on the number of replay batches (periods), which are joined
-to the rules by broadcast."""
+def rule_history(events: DataFrame, prior_rules: DataFrame, period: str = "quarter") -> DataFrame:
+    """Every state of every rule, with the time it holds: the rule columns,
+    ``valid_from`` and ``valid_until`` (NULL is open).
 
-
-def rules_by_batch(events: DataFrame, prior_rules: DataFrame, batch_starts: DataFrame,
-                   period: str = "quarter") -> DataFrame:
-    """The rules each replay batch sees: prior rules plus every event
-    created before the batch's start. Returns the rule columns plus
-    ``batch_start``; one rule set per start in ``batch_starts``.
-
-    Starts are period boundaries (``date_trunc(period, ...)``), so an event
-    becomes visible from the first boundary after its ``created_at``. Events
-    are aggregated per rule identity and visibility boundary (partial
-    aggregation, so a hot identity is split across tasks), accumulated over
-    boundaries with a window per identity (at most one row per period),
-    and each state is attached to the starts it covers. The starts table
-    holds one row per period; its size is checked before it is broadcast.
-    """
-    starts = batch_starts.select(F.col("batch_start").cast("timestamp").alias("batch_start")).distinct()
-    n = starts.count()
-    if n > MAX_BATCHES:
-        raise ValueError(f"{n} replay batches; choose a longer period")
-    visible = next_boundary(F.col("created_at"), period)
+    An event takes effect at the first ``period`` boundary after its
+    ``created_at``; the states that hold at a boundary are ``learn_rules`` over
+    the events created before it. Events are aggregated per rule identity and
+    boundary (partially, so a hot identity is split across tasks), then
+    accumulated over at most one row per identity and period."""
     ev = events.select(F.col("field_type"), F.lower(F.col("original_text")).alias("_key"), "seq",
                        "original_text", "company_context", "corrected_text", "created_at",
-                       visible.alias("_from"))
-    per_step = (ev.groupBy("field_type", "_key", "_from")
+                       next_boundary(F.col("created_at"), period).alias("valid_from"))
+    per_step = (ev.groupBy("field_type", "_key", "valid_from")
                 .agg(F.count(F.lit(1)).alias("_n"),
                      F.min_by(F.struct("seq", "original_text", "company_context"), "seq").alias("_first"),
                      F.max_by(F.struct("seq", "corrected_text", "created_at"), "seq").alias("_last")))
-    w = (Window.partitionBy("field_type", "_key").orderBy("_from")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cumulative = per_step.select(
-        "field_type", "_key", "_from",
-        F.lead("_from").over(Window.partitionBy("field_type", "_key").orderBy("_from")).alias("_until"),
-        F.sum("_n").over(w).alias("_n"),
-        F.min("_first").over(w).alias("_first"),
-        F.max("_last").over(w).alias("_last"))
-    on = (F.col("batch_start") >= F.col("_from")) & (
-        F.col("_until").isNull() | (F.col("batch_start") < F.col("_until")))
-    states = cumulative.join(F.broadcast(starts), on).select(
-        "field_type", "_key", "batch_start", "_n",
-        F.col("_first.seq").alias("_first_seq"),
-        F.struct(F.col("_first.original_text").alias("original_text"),
-                 F.col("_first.company_context").alias("company_context")).alias("_first"),
-        F.struct(F.col("_last.corrected_text").alias("corrected_text"),
-                 F.col("_last.created_at").alias("created_at")).alias("_last"),
-        F.col("_last.seq").alias("_last_seq"))
-    prior = prior_rules.select(*RULE_COLUMNS).join(F.broadcast(starts), how="cross")
-    return fold_rules(states, prior, ["batch_start"])
+    in_order = Window.partitionBy("field_type", "_key").orderBy("valid_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = per_step.select(
+        "field_type", "_key", "valid_from", F.lead("valid_from").over(in_order).alias("valid_until"),
+        F.sum("_n").over(so_far).alias("_n"), F.min("_first").over(so_far).alias("_first"),
+        F.max("_last").over(so_far).alias("_last"))
+    states = states.withColumns({"_first_seq": F.col("_first.seq"), "_last_seq": F.col("_last.seq")})
+    learned = fold_rules(states, prior_rules, carry=["valid_from", "valid_until"])
+    # A prior rule holds as it was until its first event takes effect.
+    first = learned.where("valid_from IS NOT NULL").groupBy("rule_seq").agg(F.min("valid_from").alias("valid_until"))
+    unchanged = (prior_rules.select(*RULE_COLUMNS).join(first, "rule_seq")
+                 .withColumn("valid_from", F.lit(None).cast("timestamp")))
+    return learned.unionByName(unchanged)
 
 
 def rules_as_of(events: DataFrame, prior_rules: DataFrame, as_of_seq: int) -> DataFrame:

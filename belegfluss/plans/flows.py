@@ -22,7 +22,7 @@ from belegfluss.operators.correct import (apply_winners, best_rule, fills, invoi
 from belegfluss.operators.extract import DEFAULT_PROFILE, VendorProfile, extract_invoices
 from belegfluss.operators.learn import (detect_corrections, frequent_false_positives,
                                         learn_rules, learning_checkpoints, merge_exclusion_terms,
-                                        normalize_reviews, rules_by_batch)
+                                        normalize_reviews, rule_history)
 from belegfluss.operators.order import with_positions
 from belegfluss.operators.pages import select_text_with_fallback
 from belegfluss.operators.reports import merge_current, newest_versions
@@ -30,14 +30,18 @@ from belegfluss.tables import EVENT_COLUMNS, FIELDS, LEDGER_COLUMNS, RULE_COLUMN
 from belegfluss.workspace import materialize
 
 
-def correct_and_fill(extracted: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def correct_and_fill(extracted: DataFrame, rules: DataFrame, work_dir: str | None = None,
+                     carry: Sequence[str] = ()) -> DataFrame:
     """Extracted rows corrected by confident rules and filled from
     suggestions, with ``<field>_source`` (extracted, corrected, suggested)
-    and filled confidences set to 0.75. ``keys`` name columns of both
-    inputs that select a row's rule set (its replay batch, say)."""
-    winners = best_rule(extracted, rules, keys=keys)
+    and filled confidences set to 0.75, followed by the columns ``carry``.
+
+    Winning rules serve both steps; with ``work_dir`` they are written once."""
+    winners = best_rule(extracted, rules)
+    if work_dir:
+        winners = materialize(winners, f"{work_dir}/winners")
     corrected = apply_winners(extracted, winners)
-    written = fills(corrected, invoice_suggestions(extracted, rules, winners, keys))
+    written = fills(corrected, invoice_suggestions(extracted, rules, winners))
     packed = (written.groupBy("seq")
               .agg(F.map_from_entries(F.collect_list(F.struct("field_type", "value"))).alias("_fill")))
     out = corrected.join(packed, "seq", "left")
@@ -53,21 +57,23 @@ def correct_and_fill(extracted: DataFrame, rules: DataFrame, keys: Sequence[str]
     cols["company_source"] = F.lit("extracted")
     out = out.withColumns(cols)
     return out.select(*LEDGER_COLUMNS, *[f"{f}_confidence" for f in FIELDS], "invoice_type_confidence",
-                      *[f"{f}_source" for f in FIELDS], "n_corrected")
+                      *[f"{f}_source" for f in FIELDS], "n_corrected", *carry)
 
 
 def process_invoices(doc_text: DataFrame, rules: DataFrame, terms: DataFrame,
-                     profile: VendorProfile = DEFAULT_PROFILE, work_dir: str | None = None) -> DataFrame:
-    """Flagship: one invoice row per upload, extracted, corrected and filled.
+                     profile: VendorProfile = DEFAULT_PROFILE, work_dir: str | None = None,
+                     carry: Sequence[str] = ()) -> DataFrame:
+    """Flagship: one invoice row per upload, extracted, corrected and filled,
+    followed by the columns ``carry`` of ``doc_text``.
 
     The extraction feeds three branches (exact and fuzzy matching and the
     missing-value suggestions); with ``work_dir`` it is written once as
     Parquet and read back, so the regex work runs once.
     """
-    extracted = extract_invoices(doc_text, terms, profile)
+    extracted = extract_invoices(doc_text, terms, profile, carry=carry)
     if work_dir:
         extracted = materialize(extracted, f"{work_dir}/extracted")
-    return correct_and_fill(extracted, rules)
+    return correct_and_fill(extracted, rules, work_dir, carry)
 
 
 def extract_from_pages(doc_pages: DataFrame, rules: DataFrame, terms: DataFrame,
@@ -79,8 +85,7 @@ def extract_from_pages(doc_pages: DataFrame, rules: DataFrame, terms: DataFrame,
     docs = texts.select(F.col("doc_id").alias("seq"), "doc_id",
                         F.concat(F.lit("doc_"), F.col("doc_id").cast("string"), F.lit(".pdf")).alias("filename"),
                         F.lit(None).cast("timestamp").alias("uploaded_at"), "text", "status")
-    out = process_invoices(docs, rules, terms, profile, work_dir)
-    return out.join(docs.select("seq", "status"), "seq")
+    return process_invoices(docs, rules, terms, profile, work_dir, ["status"])
 
 
 # ---------------------------------------------------------------- reviews
@@ -201,17 +206,14 @@ def feedback_replay(doc_text: DataFrame, reviews: DataFrame, prior_rules: DataFr
     reviews submitted before the batch began. Returns the flagship's
     columns plus ``batch_start``.
 
-    All batches run in one plan: the rules are derived once per batch by
-    ``rules_by_batch`` (a rule set per period, not per document) and every
-    correction join also matches on ``batch_start``.
+    All batches run in one plan: every state of a rule carries the time it
+    holds, and an upload meets the states in force when its batch began.
     """
     extracted = extract_invoices(doc_text, terms, profile)
     if work_dir:
         extracted = materialize(extracted, f"{work_dir}/extracted")
-    extracted = extracted.withColumn("batch_start", F.date_trunc(period, "recorded_at"))
-    rules = rules_by_batch(detect_corrections(reviews), prior_rules,
-                           extracted.select("batch_start"), period)
+    extracted = extracted.withColumn("as_of", F.date_trunc(period, "recorded_at"))
+    rules = rule_history(detect_corrections(reviews), prior_rules, period)
     if work_dir:
         rules = materialize(rules, f"{work_dir}/rules")
-    out = correct_and_fill(extracted, rules, ["batch_start"])
-    return out.withColumn("batch_start", F.date_trunc(period, "recorded_at"))
+    return correct_and_fill(extracted, rules, work_dir, ["as_of"]).withColumnRenamed("as_of", "batch_start")
