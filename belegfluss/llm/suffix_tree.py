@@ -1,28 +1,32 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree holds contexts of different lengths. A sequence of words is counted
-for it when it makes up at least ``min_share`` of all training tokens, so a
-level has at most 1 / min_share sequences, whatever the size of the corpus.
-A context stays in the tree when its next-word distribution diverges enough
+The tree holds contexts of different lengths. Every sequence of words that
+occurs ``min_count`` times or more is counted for it, however large the corpus
+is. A context stays in the tree when its next-word distribution diverges enough
 from that of its longest shorter suffix. A token is scored in the state of the
 longest suffix of its history that the tree holds; words too rare there get
 the mass that is left, dealt out as the shorter suffix would.
 
 The root is the distribution over single words, with one added to each count
-and one share for all unseen words. Its table grows with the corpus and is
-joined, never sent out whole; only words above ``min_share`` travel to every
-task, which also keeps frequent words out of the join.
+and one share for all unseen words.
+
+The score of a text is a sum over its words and sequences, each with a value of
+its own, so the model is one table of values. It grows with the corpus and is
+joined, never sent out whole. Only sequences above a share of all tokens travel
+to every task, which also keeps them out of the join, together with a bit table
+of bounded size that tells most sequences without a value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from belegfluss.llm.storage import settle
 from belegfluss.llm.words import Tally, Words, mix, signed, slices, split_words
@@ -32,31 +36,28 @@ from belegfluss.workspace import run_dir
 END = np.uint64(0x656E64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 DISCOUNT = 0.5
-
-
-@dataclass
-class Level:
-    """Contexts of one length; keys ascend for binary search."""
-
-    contexts: np.ndarray     # keys of the contexts that the tree holds
-    factors: np.ndarray      # log10 of what a word not listed here gets of its share under the shorter suffix
-    nexts: np.ndarray        # keys of context and next word
-    gains: np.ndarray        # log10 of the next word's share here over its share at the root
+#: Largest bit table, as a power of two: 32 MB.
+SIEVE_BITS = 28
+#: Tokens of the corpus for each part that is counted or looked up at once, and the fewest parts.
+PART_TOKENS, LEAST_PARTS = 1 << 21, 64
 
 
 @dataclass
 class Tree:
-    """The bounded part of the model: all but the counts of rare words."""
+    """The bounded part of the model: all but the values of rare sequences."""
 
-    words: np.ndarray        # keys of frequent words, ascending
-    counts: np.ndarray       # their training counts
     tokens: int              # training tokens
     distinct: int            # distinct training tokens
-    levels: list[Level] = field(default_factory=list)
+    depth: int               # words in the longest contexts
+    parts: int               # parts that the table of values is dealt into
+    keys: np.ndarray         # keys of frequent words and sequences, ascending
+    base: np.ndarray         # what each adds to the score from word counts
+    gains: np.ndarray        # what each adds to the score from contexts
+    sieve: np.ndarray        # bits of the keys of all others
 
-    def root(self, n: np.ndarray) -> np.ndarray:
-        """log10 share at the root of a word counted ``n`` times in training."""
-        return np.log10((n + 1) / (self.tokens + self.distinct + 1))
+    def unseen(self) -> float:
+        """log10 share at the root of a word that training didn't have."""
+        return -float(np.log10(self.tokens + self.distinct + 1))
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -67,126 +68,162 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def extend(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Key of the sequence that is ``context`` followed by ``word``."""
-    with np.errstate(over="ignore"):
-        return mix(context * _STEP + word)
-
-
 def tokens_of(words: Words, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all rows with each row's end token, and the row of each."""
     tokens = np.insert(words.hashes, words.first[1:], END)
     return tokens, np.insert(words.rows, words.first[1:], np.arange(n_rows))
 
 
-def sequence_keys(tokens: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Last token and key of each run of ``size`` tokens inside one row."""
-    last = np.arange(size - 1, len(tokens))
-    last = last[rows[last] == rows[last - size + 1]]
-    key = tokens[last - size + 1]
-    for back in range(size - 2, -1, -1):
-        key = extend(key, tokens[last - back])
-    return last, key
+def join_keys(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of each sequence, from the keys of its parts without the last and without the first token."""
+    return mix(prefix * _STEP + suffix)
+
+
+def sequence_keys(tokens: np.ndarray, size: int) -> np.ndarray:
+    """Key of the ``size`` tokens from each token on."""
+    for _ in range(size - 1):
+        tokens = join_keys(tokens[:-1], tokens[1:])
+    return tokens
+
+
+def inside(rows: np.ndarray, size: int) -> np.ndarray:
+    """Tokens from which on ``size`` tokens are in one row."""
+    return np.flatnonzero(rows[:max(0, len(rows) - size + 1)] == rows[size - 1:])
+
+
+def _sieve(keys: DataFrame, tokens: int) -> np.ndarray:
+    """A bit for each value of the column ``key``; other keys may share it.
+    There are about as many bits as ``tokens``, up to a bound."""
+    bits = min(SIEVE_BITS, max(16, tokens.bit_length()))
+    rows = (keys.select(F.shiftright(F.col("key").bitwiseAND((1 << bits) - 1), 6).cast("int").alias("at"),
+                        F.expr("shiftleft(1L, cast(key & 63 AS int))").alias("bit"))
+            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    sieve = np.zeros(1 << (bits - 6), np.uint64)
+    sieve[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return sieve
+
 
+def _sifted(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (sieve[(keys >> np.uint64(6)) & np.uint64(len(sieve) - 1)] >> (keys & np.uint64(63))) & np.uint64(1) == 1
 
-def _count(texts: DataFrame, text: str, size: int, frequent: np.ndarray) -> DataFrame:
-    """Counts of token sequences of ``size`` tokens (key, n). Above one token,
-    only those whose two shorter parts are in ``frequent``, with the keys of
-    these parts (prefix, suffix) and the last token (word)."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
+def _dealt(keys: np.ndarray, parts: int) -> list[tuple[int, slice]]:
+    """Parts of ascending keys, by their highest bits."""
+    part = (keys >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)
+    edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    return [(p, slice(edges[p], edges[p + 1])) for p in np.flatnonzero(np.diff(edges)).tolist()]
+
+
+def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _count(texts: DataFrame, text: str, size: int, parts: int, shared: Broadcast, min_count: int) -> DataFrame:
+    """Sequences of ``size`` tokens that occur ``min_count`` times: key, n, and
+    the keys of their parts without the last and the first token (prefix,
+    suffix). ``shared`` is a bit table of the parts that are frequent enough themselves."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally(lambda k, n: pa.RecordBatch.from_arrays([signed(k), pa.array(n)], ["key", "n"]))
         for batch in batches:
             for _, piece in slices(batch.column(0)):
                 tokens, rows = tokens_of(split_words(piece, lower=True), len(piece))
-                if size == 1:
-                    yield from tally.add(tokens)
-                    continue
-                last, _ = sequence_keys(tokens, rows, size)
-                _, shorter = sequence_keys(tokens, np.zeros(len(tokens)), size - 1)
-                prefix, suffix = shorter[last - size + 1], shorter[last - size + 2]
-                known = (find(shared.value, prefix) >= 0) & (find(shared.value, suffix) >= 0)
-                last, prefix, suffix = last[known], prefix[known], suffix[known]
-                keys, at, n = np.unique(extend(prefix, tokens[last]), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [signed(keys), signed(prefix[at]), signed(suffix[at]), signed(tokens[last[at]]), pa.array(n)],
-                    ["key", "prefix", "suffix", "word", "n"])
+                shorter = sequence_keys(tokens, size - 1)
+                may = _sifted(shared.value, shorter)
+                at = inside(rows, size)
+                at = at[may[at] & may[at + 1]]
+                keys, first, n = np.unique(join_keys(shorter[at], shorter[at + 1]), return_index=True, return_counts=True)
+                at, dealt = at[first], _dealt(keys, parts)
+                cut = lambda x: pa.array([x[s].tobytes() for _, s in dealt], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in dealt], pa.int32()), cut(shorter[at]), cut(shorter[at + 1]),
+                                                  cut(n.astype(np.int64))], ["part", "prefix", "suffix", "n"])
+
+    def merge(pieces: pa.Table) -> pa.Table:
+        prefix, suffix = _numbers(pieces["prefix"], np.uint64), _numbers(pieces["suffix"], np.uint64)
+        keys, first, at = np.unique(join_keys(prefix, suffix), return_index=True, return_inverse=True)
+        n = np.bincount(at, _numbers(pieces["n"], np.int64), len(keys)).astype(np.int64)
+        often = n >= min_count
+        first = first[often]
+        return pa.table({"key": signed(keys[often]), "prefix": signed(prefix[first]), "suffix": signed(suffix[first]), "n": n[often]})
+
+    return (texts.select(text).mapInArrow(run, "part int, prefix binary, suffix binary, n binary")
+            .groupBy("part").applyInArrow(merge, "key long, prefix long, suffix long, n long"))
+
+
+def _count_words(texts: DataFrame, text: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally(lambda k, n: pa.RecordBatch.from_arrays([signed(k), pa.array(n)], ["key", "n"]))
+        for batch in batches:
+            for _, piece in slices(batch.column(0)):
+                yield from tally.add(tokens_of(split_words(piece, lower=True), len(piece))[0])
         yield from tally.rest()
 
-    if size == 1:
-        return texts.select(text).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return (texts.select(text).mapInArrow(run, "key long, prefix long, suffix long, word long, n long")
-            .groupBy("key").agg(F.sum("n").alias("n"), *[F.max(c).alias(c) for c in ("prefix", "suffix", "word")]))
-
-
-def _unsigned(rows: pd.DataFrame) -> pd.DataFrame:
-    for c in rows.columns.difference(["n"]):
-        rows[c] = rows[c].to_numpy(np.int64).view(np.uint64)
-    return rows.sort_values("key", ignore_index=True)
-
-
-def learn(texts: DataFrame, text: str = "text", depth: int = 2, min_share: float = 1e-5,
-          min_divergence: float = 0.01) -> tuple[Tree, DataFrame]:
+    return texts.select(text).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _level(counted: DataFrame, shorter: DataFrame, min_divergence: float) -> DataFrame:
+    """States for the contexts of the sequences in ``counted``, where they tell
+    enough more than their longest shorter suffix.
+
+    One row for each sequence: key, n, root and ``gain``, log10 of its last word's
+    share over that at the root; ``more``, what the sequence adds to the gain under
+    the shorter suffix and the context's factor, or null if the tree doesn't hold the
+    context. One row of each context that it holds has the context's key (context), its count
+    (of) and its factor, log10 of what a word not listed there gets of its share
+    under the shorter suffix."""
+    contexts = shorter.select(F.col("key").alias("prefix"), F.col("n").alias("of"))
+    lasts = shorter.select(F.col("key").alias("suffix"), "root", F.col("gain").alias("lower"))
+    each = Window.partitionBy("prefix")
+    left = lambda share: F.greatest(1 - F.sum(share).over(each), F.lit(1e-9))
+    rows = (counted.join(lasts, "suffix").join(contexts, "prefix")
+            .withColumn("p", (F.col("n") - DISCOUNT) / F.col("of")).withColumn("q", F.pow(F.lit(10.0), F.col("root") + F.col("lower")))
+            .select("*", left("p").alias("p_left"), left("q").alias("q_left"), F.max("key").over(each).alias("last"),
+                    F.sum(F.col("p") * F.log2(F.col("p") / F.col("q"))).over(each).alias("bits")))
+    held = F.col("bits") + F.col("p_left") * F.log2(F.col("p_left") / F.col("q_left")) >= min_divergence
+    factor, gain = F.log10(F.col("p_left") / F.col("q_left")), F.log10("p") - F.col("root")
+    once = lambda c: F.when(held & (F.col("key") == F.col("last")), c)
+    return rows.select("key", "n", "root", F.when(held, gain).otherwise(F.col("lower")).cast("float").alias("gain"),
+                       F.when(held, gain - F.col("lower") - factor).cast("float").alias("more"),
+                       once(F.col("prefix")).alias("context"), once(F.col("of")).alias("of"), once(factor).cast("float").alias("factor"))
+
+
+def learn(texts: DataFrame, text: str = "text", depth: int = 2, min_share: float = 1e-6,
+          min_divergence: float = 0.01, min_count: int = 2) -> tuple[Tree, DataFrame]:
     """Learn a tree with contexts of up to ``depth`` words from the column
-    ``text``. Returns its bounded part and the table of all word counts
-    (key, n). Nulls are empty texts; no rows give a tree without contexts.
-    ``min_divergence`` is in bits a token."""
-    vocabulary = settle(_count(texts, text, 1, np.zeros(0, np.uint64)), run_dir(texts.sparkSession, "vocabulary"))
+    ``text``, from all sequences that occur ``min_count`` times. Returns its
+    bounded part and the table of all other values (key, n, base, gain), in which a key
+    can have several rows that add up. Nulls are empty texts; no rows give a tree without
+    contexts. ``min_divergence`` is in bits a token. ``min_share`` is the share of
+    all tokens from which a sequence is in the bounded part; scores don't depend on it."""
+    spark = texts.sparkSession
+    folder = run_dir(spark, "suffix_tree")
+    vocabulary = settle(_count_words(texts, text), f"{folder}/1")
     total = vocabulary.agg(F.sum("n"), F.count("*")).first()
     tokens, distinct = total[0] or 0, total[1]
-    # One number a word: the root's list may go further down than the sequences do.
-    words = _unsigned(vocabulary.where(F.col("n") >= min_share / 10 * tokens).toPandas())
-    tree = Tree(words["key"].to_numpy(), words["n"].to_numpy(), tokens, distinct)
-    least = min_share * tokens
-    before = [words[words["n"] >= least]]
+    parts = max(LEAST_PARTS, tokens // PART_TOKENS)
+    none = F.lit(0).cast("float")
+    values = vocabulary.select("key", "n", F.log10(F.col("n") + 1).alias("base"), none.alias("gain"))
+    root = F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).cast("float")
+    shorter = vocabulary.select("key", "n", root.alias("root"), none.alias("gain"))
     for size in range(2, depth + 2):
-        counted = _count(texts, text, size, before[-1]["key"].to_numpy()).where(F.col("n") >= least)
-        before.append(_unsigned(counted.toPandas()))
-        tree.levels.append(_level(tree, before, min_divergence))
-    return tree, vocabulary
-
-
-def add_gains(level: Level, contexts: np.ndarray, words: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """Gains over the root in the states of ``contexts``, given those under
-    the shorter suffixes; contexts that the tree doesn't hold change nothing."""
-    held = find(level.contexts, contexts)
-    there = np.flatnonzero(held >= 0)
-    out = gains.copy()
-    out[there] += level.factors[held[there]]
-    at = find(level.nexts, extend(contexts[there], words[there]))
-    out[there[at >= 0]] = level.gains[at[at >= 0]]
-    return out
-
-
-def _level(tree: Tree, counted: list[pd.DataFrame], min_divergence: float) -> Level:
-    """States for the contexts of the longest sequences in ``counted`` (by
-    length), where they tell enough more than their longest shorter suffix."""
-    rows, contexts = counted[-1], counted[-2].set_index("key")
-    word = rows["word"].to_numpy(np.uint64)
-    at = find(tree.words, word)
-    root = tree.root(tree.counts[at]) if len(rows) else np.zeros(0)
-    # Keys of the shorter suffixes of each context, longest first.
-    chain, key = [], rows["prefix"]
-    for size in range(len(tree.levels), 0, -1):
-        key = key.map(counted[size].set_index("key")["suffix"])
-        chain.append(key.to_numpy(np.uint64))
-    gains = np.zeros(len(rows))
-    for level, keys in zip(tree.levels, reversed(chain)):
-        gains = add_gains(level, keys, word, gains)
-    p = (rows["n"].to_numpy() - DISCOUNT) / rows["prefix"].map(contexts["n"]).to_numpy(float)
-    q = np.power(10.0, root + gains)
-    each = pd.DataFrame({"context": rows["prefix"], "p": p, "q": q, "bits": p * np.log2(p / q)})
-    sums = each.groupby("context")[["p", "q", "bits"]].sum()
-    left, right = (1 - sums["p"]).clip(lower=1e-9), (1 - sums["q"]).clip(lower=1e-9)
-    held = sums["bits"] + left * np.log2(left / right) >= min_divergence
-    listed = rows["prefix"].isin(sums.index[held]).to_numpy(bool)
-    return Level(sums.index[held].to_numpy(np.uint64), np.log10(left / right)[held].to_numpy(),
-                 rows["key"].to_numpy(np.uint64)[listed], (np.log10(p) - root)[listed])
-
-
-def score(documents: DataFrame, tree: Tree, vocabulary: DataFrame, key: str = "doc_id",
-          text: str = "text") -> DataFrame:
+        shared = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= min_count), tokens))
+        counted = _count(texts, text, size, parts, shared, min_count)
+        shorter = settle(_level(counted, shorter, min_divergence), f"{folder}/{size}")
+        shared.destroy()
+        base = F.lit(0.0).alias("base")
+        values = (values.unionByName(shorter.where("more IS NOT NULL").select("key", "n", base, F.col("more").alias("gain")))
+                  .unionByName(shorter.where("context IS NOT NULL").select(
+                      F.col("context").alias("key"), F.col("of").alias("n"), base, F.col("factor").alias("gain"))))
+    often = F.col("n") >= min_share * tokens
+    keys, base, gains = _summed(values.where(often).toArrow())
+    return Tree(tokens, distinct, depth, parts, keys, base, gains, _sieve(values.where(~often), tokens)), values.where(~often)
+
+
+def _summed(values: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending keys with the sums of their values."""
+    keys, at = np.unique(values["key"].to_numpy().view(np.uint64), return_inverse=True)
+    return keys, *[np.bincount(at, values[c].to_numpy(), len(keys)) for c in ("base", "gain")]
+
+
+def score(documents: DataFrame, tree: Tree, values: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score whole texts: one row for each value of ``key`` with n_tokens,
     n_known (tokens seen in training), base_score (log10 probability from word
     counts alone) and score (log10 probability from the tree).
@@ -194,7 +231,12 @@ def score(documents: DataFrame, tree: Tree, vocabulary: DataFrame, key: str = "d
     A null text counts as empty and has its end token only. Rows that share a
     key are scored together. Other columns are not read."""
     shared = documents.sparkSession.sparkContext.broadcast(tree)
-    names = ["word", "id", "n", "n_tokens", "n_known", "base", "gain"]
+    kind, id_type = documents.schema[key].dataType.simpleString(), to_arrow_type(documents.schema[key].dataType)
+    sums = ["n_tokens", "n_known", "base", "gain"]
+
+    def added(rows: np.ndarray, at: np.ndarray, base: np.ndarray, gains: np.ndarray, n_rows: int) -> list[np.ndarray]:
+        """Known tokens, base and gain of each row, from the values at ``at``. Only words have a base."""
+        return [np.bincount(rows, x, n_rows) for x in (base[at] > 0, base[at], gains[at])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
@@ -202,49 +244,42 @@ def score(documents: DataFrame, tree: Tree, vocabulary: DataFrame, key: str = "d
             for start, piece in slices(batch.column(1)):
                 ids = batch.column(0).slice(start, len(piece))
                 tokens, rows = tokens_of(split_words(piece, lower=True), len(piece))
-                gains = np.zeros(len(tokens))
-                for size, level in enumerate(tree.levels, 1):
-                    last, context = sequence_keys(tokens, rows, size)
-                    inner = last + 1 < len(tokens)
-                    last, context = last[inner], context[inner]
-                    inner = rows[last + 1] == rows[last]
-                    at = last[inner] + 1
-                    gains[at] = add_gains(level, context[inner], tokens[at], gains[at])
-                at = find(tree.words, tokens)
+                found = [(sequence_keys(tokens, size)[at], rows[at]) for size in range(1, tree.depth + 2) for at in [inside(rows, size)]]
+                keys, of = (np.concatenate(x) for x in zip(*found))
+                at = find(tree.keys, keys)
                 seen = at >= 0
-                per_row = lambda x, where: np.bincount(rows[where], x, len(piece))
-                # Each row's sums over frequent words carry a key of their own, which spreads them in the join.
-                own = mix(np.arange(len(piece), dtype=np.uint64) + tokens[:1])
-                yield pa.RecordBatch.from_arrays(
-                    [signed(own), ids, pa.array(np.zeros(len(piece), np.int64)),
-                     pa.array(np.bincount(rows, minlength=len(piece))),
-                     pa.array(np.bincount(rows[seen], minlength=len(piece))),
-                     pa.array(per_row(tree.root(tree.counts[at[seen]]) if seen.any() else [], seen)),
-                     pa.array(np.bincount(rows, gains, len(piece)))], names)
-                rare, n = _pairs(rows[~seen], tokens[~seen])
-                zero = np.zeros(len(n))
-                yield pa.RecordBatch.from_arrays(
-                    [signed(rare[1]), ids.take(pa.array(rare[0])), pa.array(n), pa.array(zero.astype(np.int64)),
-                     pa.array(zero.astype(np.int64)), pa.array(zero), pa.array(zero)], names)
-
-    kind = documents.schema[key].dataType.simpleString()
-    parts = documents.select(key, text).mapInArrow(
-        run, f"word long, id {kind}, n long, n_tokens long, n_known long, base double, gain double")
-    count = F.coalesce(F.col("count"), F.lit(0))
-    rare = F.log10((count + 1) / F.lit(float(tree.tokens + tree.distinct + 1)))
-    return (parts.join(vocabulary.select(F.col("key").alias("word"), F.col("n").alias("count")), "word", "left")
-            .groupBy("id").agg(
-                F.sum("n_tokens").alias("n_tokens"),
-                F.sum(F.col("n_known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
-                F.sum(F.col("base") + F.when(F.col("n") > 0, F.col("n") * rare).otherwise(0.0)).alias("base_score"),
-                F.sum("gain").alias("gain"))
-            .select(F.col("id").alias(key), "n_tokens", "n_known", "base_score",
-                    (F.col("base_score") + F.col("gain")).alias("score")))
-
-
-def _pairs(rows: np.ndarray, tokens: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Distinct pairs of row and token, with how often each occurs."""
-    order = np.lexsort((tokens, rows))
-    rows, tokens = rows[order], tokens[order]
-    first = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (tokens[1:] != tokens[:-1])])[:len(rows)])
-    return (rows[first], tokens[first]), np.diff(np.append(first, len(rows)))
+                direct = [np.bincount(rows, minlength=len(piece)), *added(of[seen], at[seen], tree.base, tree.gains, len(piece))]
+                rest = np.flatnonzero(~seen)
+                rest = rest[_sifted(tree.sieve, keys[rest])]
+                rest = rest[np.argsort(keys[rest])]
+                # What is known here goes with the first token's part, which spreads it.
+                out = [(int(mix(tokens[:1] + np.uint64(len(tokens)))[0] % np.uint64(tree.parts)), b"", b"", ids, np.array(direct, float).T.tobytes())]
+                for part, s in _dealt(keys[rest], tree.parts):
+                    own, local = np.unique(of[rest[s]], return_inverse=True)
+                    out.append((part, keys[rest[s]].tobytes(), local.astype(np.int32).tobytes(), ids.take(pa.array(own)), bytes(32 * len(own))))
+                part, wanted, local, owners, known = zip(*out)
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, owners)]), pa.int32()), pa.concat_arrays(owners))
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(wanted, pa.binary()), pa.array(local, pa.binary()), lists,
+                                                  pa.array(known, pa.binary())], ["part", "wanted", "local", "ids", "known"])
+
+    def look_up(pieces: pa.Table, values: pa.Table) -> pa.Table:
+        if not pieces.num_rows:
+            return pa.table({"id": pa.array([], id_type)} | {c: np.zeros(0) for c in sums})
+        keys, base, gains = _summed(values) if values.num_rows else (np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
+        ids = pieces["ids"].combine_chunks()
+        n_ids = ids.value_lengths().to_numpy()
+        n_wanted = np.array([len(x) // 8 for x in pieces["wanted"].to_pylist()])
+        at = find(keys, _numbers(pieces["wanted"], np.uint64))
+        rows = _numbers(pieces["local"], np.int32) + np.repeat(np.cumsum(n_ids) - n_ids, n_wanted)
+        known = _numbers(pieces["known"], float).reshape(-1, 4).T.copy()
+        known[1:] += added(rows[at >= 0], at[at >= 0], base, gains, len(known[0]))
+        return pa.table({"id": ids.flatten()} | dict(zip(sums, known)))
+
+    part = F.shiftright(F.shiftrightunsigned("key", 40) * tree.parts, 24).cast("int").alias("part")
+    found = (documents.select(key, text).mapInArrow(run, f"part int, wanted binary, local binary, ids array<{kind}>, known binary")
+             .groupBy("part").cogroup(values.select(part, "key", "base", "gain").groupBy("part"))
+             .applyInArrow(look_up, f"id {kind}, " + ", ".join(f"{c} double" for c in sums)))
+    base = F.col("base") + F.col("n_tokens") * tree.unseen()
+    return (found.groupBy("id").agg(*[F.sum(c).alias(c) for c in sums])
+            .select(F.col("id").alias(key), *[F.col(c).cast("long").alias(c) for c in sums[:2]],
+                    base.alias("base_score"), (base + F.col("gain")).alias("score")))

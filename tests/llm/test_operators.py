@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -53,15 +54,67 @@ def test_scores_match_counts_and_learn_from_context(docs):
     assert got[13].score > got[13].base_score + 20      # "a b a b ..." is easy to foretell
 
 
+def plain_shares(texts, depth, min_divergence):
+    """The share of a word after a history, and the contexts held, from plain counts of all sequences seen twice."""
+    tokens = [[*t.split(), None] for t in texts]
+    count = Counter(tuple(ws[i:i + size]) for ws in tokens for size in range(1, depth + 2) for i in range(len(ws) - size + 1))
+    total, distinct = sum(map(len, tokens)), len({w for ws in tokens for w in ws})
+    held = {}
+
+    def share(history, w):
+        p = (count[(w,)] + 1) / (total + distinct + 1)
+        for size in range(1, len(history) + 1):
+            if (c := history[-size:]) in held:
+                p = (count[(*c, w)] - 0.5) / count[c] if count[(*c, w)] > 1 else p * held[c]
+        return p
+
+    for size in range(1, depth + 1):
+        states = {}
+        for c in {s[:-1] for s, n in count.items() if len(s) == size + 1 and n > 1}:
+            pq = [((n - 0.5) / count[c], share(c[1:], s[-1])) for s, n in count.items() if len(s) == size + 1 and s[:-1] == c and n > 1]
+            left, right = (max(1e-9, 1 - sum(x)) for x in zip(*pq))
+            if sum(p * np.log2(p / q) for p, q in pq) + left * np.log2(left / right) >= min_divergence:
+                states[c] = left / right
+        held |= states
+    return share, held, tokens
+
+
+@pytest.mark.parametrize("min_share", [1e-6, 0.01, 1.0])
+def test_rare_contexts_count_whatever_is_sent_to_every_task(spark, min_share):
+    random = np.random.default_rng(11)
+    texts = [" ".join(f"w{i}" for i in random.zipf(1.4, 150) % 90) for _ in range(30)] + ["selten aber zweimal gesagt"] * 2
+    share, held, tokens = plain_shares(texts, 2, 0.01)
+    assert ("selten", "aber") in held or ("selten",) in held
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(suffix_tree.score(rows, *suffix_tree.learn(rows, min_share=min_share)))
+    for i, ws in enumerate(tokens):
+        assert got[i].score == pytest.approx(sum(np.log10(share(tuple(ws[max(0, k - 2):k]), w)) for k, w in enumerate(ws)))
+
+
+def test_a_sequence_seen_twice_counts_in_a_large_corpus(spark):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2, "selten gesagt").otherwise(
+        F.concat_ws(" ", *[F.concat(F.lit("w"), F.pmod(F.xxhash64("id", F.lit(k)), F.lit(5000))) for k in range(60)])).alias("text"))
+    got = by_id(suffix_tree.score(rows.where("doc_id < 2"), *suffix_tree.learn(rows)))
+    assert got[0].score == got[1].score > got[0].base_score + 3
+
+
 def test_probabilities_in_a_context_sum_to_one(spark):
-    texts = spark.createDataFrame([("a b a b a c a b",), ("b a b a",)], "text string")
-    tree, vocabulary = suffix_tree.learn(texts, min_share=0.05, min_divergence=0.0)
-    words = vocabulary.toPandas()["key"].to_numpy(np.int64).view(np.uint64)
-    counts = vocabulary.toPandas()["n"].to_numpy()
-    unknown = np.array([12345], np.uint64)
-    for context in tree.levels[0].contexts:
-        of = lambda w, n: suffix_tree.add_gains(tree.levels[0], np.full(len(w), context), w, np.zeros(len(w))) + tree.root(n)
-        assert (10 ** of(words, counts)).sum() + (10 ** of(unknown, np.zeros(1))).sum() == pytest.approx(1)
+    texts = ["a b a b a c a b", "b a b a"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    tree, values = suffix_tree.learn(rows, min_share=0.05, min_divergence=0.0)
+    _, held, _ = plain_shares(texts, 2, 0.0)
+    assert {len(c) for c in held} == {1, 2}
+    # A text that ends in a context, and the same with each possible next word; "d" stands for all unseen words.
+    ends = [(" ".join(c), w) for c in held for w in ("", "a", "b", "c", "d")]
+    asked = spark.createDataFrame([(i, f"{c} {w}") for i, (c, w) in enumerate(ends)], "doc_id long, text string")
+    got = by_id(suffix_tree.score(asked, tree, values))
+    share, _, _ = plain_shares(texts, 2, 0.0)
+    for k in range(0, len(ends), 5):
+        c = tuple(ends[k][0].split())
+        before = sum(np.log10(share(c[:i], w)) for i, w in enumerate(c))
+        after = lambda w: np.log10(share((*c, w)[-2:], None))
+        shares = [10 ** (got[k].score - before)] + [10 ** (got[k + i].score - before - after(w)) for i, w in enumerate("abcd", 1)]
+        assert sum(shares) == pytest.approx(1)
 
 
 def test_packing_loses_no_token(docs):
