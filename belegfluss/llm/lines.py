@@ -4,7 +4,8 @@ A line that many documents of a host share is a menu, a notice or a footer
 rather than text. Lines are compared by a hash of their normalised form, and a
 document is rejected when little is left of it without such lines, or when it is
 too short or repeats itself. Identical texts count as one document here, so a
-popular text doesn't make its own lines suspect.
+popular text doesn't make its own lines suspect. A shared line counts as text in
+the first good document that has it, so the content of many near copies stays once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from belegfluss.llm.columns import let, total, words
+from belegfluss.llm.storage import settle
+from belegfluss.workspace import run_dir
 
 #: Words in a window that counts as repeated when the text has it again.
 WINDOW = 8
@@ -51,38 +54,48 @@ def _measures(text: Column) -> list[Column]:
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")]
 
 
-def _lines(documents: DataFrame, text: str, host: str, carried: Column) -> DataFrame:
-    """Lines with words: a hash of the host and the normalised line, the
-    number of words, its place and the carried column, as line, n, at and of."""
-    tidy = F.lower(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "[\\x20\\x09\\x0B-\\x0D]+", " "))
+def _lines(text: Column, host: Column) -> Column:
+    """Lines with words: the place, a hash of the host and the normalised line, and the number of words, as at, line and n."""
+    tidy = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09\\x0B-\\x0D]+", " "))
     each = F.transform(F.split(tidy, "\n"), lambda line, i: let(F.trim(line), lambda x: F.struct(
-        i.alias("at"), F.xxhash64(F.col(host), x).alias("line"), F.when(x == "", 0).otherwise(F.size(F.split(x, " "))).alias("n"))))
-    kept = F.filter(each, lambda line: line["n"] > 0)
-    return documents.select(F.explode(kept).alias("l"), carried.alias("of")).select("l.line", "l.n", "l.at", "of")
+        i.alias("at"), F.xxhash64(host, x).alias("line"), F.when(x == "", 0).otherwise(F.size(F.split(x, " "))).alias("n"))))
+    return F.filter(each, lambda line: line["n"] > 0)
 
 
 def judge_quality(documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
-                  max_documents: int = 100, least_left: float = 0.2, least_words: int = 20,
+                  max_documents: int = 100, max_share: float = 0.2, least_left: float = 0.2, least_words: int = 20,
                   most_repeated: float = 0.3) -> DataFrame:
     """One row for each row: the key; n_words, word_chars, n_symbols,
     n_dup_lines and n_repeat_words; base_failed (fewer than ``least_words`` words,
     or a share of repeated words above ``most_repeated``); n_frequent_words, the
-    words in lines that more than ``max_documents`` texts of the host have; and kept.
+    words in frequent lines; and kept.
+
+    A line is frequent if more than ``max_documents`` texts of the host have it, and
+    more than ``max_share`` of the host's texts. It doesn't count against the
+    text with the smallest key among those that have it and don't fail the base rules.
 
     A document that doesn't fail the base rules is kept if more than
     ``least_left`` of its words are in other lines. Null and empty texts have no words
     and fail. Documents without a host make up a host. Rows that repeat a key
     and its text are judged alike. Other columns are not read."""
-    row = F.xxhash64(key, text)
-    frequent = (_lines(documents, text, host, F.xxhash64(text)).groupBy("line", "of").agg(F.lit(1).alias("one"))
-                .groupBy("line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents).select("line"))
+    failed = ((F.col("m.n_words") < least_words)
+              | (100 * F.col("m.n_repeat_words") > round(100 * most_repeated) * F.col("m.n_words")))
+    # Written once, so that the texts are read and measured once.
+    measured = settle(documents.select(
+        F.col(key).alias("doc"), F.xxhash64(key, text).alias("of"), F.xxhash64(text).alias("own"), F.xxhash64(host).alias("host"),
+        *_measures(F.col(text)), _lines(F.col(text), F.col(host)).alias("lines")).withColumn("base_failed", failed),
+        run_dir(documents.sparkSession, "lines"))
+    texts = measured.groupBy("host", "own").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("all_texts"))
+    each = measured.select(F.explode("lines").alias("l"), "of", "own", "host", F.when(~F.col("base_failed"), F.col("doc")).alias("good"))
+    each = each.select("l.*", "of", "own", "host", "good")
+    frequent = (each.groupBy("line", "host", "own").agg(F.min("good").alias("good"))
+                .groupBy("line", "host").agg(F.count("*").alias("texts"), F.min_by("own", "good").alias("first"))
+                .where(F.col("texts") > max_documents).join(texts, "host")
+                .where(F.col("texts") > max_share * F.col("all_texts")).select("line", "first"))
     # One number for each place in the text, so that repeated rows don't count their words twice.
-    lost = (_lines(documents, text, host, row).join(frequent, "line").groupBy("of", "at").agg(F.max("n").alias("n"))
-            .groupBy("of").agg(F.sum("n").alias("lost")))
-    judged = documents.select(F.col(key).alias("doc"), row.alias("of"), *_measures(F.col(text)))
-    joined = judged.join(lost, "of", "left")
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > round(100 * most_repeated) * F.col("n_words"))
-    return (joined.select(F.col("doc").alias(key), "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
-                          F.coalesce("lost", F.lit(0)).cast("long").alias("n_frequent_words"))
-            .withColumn("base_failed", failed)
+    lost = (each.join(frequent, "line").where(~F.col("own").eqNullSafe(F.col("first")))
+            .groupBy("of", "at").agg(F.max("n").alias("n")).groupBy("of").agg(F.sum("n").alias("lost")))
+    return (measured.join(lost, "of", "left")
+            .select(F.col("doc").alias(key), "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
+                    F.coalesce("lost", F.lit(0)).cast("long").alias("n_frequent_words"), "base_failed")
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_frequent_words") > least_left * F.col("n_words"))))

@@ -225,8 +225,26 @@ def test_quality_counts_lines_across_documents(spark):
     texts += [own(99)] * 8 + [None, "", "a b c d e f g h " * 5, own(7) + "\n" + own(7)]
     got = by_id(lines.judge_quality(spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)],
                                                           "doc_id long, text string, source string"), max_documents=5))
-    assert [i for i, r in got.items() if not r.kept] and {i for i, r in got.items() if r.kept} == set(range(8, 24))
-    assert got[0].n_frequent_words == 26 and got[27].n_dup_lines == 1 and got[27].n_repeat_words == 60 and got[26].n_repeat_words == 40
+    # The first document with the menu keeps it as its text.
+    assert [i for i, r in got.items() if not r.kept] and {i for i, r in got.items() if r.kept} == {0, *range(8, 24)}
+    assert [got[i].n_frequent_words for i in range(9)] == [0] + [26] * 7 + [13] and got[27].n_dup_lines == 1 and got[27].n_repeat_words == 60 and got[26].n_repeat_words == 40
+
+
+def test_content_of_many_near_copies_stays_once(spark):
+    body = [" ".join(f"t{line}x{k}" for k in range(12)) for line in range(12)]
+    short = "\n".join(body[:1])                      # too short to be kept, so it doesn't hold the line for the others
+    copies_ = ["\n".join([*body[:i % 12], f"neu {i}", *body[i % 12 + 1:]]) for i in range(30)]
+    rows = spark.createDataFrame([(i, t, "host") for i, t in enumerate([short, *copies_])], "doc_id long, text string, source string")
+    got = by_id(lines.judge_quality(rows, max_documents=5))
+    assert [i for i, r in got.items() if r.kept] == [1]
+
+
+def test_frequent_lines_are_a_share_of_the_host(spark):
+    ordinary = " ".join(f"t{k}" for k in range(30))
+    texts = [f"{ordinary}\nnummer {i}" for i in range(20)] + [" ".join(f"u{i}x{k}" for k in range(30)) for i in range(180)]
+    rows = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert lines.judge_quality(rows, max_documents=10).where("kept").count() == 200
+    assert lines.judge_quality(rows, max_documents=10, max_share=0.05).where("kept").count() == 181
 
 
 def test_empty_tables(empty):
