@@ -3,7 +3,7 @@
 A line that many documents of a host share is a menu, a notice or a footer
 rather than text. Lines are compared by a hash of their normalised form, and a
 document is rejected when little is left of it without such lines, or when it is
-too short or repeats itself. Identical texts count as one document here, so a
+too short or repeats itself. What is kept loses these lines. Identical texts count as one document here, so a
 popular text doesn't make its own lines suspect. A shared line counts as text in
 the first good document that has it, so the content of many near copies stays once.
 """
@@ -62,22 +62,17 @@ def _lines(text: Column, host: Column) -> Column:
     return F.filter(each, lambda line: line["n"] > 0)
 
 
-def judge_quality(documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
-                  max_documents: int = 100, max_share: float = 0.2, least_left: float = 0.2, least_words: int = 20,
-                  most_repeated: float = 0.3) -> DataFrame:
-    """One row for each row: the key; n_words, word_chars, n_symbols,
-    n_dup_lines and n_repeat_words; base_failed (fewer than ``least_words`` words,
-    or a share of repeated words above ``most_repeated``); n_frequent_words, the
-    words in frequent lines; and kept.
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at ``places``, counted from 0; null places change nothing."""
+    left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+    rest = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(left(lines), lambda i: F.get(lines, i)), "\n"))
+    return F.when(places.isNull(), text).otherwise(rest)
 
-    A line is frequent if more than ``max_documents`` texts of the host have it, and
-    more than ``max_share`` of the host's texts. It doesn't count against the
-    text with the smallest key among those that have it and don't fail the base rules.
 
-    A document that doesn't fail the base rules is kept if more than
-    ``least_left`` of its words are in other lines. Null and empty texts have no words
-    and fail. Documents without a host make up a host. Rows that repeat a key
-    and its text are judged alike. Other columns are not read."""
+def _judged(documents: DataFrame, key: str, text: str, host: str, max_documents: int = 100, max_share: float = 0.2,
+            least_left: float = 0.2, least_words: int = 20, most_repeated: float = 0.3) -> DataFrame:
+    """What ``judge_quality`` returns, with a hash of the key and the text (of)
+    and the places of the frequent lines (places), null if there are none."""
     failed = ((F.col("m.n_words") < least_words)
               | (100 * F.col("m.n_repeat_words") > round(100 * most_repeated) * F.col("m.n_words")))
     # Written once, so that the texts are read and measured once.
@@ -94,8 +89,35 @@ def judge_quality(documents: DataFrame, key: str = "doc_id", text: str = "text",
                 .where(F.col("texts") > max_share * F.col("all_texts")).select("line", "first"))
     # One number for each place in the text, so that repeated rows don't count their words twice.
     lost = (each.join(frequent, "line").where(~F.col("own").eqNullSafe(F.col("first")))
-            .groupBy("of", "at").agg(F.max("n").alias("n")).groupBy("of").agg(F.sum("n").alias("lost")))
+            .groupBy("of", "at").agg(F.max("n").alias("n")).groupBy("of").agg(F.sum("n").alias("lost"), F.collect_list("at").alias("places")))
     return (measured.join(lost, "of", "left")
             .select(F.col("doc").alias(key), "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
-                    F.coalesce("lost", F.lit(0)).cast("long").alias("n_frequent_words"), "base_failed")
+                    F.coalesce("lost", F.lit(0)).cast("long").alias("n_frequent_words"), "base_failed", "of", "places")
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_frequent_words") > least_left * F.col("n_words"))))
+
+
+def judge_quality(documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", **limits: float) -> DataFrame:
+    """One row for each row: the key; n_words, word_chars, n_symbols,
+    n_dup_lines and n_repeat_words; base_failed (fewer than ``least_words`` = 20 words,
+    or a share of repeated words above ``most_repeated`` = 0.3); n_frequent_words, the
+    words in frequent lines; and kept.
+
+    A line is frequent if more than ``max_documents`` = 100 texts of the host have it,
+    and more than ``max_share`` = 0.2 of the host's texts. It doesn't count against the
+    text with the smallest key among those that have it and don't fail the base rules.
+
+    A document that doesn't fail the base rules is kept if more than
+    ``least_left`` = 0.2 of its words are in other lines. Null and empty texts have no words
+    and fail. Documents without a host make up a host. Rows that repeat a key
+    and its text are judged alike. Other columns are not read."""
+    return _judged(documents, key, text, host, **limits).drop("of", "places")
+
+
+def keep_good(documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", **limits: float) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns and with
+    texts that have lost the lines that count against them."""
+    # Rows that repeat a key and its text have the same places.
+    good = _judged(documents, key, text, host, **limits).where("kept").groupBy("of").agg(F.first("places").alias("places"))
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("of")).join(good, "of")
+    return rows.select(*[(without_lines(F.col("row")[c], F.col("places")) if c == text else F.col("row")[c]).alias(c)
+                         for c in documents.columns])

@@ -7,7 +7,7 @@ the last return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from belegfluss.llm import copies, harmonic, lines, mixing, near_copies
 from belegfluss.llm.storage import settle
@@ -15,8 +15,9 @@ from belegfluss.workspace import run_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or made of lines that their whole source shares."""
-    return copies.keep_marked(docs, lines.judge_quality(docs))
+    """Drop documents that are short, repetitive or made of lines that their whole source shares, and such lines in the others."""
+    good = lines.keep_good(docs)
+    return good.withColumns({c: F.length("text").cast(kind) for c, kind in docs.dtypes if c == "n_chars"})
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

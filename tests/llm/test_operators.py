@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from belegfluss.llm import (best_fit, chat, copies, harmonic, lines, mixing, near_copies, private_data, repeats, suffix_tree,
                             token_ids)
 
@@ -239,6 +240,18 @@ def test_content_of_many_near_copies_stays_once(spark):
     assert [i for i, r in got.items() if r.kept] == [1]
 
 
+def test_kept_texts_lose_frequent_lines(spark):
+    menu, own = "Start Produkte  Kontakt", lambda i: " ".join(f"t{i}x{k}" for k in range(30))
+    texts = [f"{menu}\n\n{own(i)}\n {menu.upper()}\n" for i in range(8)] + [own(8), menu, None]
+    rows = spark.createDataFrame([(i, t, "host", i) for i, t in enumerate(texts)], "doc_id long, text string, source string, places long")
+    good = lines.keep_good(rows.unionByName(rows.where("doc_id = 3")), max_documents=5)
+    assert good.columns == rows.columns
+    assert sorted((r.doc_id, r.text, r.places) for r in good.collect()) == sorted(
+        [(0, texts[0], 0), *[(i, f"\n{own(i)}\n", i) for i in (1, 2, 3, 3, 4, 5, 6, 7)], (8, own(8), 8)])
+    stage = corpus_pipeline.quality_rules(spark, rows.withColumn("n_chars", F.length("text")), "")
+    assert stage.where("n_chars = length(text)").count() == 9
+
+
 def test_frequent_lines_are_a_share_of_the_host(spark):
     ordinary = " ".join(f"t{k}" for k in range(30))
     texts = [f"{ordinary}\nnummer {i}" for i in range(20)] + [" ".join(f"u{i}x{k}" for k in range(30)) for i in range(180)]
