@@ -48,6 +48,22 @@ def _is_card(match: Column) -> Column:
     return let(digits(match), lambda d: F.length(d).between(13, 19) & passes_luhn(d))
 
 
+#: Characters in an international bank account number, by the country codes that it starts with.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers, each as long as its country has them, so that none runs into the next word."""
+    each = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]){{{length - 4}}}+" for length, codes in ACCOUNT_LENGTHS.items()]
+    return f"(?<![A-Za-z0-9])(?:{'|'.join(each)})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """What one kind of span looks like, and how sure a confirmed one is."""
@@ -68,8 +84,7 @@ KINDS = (
     Kind("card", "[0-9]", "[0-9](?:[\\x20-]?[0-9])++", _is_card, 0.7, "card|visa|karte|carte|tarjeta"),
     Kind("phone", "\\+[0-9]", "\\+[0-9][\\x20().0-9-]+[0-9]", lambda m: F.length(digits(m)).between(9, 15), 0.7,
          "phone|tel|call|fon|mobil"),
-    Kind("iban", "[A-Z]{2}[0-9]{2}",
-         "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", "[A-Z]{2}[0-9]{2}", _account_pattern(),
          lambda m: passes_mod_97(F.regexp_replace(m, "\\x20", "")), 0.8, "iban|account|konto|compte|cuenta"),
     Kind("local_phone", "0[0-9]",
          "(?<![0-9+.])0[0-9]{2,4}[\\x20/-][0-9]{3,4}[\\x20-]?[0-9]{2,5}(?![0-9])", lambda m: F.lit(True), 0.3,

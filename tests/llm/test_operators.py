@@ -159,6 +159,19 @@ def test_private_data(spark):
     assert not found[2].spans and not found[3].spans and [s.start for s in found[4].spans] == list(range(0, 4800, 8))
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published example numbers in invented sentences.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947"
+    texts = {f"Auf {german} Bitte bald zahlen": [german], f"{german} BIC: COBADEFF": [german], f"IBAN {german} 2024 bezahlt": [german],
+             f"{german} {british} {norwegian} A": [german, british, norwegian], "DE89370400440532013000 X": ["DE89370400440532013000"],
+             "DE89 3704 0044 0532 0130 01 Bitte": [], "DE893704004405320130001": []}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(private_data.find_private_data(rows))
+    for i, (text, accounts) in enumerate(texts.items()):
+        spans = [s for s in got[i].spans if s.kind == "iban"]
+        assert [s.match for s in spans] == accounts == [text[s.start:s.end] for s in spans]
+
+
 def test_mixing_repeats_by_rate_whatever_the_partitions(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"),
                                     F.when(F.col("id") < 3600, "large").when(F.col("id") < 3990, "small").alias("source"), F.lit(1).alias("copies"))
