@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from belegfluss.llm import (best_fit, copies, harmonic, lines, mixing, near_copies, private_data,
-                            repeats, suffix_tree)
+                            repeats, suffix_tree, warc, whitening)
+from belegfluss.llm.storage import settle
+from belegfluss.workspace import run_dir
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +75,26 @@ def find_private_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and say whether it is good enough to keep."""
     return lines.judge_quality(_documents(spark, tables_dir))
+
+
+def whiten_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place every usable embedding on the eight directions of most variance: one row for each
+    embedding and component, with the deviation of the whole embedding from the mean and a check of the result."""
+    embeddings = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    model = whitening.fit(embeddings)
+    placed = settle(whitening.apply(embeddings, model), f"{run_dir(spark, 'whitening')}/placed")
+    error = whitening.identity_error(placed, len(model.explained))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (placed.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long"),
+                    "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and list what the archives hold."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    folder = f"{run_dir(spark, 'archives')}/pages"
+    warc.write_archives(pages, folder)
+    key = pages.schema["page_id"].dataType
+    return warc.read_archives(spark, folder, payloads=False).select(
+        F.col("page").cast(key).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(key))
