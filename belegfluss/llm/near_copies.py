@@ -18,6 +18,9 @@ another way for every pair of coordinate and value.
 These rounds can leave out a link: the best partner may be refuted where the
 second would do, or stand in another block. So a last sweep looks at every pair
 of documents of different groups that share a list, all blocks against each other.
+A pair that shares several lists is looked at in the first. Documents with such a partner
+take their full sets to the list, where the pairs are counted out. A list returns only
+the links that join groups, so never more rows than it has documents.
 """
 
 from __future__ import annotations
@@ -93,15 +96,13 @@ def _signatures(size: int):
     return run
 
 
-def _proposals(agree: int, percent: int, every: bool = False):
+def _proposals(agree: int, percent: int):
     """Best partner of each asking document in each list, among those outside its
-    group, or with ``every`` all its partners there. Sets of too different sizes
-    are no partners. Rows arrive ordered by list; a
+    group. Sets of too different sizes are no partners. Rows arrive ordered by list; a
     list that a batch cuts waits for the next."""
     def best(lists, docs, groups, asks, sizes, marks):
         n = len(docs)
         score, partner = np.full(n, agree - 1), np.full(n, -1)
-        pairs = [np.empty((2, 0), docs.dtype)]
         at, step = np.arange(n - 1), 1
         while len(at):
             at = at[lists[at] == lists[at + step]]
@@ -110,18 +111,13 @@ def _proposals(agree: int, percent: int, every: bool = False):
                 one, two = sizes[part], sizes[part + step]
                 part = part[100 * np.minimum(one, two) >= percent * np.maximum(one, two)]
                 same = (marks[part] == marks[part + step]).sum(1)
-                if every:
-                    hit = part[same >= agree]
-                    pairs.append(np.stack([docs[hit], docs[hit + step]]))
-                    continue
                 for x, y in ((part, part + step), (part + step, part)):
                     up = (same > score[x]) & asks[x]
                     score[x[up]], partner[x[up]] = same[up], y[up]
             step += 1
             at = at[at + step < n]
         found = np.flatnonzero(partner >= 0)
-        pairs.append(np.stack([docs[found], docs[partner[found]]]))
-        pairs = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
+        pairs = np.unique(np.sort(np.stack([docs[found], docs[partner[found]]]), axis=0), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +135,85 @@ def _proposals(agree: int, percent: int, every: bool = False):
     return run
 
 
+_OPEN = "list long, doc long, group long, n_shingles long, k int, posted long, signature array<int>"
+
+
+def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows ordered by list, so that no list is cut."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lists = batch.column(0).to_numpy()
+        cut = int(np.searchsorted(lists, lists[-1]))
+        if cut or held and held[-1].column(0)[-1] != batch.column(0)[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _open_pairs(rows: pa.Table, agree: int, percent: int) -> np.ndarray:
+    """Places of all pairs in a list that may be similar, are in different groups and have no earlier list in common."""
+    lists, _, groups, sizes, k, posted = (rows.column(c).to_numpy() for c in range(6))
+    signature = rows["signature"].combine_chunks().flatten().to_numpy().reshape(-1, SIZE)
+    pairs = [np.empty((2, 0), np.int64)]
+    at, step = np.arange(len(lists) - 1), 1
+    while len(at):
+        at = at[lists[at] == lists[at + step]]
+        a = at[groups[at] != groups[at + step]]
+        for part in np.array_split(a, len(a) // 65536 + 1):
+            one, two = sizes[part], sizes[part + step]
+            part = part[100 * np.minimum(one, two) >= percent * np.maximum(one, two)]
+            same = signature[part] == signature[part + step]
+            likely = same.sum(1) >= agree
+            part, same = part[likely], same[likely]
+            same &= ((posted[part] & posted[part + step])[:, None] >> np.arange(SIZE)) & 1 == 1
+            part = part[same.argmax(1) == k[part]]
+            pairs.append(np.stack([part, part + step]))
+        step += 1
+        at = at[at + step < len(lists)]
+    return np.concatenate(pairs, axis=1)
+
+
+def _with_partner(agree: int, percent: int):
+    """The rows of documents that are in such a pair."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_lists(batches):
+            yield from rows.take(np.unique(_open_pairs(rows, agree, percent))).to_batches()
+    return run
+
+
+def _joining(agree: int, percent: int):
+    """Links between similar documents, as many as join all groups that have one in the list."""
+    def links(rows: pa.Table) -> Iterator[tuple[int, int]]:
+        pairs = _open_pairs(rows, agree, percent)
+        pairs = pairs[:, np.argsort(pairs[0], kind="stable")]
+        sets = rows["shingles"].combine_chunks()
+        ends = np.cumsum(sets.value_lengths().to_numpy(), dtype=np.int64)
+        starts, sizes = ends - np.diff(ends, prepend=0), np.diff(ends, prepend=0)
+        values, every = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        own, group = np.zeros(len(values), bool), rows["group"].to_numpy().copy()
+        first = np.flatnonzero(np.diff(pairs[0], prepend=-1))
+        for a, partners in zip(pairs[0][first], np.split(pairs[1], first[1:])):
+            own[every[starts[a]:ends[a]]] = True
+            for b in partners:
+                if group[a] != group[b]:
+                    common = np.count_nonzero(own[every[starts[b]:ends[b]]])
+                    if 100 * common >= percent * (sizes[a] + sizes[b] - common):
+                        group[group == group[b]] = group[a]
+                        yield a, b
+            own[every[starts[a]:ends[a]]] = False
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_lists(batches):
+            found = np.array(list(links(rows)), np.int64).reshape(-1, 2)
+            docs = rows["doc"].to_numpy()[found]
+            yield pa.RecordBatch.from_arrays([pa.array(docs.min(1)), pa.array(docs.max(1))], ["a", "b"])
+    return run
+
+
 def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +280,7 @@ def _block_pairs(member: DataFrame) -> DataFrame:
         F.transform(mains, lambda m: key(F.col("block"), -1 - m)),
         F.transform(F.filter(others, lambda o: o != F.col("block")),
                     lambda o: key(F.least(o, F.col("block")), F.greatest(o, F.col("block"))))))
-    return placed.select(F.explode(lists).alias("list"), "doc", "group", F.lit(True).alias("asks"))
+    return placed.select(F.explode(lists).alias("list"), "doc", "group", F.shiftright(F.col("entry") + 2**31, 32).cast("int").alias("k"))
 
 
 def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -236,14 +311,14 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     marks = sets.select("doc", "n_shingles", "marks").dropDuplicates(["doc"])
     links = tried = groups = full = None
 
-    def pairs_of(member: DataFrame, every: bool, path: str) -> DataFrame:
+    def pairs_of(member: DataFrame, path: str) -> DataFrame:
         found = (member.join(marks, "doc").select("list", "doc", "group", "asks", "n_shingles", "marks")
                  .repartition("list").sortWithinPartitions("list")
-                 .mapInArrow(_proposals(agree, percent, every), "a long, b long").distinct())
+                 .mapInArrow(_proposals(agree, percent), "a long, b long").distinct())
         return settle(found if tried is None else found.join(tried, ["a", "b"], "left_anti"), path)
 
-    def sets_of(pairs: DataFrame, path: str) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    def sets_of(ids: DataFrame, path: str) -> DataFrame:
+        ids = ids.distinct()
         ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
         return settle(docs.join(ids, "doc", "left_semi").dropDuplicates(["doc"])
                       .mapInArrow(_shingle_sets(size), "doc long, shingles array<long>"), path)
@@ -265,10 +340,10 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
             open_lists = (member.groupBy("list").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.max("asks").alias("asks"))
                           .where("x < y and asks").select("list"))
             member = member.join(open_lists, "list", "left_semi")
-        proposed = pairs_of(member, False, f"{folder}/proposed{turn}")
+        proposed = pairs_of(member, f"{folder}/proposed{turn}")
         tried = proposed if tried is None else tried.unionByName(proposed)
         if full is None:
-            full = sets_of(proposed, f"{folder}/full")
+            full = sets_of(proposed.select(F.explode(F.array("a", "b")).alias("doc")), f"{folder}/full")
         new = confirmed(proposed, f"{folder}/links{turn}")
         if new.isEmpty():
             break
@@ -283,10 +358,16 @@ def group_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     else:
         member = member.withColumn("component", F.col("doc"))
     member = member.select("entry", "doc", F.coalesce("component", "doc").alias("group"))
-    proposed = pairs_of(_block_pairs(member), True, f"{folder}/swept")
-    if not proposed.isEmpty():
-        full = sets_of(proposed, f"{folder}/swept_full")
-        new = confirmed(proposed, f"{folder}/swept_links")
+    posted = member.groupBy("doc").agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftright(entry + {2**31}L, 32) AS int))")).alias("posted"))
+    about = sets.select("doc", "n_shingles", "signature").dropDuplicates(["doc"]).join(posted, "doc")
+    columns = [c.split()[0] for c in _OPEN.split(", ")]
+    by_list = lambda rows: rows.repartition("list").sortWithinPartitions("list")
+    unsettled = settle(by_list(_block_pairs(member).join(about, "doc").select(columns)).mapInArrow(_with_partner(agree, percent), _OPEN),
+                       f"{folder}/unsettled")
+    if not unsettled.isEmpty():
+        full = sets_of(unsettled.select("doc"), f"{folder}/unsettled_full")
+        new = settle(by_list(unsettled.join(full, "doc").select(*columns, "shingles")).mapInArrow(_joining(agree, percent), "a long, b long")
+                     .distinct(), f"{folder}/last_links")
         if not new.isEmpty():
             groups = connect(new if links is None else links.unionByName(new), f"{folder}/groups")
 
