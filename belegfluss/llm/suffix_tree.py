@@ -25,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from belegfluss.llm.storage import settle
@@ -159,30 +159,31 @@ def _count_words(texts: DataFrame, text: str) -> DataFrame:
     return texts.select(text).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _level(counted: DataFrame, shorter: DataFrame, min_divergence: float) -> DataFrame:
-    """States for the contexts of the sequences in ``counted``, where they tell
-    enough more than their longest shorter suffix.
-
-    One row for each sequence: key, n, root and ``gain``, log10 of its last word's
-    share over that at the root; ``more``, what the sequence adds to the gain under
-    the shorter suffix and the context's factor, or null if the tree doesn't hold the
-    context. One row of each context that it holds has the context's key (context), its count
-    (of) and its factor, log10 of what a word not listed there gets of its share
-    under the shorter suffix."""
-    contexts = shorter.select(F.col("key").alias("prefix"), F.col("n").alias("of"))
-    lasts = shorter.select(F.col("key").alias("suffix"), "root", F.col("gain").alias("lower"))
-    each = Window.partitionBy("prefix")
-    left = lambda share: F.greatest(1 - F.sum(share).over(each), F.lit(1e-9))
-    rows = (counted.join(lasts, "suffix").join(contexts, "prefix")
-            .withColumn("p", (F.col("n") - DISCOUNT) / F.col("of")).withColumn("q", F.pow(F.lit(10.0), F.col("root") + F.col("lower")))
-            .select("*", left("p").alias("p_left"), left("q").alias("q_left"), F.max("key").over(each).alias("last"),
-                    F.sum(F.col("p") * F.log2(F.col("p") / F.col("q"))).over(each).alias("bits")))
-    held = F.col("bits") + F.col("p_left") * F.log2(F.col("p_left") / F.col("q_left")) >= min_divergence
-    factor, gain = F.log10(F.col("p_left") / F.col("q_left")), F.log10("p") - F.col("root")
-    once = lambda c: F.when(held & (F.col("key") == F.col("last")), c)
-    return rows.select("key", "n", "root", F.when(held, gain).otherwise(F.col("lower")).cast("float").alias("gain"),
-                       F.when(held, gain - F.col("lower") - factor).cast("float").alias("more"),
-                       once(F.col("prefix")).alias("context"), once(F.col("of")).alias("of"), once(factor).cast("float").alias("factor"))
+def _contexts(rows: DataFrame, shorter: DataFrame, min_divergence: float) -> DataFrame:
+    """Contexts whose next words differ enough from what their longest shorter suffix
+    foretells: key, n and factor, log10 of what a word not listed there gets of its share under that suffix.
+
+    The sums over next words combine inside the tasks, so a context with very many stays small."""
+    mass = F.col("n") - DISCOUNT
+    sums = rows.groupBy(F.col("prefix").alias("key")).agg(
+        F.sum(mass).alias("p"), F.sum("q").alias("q"), F.sum(mass * F.log2(mass / F.col("q"))).alias("bits"))
+    left = lambda share: F.greatest(1 - share, F.lit(1e-9))
+    found = sums.join(shorter.select("key", "n"), "key").withColumns(
+        {"left": left(F.col("p") / F.col("n")), "lower_left": left(F.col("q")),
+         "bits": (F.col("bits") - F.col("p") * F.log2("n")) / F.col("n")})
+    odds = F.col("left") / F.col("lower_left")
+    return (found.where(F.col("bits") + F.col("left") * F.log2(odds) >= min_divergence)
+            .select("key", "n", F.log10(odds).cast("float").alias("factor")))
+
+
+def _sequences(rows: DataFrame, contexts: DataFrame) -> DataFrame:
+    """One row for each sequence: key, n, root and ``gain``, log10 of its last word's
+    share over that at the root; and ``more``, what the sequence adds to the gain under
+    the shorter suffix and the context's factor, or null if the tree doesn't hold the context."""
+    held = contexts.select(F.col("key").alias("prefix"), F.col("n").alias("of"), "factor")
+    gain = F.log10((F.col("n") - DISCOUNT) / F.col("of")) - F.col("root")
+    return rows.join(held, "prefix", "left").select(
+        "key", "n", "root", F.coalesce(gain, "lower").cast("float").alias("gain"), (gain - F.col("lower") - F.col("factor")).cast("float").alias("more"))
 
 
 def learn(texts: DataFrame, text: str = "text", depth: int = 2, min_share: float = 1e-6,
@@ -205,13 +206,15 @@ def learn(texts: DataFrame, text: str = "text", depth: int = 2, min_share: float
     shorter = vocabulary.select("key", "n", root.alias("root"), none.alias("gain"))
     for size in range(2, depth + 2):
         shared = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= min_count), tokens))
-        counted = _count(texts, text, size, parts, shared, min_count)
-        shorter = settle(_level(counted, shorter, min_divergence), f"{folder}/{size}")
+        counted = settle(_count(texts, text, size, parts, shared, min_count), f"{folder}/counted{size}")
         shared.destroy()
+        lasts = shorter.select(F.col("key").alias("suffix"), "root", F.col("gain").alias("lower"))
+        rows = counted.join(lasts, "suffix").withColumn("q", F.pow(F.lit(10.0), F.col("root") + F.col("lower")))
+        contexts = settle(_contexts(rows, shorter, min_divergence), f"{folder}/contexts{size}")
+        shorter = settle(_sequences(rows, contexts), f"{folder}/{size}")
         base = F.lit(0.0).alias("base")
         values = (values.unionByName(shorter.where("more IS NOT NULL").select("key", "n", base, F.col("more").alias("gain")))
-                  .unionByName(shorter.where("context IS NOT NULL").select(
-                      F.col("context").alias("key"), F.col("of").alias("n"), base, F.col("factor").alias("gain"))))
+                  .unionByName(contexts.select("key", "n", base, F.col("factor").alias("gain"))))
     often = F.col("n") >= min_share * tokens
     keys, base, gains = _summed(values.where(often).toArrow())
     return Tree(tokens, distinct, depth, parts, keys, base, gains, _sieve(values.where(~often), tokens)), values.where(~often)
