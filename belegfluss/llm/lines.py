@@ -69,7 +69,7 @@ def without_lines(text: Column, places: Column) -> Column:
     return F.when(places.isNull(), text).otherwise(rest)
 
 
-def _judged(documents: DataFrame, key: str, text: str, host: str, max_documents: int = 100, max_share: float = 0.2,
+def _judged(documents: DataFrame, key: str, text: str, host: str, max_documents: int = 20, max_share: float = 0.05,
             least_left: float = 0.2, least_words: int = 20, most_repeated: float = 0.3) -> DataFrame:
     """What ``judge_quality`` returns, with a hash of the key and the text (of)
     and the places of the frequent lines (places), null if there are none."""
@@ -102,8 +102,8 @@ def judge_quality(documents: DataFrame, key: str = "doc_id", text: str = "text",
     or a share of repeated words above ``most_repeated`` = 0.3); n_frequent_words, the
     words in frequent lines; and kept.
 
-    A line is frequent if more than ``max_documents`` = 100 texts of the host have it,
-    and more than ``max_share`` = 0.2 of the host's texts. It doesn't count against the
+    A line is frequent if more than ``max_documents`` = 20 texts of the host have it,
+    and more than ``max_share`` = 0.05 of the host's texts. It doesn't count against the
     text with the smallest key among those that have it and don't fail the base rules.
 
     A document that doesn't fail the base rules is kept if more than
