@@ -38,7 +38,11 @@ def mark_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", k
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
-def keep_marked(documents: DataFrame, marks: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows of ``documents``, with all their columns, whose key ``marks`` keeps."""
-    kept = marks.where("kept").select(F.col(key).alias("kept_key"))
-    return documents.join(kept, F.col(key).eqNullSafe(F.col("kept_key")), "left_semi")
+def keep_marked(documents: DataFrame, marks: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows of ``documents``, with all their columns, whose key ``marks`` keeps.
+    Of rows that repeat a key and its text, one stays, even if other columns differ."""
+    kept = marks.where("kept").select(F.col(key).alias("kept"))
+    rows = documents.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("own"))
+    # The row's fields are out of reach of the names here.
+    return (rows.join(kept, F.col("key").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["key", "own"])
+            .select(*[F.col("row")[c].alias(c) for c in documents.columns]))

@@ -269,8 +269,21 @@ def test_frequent_lines_are_a_share_of_the_host(spark):
     ordinary = " ".join(f"t{k}" for k in range(30))
     texts = [f"{ordinary}\nnummer {i}" for i in range(20)] + [" ".join(f"u{i}x{k}" for k in range(30)) for i in range(180)]
     rows = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
-    assert lines.judge_quality(rows, max_documents=10).where("kept").count() == 200
-    assert lines.judge_quality(rows, max_documents=10, max_share=0.05).where("kept").count() == 181
+    assert lines.judge_quality(rows, max_documents=10, max_share=0.2).where("kept").count() == 200
+    assert lines.judge_quality(rows, max_documents=10).where("kept").count() == 181
+
+
+def test_quality_measures_equal_plain_counts(docs):
+    for r in lines.judge_quality(docs).collect():
+        text = TEXTS[r.doc_id] or ""
+        words = WORDS.findall(text)
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        often = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(8)}
+        with_word = [x for x in text.split("\n") if WORDS.search(x)]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(with_word) - len(set(with_word)), len(repeated))
+        assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
 def test_empty_tables(empty):
