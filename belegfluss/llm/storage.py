@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from belegfluss.workspace import materialize
 
@@ -20,3 +20,8 @@ def settle(df: DataFrame, path: str) -> DataFrame:
         return materialize(df, path)
     finally:
         spark.conf.set(_CLEAN_UP, before)
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Empty a table of this run that nothing reads any more."""
+    spark.range(0).write.mode("overwrite").parquet(path)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from belegfluss.llm.storage import settle
+from belegfluss.llm.storage import release, settle
 from belegfluss.llm.words import Tally, Words, mix, signed, slices, split_words
 from belegfluss.workspace import run_dir
 
@@ -40,6 +41,8 @@ DISCOUNT = 0.5
 SIEVE_BITS = 28
 #: Tokens of the corpus for each part that is counted or looked up at once, and the fewest parts.
 PART_TOKENS, LEAST_PARTS = 1 << 21, 64
+#: Texts are scored in this many turns, so that only a part of their sequences is on disk at once.
+TURNS = 3
 
 
 @dataclass
@@ -212,6 +215,7 @@ def learn(texts: DataFrame, text: str = "text", depth: int = 2, min_share: float
         rows = counted.join(lasts, "suffix").withColumn("q", F.pow(F.lit(10.0), F.col("root") + F.col("lower")))
         contexts = settle(_contexts(rows, shorter, min_divergence), f"{folder}/contexts{size}")
         shorter = settle(_sequences(rows, contexts), f"{folder}/{size}")
+        release(spark, f"{folder}/counted{size}")
         base = F.lit(0.0).alias("base")
         values = (values.unionByName(shorter.where("more IS NOT NULL").select("key", "n", base, F.col("more").alias("gain")))
                   .unionByName(contexts.select("key", "n", base, F.col("factor").alias("gain"))))
@@ -279,10 +283,16 @@ def score(documents: DataFrame, tree: Tree, values: DataFrame, key: str = "doc_i
         return pa.table({"id": ids.flatten()} | dict(zip(sums, known)))
 
     part = F.shiftright(F.shiftrightunsigned("key", 40) * tree.parts, 24).cast("int").alias("part")
-    found = (documents.select(key, text).mapInArrow(run, f"part int, wanted binary, local binary, ids array<{kind}>, known binary")
-             .groupBy("part").cogroup(values.select(part, "key", "base", "gain").groupBy("part"))
-             .applyInArrow(look_up, f"id {kind}, " + ", ".join(f"{c} double" for c in sums)))
+    by_part = values.select(part, "key", "base", "gain").groupBy("part")
+
+    def sums_of(texts: DataFrame) -> DataFrame:
+        return (texts.select(key, text).mapInArrow(run, f"part int, wanted binary, local binary, ids array<{kind}>, known binary")
+                .groupBy("part").cogroup(by_part).applyInArrow(look_up, f"id {kind}, " + ", ".join(f"{c} double" for c in sums))
+                .groupBy("id").agg(*[F.sum(c).alias(c) for c in sums]))
+
+    folder, turn = run_dir(documents.sparkSession, "scores"), F.pmod(F.xxhash64(key), F.lit(TURNS))
+    found = [settle(sums_of(documents.where(turn == k)), f"{folder}/{k}") for k in range(TURNS)]
     base = F.col("base") + F.col("n_tokens") * tree.unseen()
-    return (found.groupBy("id").agg(*[F.sum(c).alias(c) for c in sums])
-            .select(F.col("id").alias(key), *[F.col(c).cast("long").alias(c) for c in sums[:2]],
-                    base.alias("base_score"), (base + F.col("gain")).alias("score")))
+    return reduce(DataFrame.unionByName, found).select(
+        F.col("id").alias(key), *[F.col(c).cast("long").alias(c) for c in sums[:2]],
+        base.alias("base_score"), (base + F.col("gain")).alias("score"))
