@@ -27,6 +27,7 @@ from belegfluss.operators.order import with_positions
 from belegfluss.operators.pages import select_text_with_fallback
 from belegfluss.operators.reports import merge_current, newest_versions
 from belegfluss.tables import EVENT_COLUMNS, FIELDS, LEDGER_COLUMNS, RULE_COLUMNS, RULE_FIELDS
+from belegfluss.versions import Tables
 from belegfluss.workspace import materialize
 
 
@@ -154,48 +155,42 @@ def refresh_exclusion_terms(terms: DataFrame, events: DataFrame, prior_rules: Da
     return merged
 
 
-def process_reviews(reviews: DataFrame, invoices: DataFrame, changes: DataFrame, events: DataFrame,
-                    prior_rules: DataFrame, terms: DataFrame, out_dir: str,
-                    every: int = 5, min_count: int = 3) -> dict[str, DataFrame]:
-    """The learning cycle for one batch of reviews.
+def process_reviews(reviews: DataFrame, tables: Tables, every: int = 5, min_count: int = 3) -> Tables:
+    """The learning cycle for one batch of reviews, as the next version of ``tables``.
 
-    1. Normalise; invalid reviews go to quarantine, valid new ones are
-       appended to the ledger (new files next to a copy of the ledger).
+    ``tables`` holds ``ledger``, ``ledger_changes``, ``events``, ``prior_rules`` (imported ones, which
+    stay), ``terms`` and, after the first batch, ``rules`` and ``quarantine``.
+
+    1. Valid reviews are appended to the ledger and its change log, invalid ones to the quarantine.
     2. The batch's correction events are appended to the event log.
     3. Rules are relearned from the prior rules and all events.
     4. At the batch's last learning checkpoint (ledger size a multiple of
        ``every`` after a review), the rules as of that review give frequent
        false positives that are merged into the exclusion terms.
-    Returns the new snapshots: ledger, quarantine, events, rules, terms.
-    """
-    spark = reviews.sparkSession
-    norm = materialize(normalize_reviews(reviews), f"{out_dir}/normalized")
-    norm.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    ledger_path = f"{out_dir}/ledger"
-    invoices.write.mode("overwrite").parquet(ledger_path)
-    append_invoices(invoices, norm).write.mode("append").parquet(ledger_path)
-
-    batch_events = detect_corrections(reviews).join(events.select("seq"), "seq", "left_anti")
-    events_path = f"{out_dir}/correction_events"
-    events.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(events_path)
-    batch_events.select(*EVENT_COLUMNS).write.mode("append").parquet(events_path)
-    all_events = spark.read.parquet(events_path)
-
-    rules = materialize(learn_rules(all_events, prior_rules), f"{out_dir}/rules")
-
-    appended = norm.where("is_valid").select("seq").join(invoices.select("seq"), "seq", "left_anti")
+
+    Only the batch's own rows, the rules and changed terms are written. All of it
+    appears at once; a batch that fails changes nothing and can be run again, and
+    reviews that are in the ledger already add nothing."""
+    work = f"{tables.root}/work/{tables.version + 1}"
+    ledger, events, prior = tables.read("ledger"), tables.read("events"), tables.read("prior_rules")
+    normalized = materialize(normalize_reviews(reviews), f"{work}/normalized")
+    appended = materialize(append_invoices(ledger, normalized), f"{work}/appended")
+    refused = normalized.where(~F.col("is_valid"))
+    if "quarantine" in tables.folders:
+        refused = refused.join(tables.read("quarantine").select("seq"), "seq", "left_anti").select(refused.columns)
+    new_events = materialize(detect_corrections(reviews).join(events.select("seq"), "seq", "left_anti").select(*EVENT_COLUMNS), f"{work}/events")
+    all_events = events.select(*EVENT_COLUMNS).unionByName(new_events)
+
     batch_changes = appended.select("seq", F.lit("reviewed").alias("kind"), F.col("seq").alias("target_seq"))
-    all_changes = changes.select("seq", "kind", "target_seq").unionByName(batch_changes)
-    cps = learning_checkpoints(all_changes, every).join(appended, "seq")
-    last = cps.agg(F.max("seq").alias("s")).first()["s"]
-    if last is None:
-        new_terms = terms
-    else:
-        as_of = learn_rules(all_events.where(F.col("seq") < (last + 1) * 8), prior_rules)
-        new_terms = merge_exclusion_terms(terms, frequent_false_positives(as_of, min_count))
-    new_terms = materialize(new_terms, f"{out_dir}/exclusion_terms")
-    return {"ledger": spark.read.parquet(ledger_path), "quarantine": spark.read.parquet(f"{out_dir}/quarantine"),
-            "events": all_events, "rules": rules, "terms": new_terms}
+    changes = tables.read("ledger_changes").select("seq", "kind", "target_seq").unionByName(batch_changes)
+    checkpoints = learning_checkpoints(changes, every).join(appended.select("seq"), "seq")
+    last = checkpoints.agg(F.max("seq")).first()[0]
+    replace = {"rules": learn_rules(all_events, prior)}
+    if last is not None:
+        # A review's events have the numbers from eight times its own on.
+        as_of = learn_rules(all_events.where(F.col("seq") < (last + 1) * 8), prior)
+        replace["terms"] = merge_exclusion_terms(tables.read("terms"), frequent_false_positives(as_of, min_count))
+    return tables.commit({"ledger": appended, "ledger_changes": batch_changes, "quarantine": refused, "events": new_events}, replace)
 
 
 def feedback_replay(doc_text: DataFrame, reviews: DataFrame, prior_rules: DataFrame, terms: DataFrame,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from belegfluss import versions
 from belegfluss.operators import accuracy, conflicts, correct, evidence, extract, learn, pages, reports
 from belegfluss.operators.exclusion import drop_excluded_candidates
 from belegfluss.operators.order import lower_median
@@ -155,11 +156,11 @@ def append_invoices_job(spark, d):
 
 
 def process_reviews_job(spark, d):
-    res = flows.process_reviews(
-        _t(spark, d, "reviews"), _t(spark, d, "invoices"), _t(spark, d, "ledger_changes"),
-        _t(spark, d, "correction_events"), _t(spark, d, "correction_rules"),
-        _t(spark, d, "exclusion_terms"), run_dir(spark, "process_reviews"))
-    return res["rules"]
+    tables = versions.start(spark, run_dir(spark, "process_reviews"), {
+        "ledger": table_path(d, "invoices"), "ledger_changes": table_path(d, "ledger_changes"),
+        "events": table_path(d, "correction_events"), "prior_rules": table_path(d, "correction_rules"),
+        "terms": table_path(d, "exclusion_terms")})
+    return flows.process_reviews(_t(spark, d, "reviews"), tables).read("rules")
 
 
 # ---------------------------------------------------------------- correction

@@ -36,3 +36,19 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def finished_folders(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Numbers of the subfolders ``<name>=<number>`` of ``folder`` whose
+    writing was completed, ascending (any file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        key, _, number = status.getPath().getName().partition("=")
+        if key == name and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(number))
+    return sorted(found)
