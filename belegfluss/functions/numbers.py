@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from belegfluss.functions.text import strip
 
-# A document amount; group 1 of this pattern captures it whole.
-AMOUNT = r"((?:\d{1,3}(?:\.\d{3})+|\d+)[.,]\d{2})"
+# A document amount, with exactly two decimals; group 1 of this pattern captures it whole.
+AMOUNT = r"((?:\d{1,3}(?:\.\d{3})+|\d+)[.,]\d{2})(?!\d)"
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(5,2)"

@@ -20,8 +20,9 @@ Pattern notes (Java regular expressions):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from belegfluss.functions.dates import (DAY_MONTH_NAME, DMY, YMD, dmy_to_date,
 from belegfluss.functions.numbers import AMOUNT, MONEY, RATE, amount_value
 from belegfluss.functions.text import HSPACE as H
 from belegfluss.functions.text import java_literal, lines, strip
-from belegfluss.operators.exclusion import is_excluded, list_patterns
+from belegfluss.operators.exclusion import is_excluded, is_long, list_patterns, without_terms
 
 
 @dataclass(frozen=True)
@@ -67,15 +68,13 @@ def _alt(words) -> str:
 
 
 def _first(text: Column, pattern: str, group: int = 1) -> Column:
-    """First match's group, or NULL when the pattern does not match."""
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+    """First match's group, or NULL when the pattern does not match. The pattern runs once."""
+    return F.get(F.array_remove(F.array(F.regexp_extract(text, pattern, group)), ""), F.lit(0))
 
 
-def _cascade(hits: list[tuple[Column, int]]) -> tuple[Column, Column]:
-    """(value, rank) of the first non-NULL hit."""
-    value = F.coalesce(*[h for h, _ in hits])
-    rank = F.coalesce(*[F.when(h.isNotNull(), F.lit(r)) for h, r in hits])
-    return value, rank
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 class Layers:
@@ -92,6 +91,7 @@ class Layers:
 
     def __init__(self) -> None:
         self.layers: list[dict[str, Column]] = []
+        self.folded: Column | None = None
         self._n = 0
 
     def keep(self, expr: Column, layer: int) -> Column:
@@ -109,9 +109,28 @@ class Layers:
         return df
 
 
-def _keep_cascade(L: Layers, hits: list[tuple[Column, int]], layer: int) -> tuple[Column, Column]:
-    value, rank = _cascade(hits)
-    return L.keep(value, layer), L.keep(rank, layer)
+def _cascade(hits: Sequence[Column], ranks: Sequence[int] | None = None) -> Column:
+    """The first hit that is not NULL, as text after its rank (one digit, by
+    default its place). Once there is one, later hits are not computed."""
+    return F.coalesce(*[F.concat(F.lit(str(r)), hit.cast("string")) for r, hit in zip(ranks or range(1, 10), hits)])
+
+
+def _keep_cascade(L: Layers, found: Column, layer: int) -> tuple[Column, Column]:
+    """(value, rank) of a cascade, the value as text."""
+    found = L.keep(found, layer)
+    return L.keep(F.substr(found, F.lit(2)), layer + 1), L.keep(F.substring(found, 1, 1).cast("int"), layer + 1)
+
+
+def _folded(text: Column, L: Layers) -> Column:
+    """The text in lower case, in which labels are looked for before their patterns
+    run. The letters translated are those that such patterns take for s and i."""
+    if L.folded is None:
+        L.folded = L.keep(F.lower(F.translate(text, "ſıİ", "sii")), 0)
+    return L.folded
+
+
+def _has(folded: Column, labels: Sequence[str]) -> Column:
+    return F.greatest(*[folded.contains(x.lower()) for x in labels], F.lit(False))
 
 
 # ---------------------------------------------------------------- layout
@@ -172,9 +191,8 @@ def company_patterns(profile: VendorProfile = DEFAULT_PROFILE) -> list[tuple[int
 
 
 def _company_in_zone(zone: Column, pattern: str, exclusion: str | None) -> Column:
-    names = F.transform(zone, lambda l: strip(F.regexp_extract(strip(l), pattern, 1)))
-    ok = F.filter(names, lambda x: (x != "") & ~is_excluded(x, exclusion))
-    return F.try_element_at(ok, F.lit(1))
+    names = F.transform(zone, lambda l: strip(F.regexp_extract(l, pattern, 1)))
+    return F.get(F.filter(names, lambda x: (x != "") & ~is_excluded(x, exclusion)), F.lit(0))
 
 
 def company_columns(text: Column, pats: dict, profile: VendorProfile = DEFAULT_PROFILE,
@@ -182,32 +200,29 @@ def company_columns(text: Column, pats: dict, profile: VendorProfile = DEFAULT_P
     """(company, confidence, pattern_rank) for a document text column."""
     L = L or Layers()
     z = zones(text, profile, L)
-    cps = company_patterns(profile)
-    top = [(L.keep(_company_in_zone(z["top"], p, pats["company_top"]), 2), r) for r, p in cps]
-    bottom = [(L.keep(_company_in_zone(z["bottom"], p, pats["company_bottom"]), 2), r) for r, p in cps]
-    marker_name, marker_rank = _cascade(top)
-    other_name, other_rank = _cascade(bottom + top)
-    name = L.keep(F.when(z["marker_route"], marker_name).otherwise(other_name), 3)
-    rank = F.when(z["marker_route"], marker_rank).otherwise(other_rank)
-    conf = (F.when(name.isNull(), F.lit(0.0))
-            .when(z["marker_route"], F.lit(0.95)).otherwise(F.lit(0.90)))
-    return name, conf, rank.cast("int")
+    ranks = [r for r, _ in company_patterns(profile)]
+    top, bottom = ([_company_in_zone(lines_, p, pats[name]) for _, p in company_patterns(profile)] for name, lines_ in (
+        ("company_top", L.keep(F.transform(z["top"], strip), 2)), ("company_bottom", L.keep(F.transform(z["bottom"], strip), 2))))
+    name, rank = _keep_cascade(L, F.when(z["marker_route"], _cascade(top, ranks)).otherwise(_cascade(bottom + top, ranks * 2)), 3)
+    return name, _company_confidence(name, z["marker_route"]), rank
 
 
 # ---------------------------------------------------------------- amounts
 
+# Patterns stand beside labels, one of which a text must have for the pattern to match.
+_TOTAL, _PAYABLE = ["Gesamt", "Total", "Summe", "Endbetrag", "Rechnungsbetrag"], ["Zu zahlen", "Zahlbetrag"]
 TOTAL_PATTERNS = [
-    rf"(?iud){_alt(['Gesamt', 'Total', 'Summe', 'Endbetrag', 'Rechnungsbetrag'])}.*?{AMOUNT}",
-    rf"(?iud){_alt(['Zu zahlen', 'Zahlbetrag'])}.*?{AMOUNT}",
-    rf"(?iumdU){AMOUNT}{H}*€{H}*$",
-    rf"(?iumdU)€{H}*{AMOUNT}{H}*$",
+    (_TOTAL, rf"(?iud){_alt(_TOTAL)}.*?{AMOUNT}"),
+    (_PAYABLE, rf"(?iud){_alt(_PAYABLE)}.*?{AMOUNT}"),
+    (["€"], rf"(?iumdU){AMOUNT}{H}*€{H}*$"),
+    (["€"], rf"(?iumdU)€{H}*{AMOUNT}{H}*$"),
 ]
 
 NET_PATTERNS = [
-    rf"(?iusU)Zwischensumme[:\s]*\(ohne[^)]+\)[:\s]*(?:USt\.[^€]*?)?{AMOUNT}\s*€",
-    rf"(?iusU){_alt(['Netto', 'Net'])}.*?{AMOUNT}",
-    rf"(?iusU){_alt(['Summe netto', 'Zwischensumme'])}.*?{AMOUNT}",
-    rf"(?iusU){AMOUNT}\s*€?\s*{_alt(['netto', 'net'])}",
+    (["Zwischensumme"], rf"(?iusU)Zwischensumme[:\s]*\(ohne[^)]+\)[:\s]*(?:USt\.[^€]*?)?{AMOUNT}\s*€"),
+    (["Net"], rf"(?iusU)Net(?:to)?.*?{AMOUNT}"),
+    (["Summe netto", "Zwischensumme"], rf"(?iusU)(?:Summe netto|Zwischensumme).*?{AMOUNT}"),
+    (["Net"], rf"(?iusU){AMOUNT}\s*€?\s*net"),
 ]
 
 
@@ -215,7 +230,9 @@ def total_columns(text: Column, L: Layers | None = None) -> tuple[Column, Column
     """(total_amount, confidence, n_equal): the largest of all total-like
     amounts; confidence grows with how many matches equal it."""
     L = L or Layers()
-    found = L.keep(F.concat(*[F.regexp_extract_all(text, F.lit(p), 1) for p in TOTAL_PATTERNS]), 1)
+    folded = _folded(text, L)
+    found = L.keep(F.concat(*[F.when(_has(folded, labels), F.regexp_extract_all(text, F.lit(p), 1)).otherwise(F.array().cast("array<string>"))
+                              for labels, p in TOTAL_PATTERNS]), 1)
     values = L.keep(F.filter(F.transform(found, amount_value), lambda x: x.isNotNull()), 2)
     top = L.keep(F.array_max(values), 3)
     n = F.size(F.filter(values, lambda x: x == top))
@@ -228,11 +245,11 @@ def net_columns(text: Column, L: Layers | None = None) -> tuple[Column, Column,
     """(net_amount, confidence, pattern_rank): first match of the first
     net pattern that matches."""
     L = L or Layers()
-    hits = [(L.keep(_first(text, p), 1), i + 1) for i, p in enumerate(NET_PATTERNS)]
-    raw, rank = _keep_cascade(L, hits, 2)
+    folded = _folded(text, L)
+    raw, rank = _keep_cascade(L, _cascade([F.when(_has(folded, labels), _first(text, p)) for labels, p in NET_PATTERNS]), 1)
     value = L.keep(amount_value(raw), 3)
     return value, F.when(value.isNotNull(), F.lit(0.85)).otherwise(F.lit(0.0)), \
-        F.when(value.isNotNull(), rank).cast("int")
+        F.when(value.isNotNull(), rank)
 
 
 # ---------------------------------------------------------------- tax rate
@@ -240,9 +257,9 @@ def net_columns(text: Column, L: Layers | None = None) -> tuple[Column, Column,
 _PCT = r"(\d+(?:[.,]\d+)?)"
 _WHOLE_PCT = r"(?<![\d.,])(\d+)"
 TAX_PATTERNS = [
-    rf"(?iudU){_PCT}{H}*%{H}*{_alt(['MwSt', 'USt', 'VAT', 'Steuer'])}",
-    rf"(?iudU){_alt(['MwSt', 'USt', 'VAT'])}.*?{_PCT}{H}*%",
-    rf"(?iudU){_WHOLE_PCT}{H}*%.*?{_alt(['MwSt', 'USt', 'Steuer'])}",
+    rf"(?iudU){_PCT}{H}*%{H}*(?:MwSt|USt|VAT|Steuer)",
+    rf"(?iudU)(?:MwSt|USt|VAT).*?{_PCT}{H}*%",
+    rf"(?iudU){_WHOLE_PCT}{H}*%.*?(?:MwSt|USt|Steuer)",
     rf"(?iudU)Steuersatz:?{H}*{_WHOLE_PCT}{H}*%",
     rf"(?iumdU){_WHOLE_PCT}{H}*%{H}*$",
 ]
@@ -254,21 +271,18 @@ def tax_columns(text: Column, low: float = 0, high: float = 25, L: Layers | None
     read whole and accepted within [low, high]; a rejected value moves on
     to the next pattern."""
     L = L or Layers()
-    hits = []
-    for i, p in enumerate(TAX_PATTERNS):
-        raw = L.keep(_first(text, p), 1)
-        v = L.keep(F.round(F.regexp_replace(raw, ",", ".").try_cast("decimal(38,10)"), 2), 2)
-        hits.append((L.keep(F.when(v.between(low, high), v), 3), i + 1))
-    value, rank = _keep_cascade(L, hits, 4)
-    return value.cast(RATE), F.when(value.isNotNull(), F.lit(0.90)).otherwise(F.lit(0.0)), rank.cast("int")
+    rate = lambda raw: F.round(F.regexp_replace(raw, ",", ".").try_cast("decimal(38,10)"), 2)
+    hits = [_once(rate(_first(text, p)), lambda v: F.when(v.between(low, high), v)) for p in TAX_PATTERNS]
+    value, rank = _keep_cascade(L, F.when(text.contains("%"), _cascade(hits)), 1)
+    return value.cast(RATE), F.when(value.isNotNull(), F.lit(0.90)).otherwise(F.lit(0.0)), rank
 
 
 # ---------------------------------------------------------------- number
 
 _WORD = r"([\p{L}\p{Nd}]+(?:[-/][\p{L}\p{Nd}]+)*)"
 NUMBER_PATTERNS = [
-    (rf"(?iudU){_alt(['Rechnung', 'Invoice', 'Bill'])}.*?Nr\.?:?{H}*{_WORD}", 0.95),
-    (rf"(?iudU){_alt(['Rechnungs', 'Invoice', 'Bill'])}[-{H[1:-1]}]*{_alt(['Nr', 'Number', 'No'])}\.?:?{H}*{_WORD}", 0.95),
+    (rf"(?iudU)(?:Rechnung|Invoice|Bill).*?Nr\.?:?{H}+{_WORD}", 0.95),
+    (rf"(?iudU)(?:Rechnungs|Invoice|Bill)[-{H[1:-1]}]*(?:Nr|Number|No)\.?:?{H}+{_WORD}", 0.95),
     (r"(\d{6,})", 0.70),
 ]
 
@@ -277,51 +291,42 @@ def number_columns(text: Column, L: Layers | None = None) -> tuple[Column, Colum
     """(number, confidence, pattern_rank): a labelled number, else the
     first run of six or more digits."""
     L = L or Layers()
-    hits = [(L.keep(_first(text, p), 1), i + 1) for i, (p, _) in enumerate(NUMBER_PATTERNS)]
-    value, rank = _keep_cascade(L, hits, 2)
+    value, rank = _keep_cascade(L, _cascade([_first(text, p) for p, _ in NUMBER_PATTERNS]), 1)
     conf = F.coalesce(*[F.when(rank == i + 1, F.lit(c)) for i, (_, c) in enumerate(NUMBER_PATTERNS)],
                       F.lit(0.0))
-    return value, conf, rank.cast("int")
+    return value, conf, rank
 
 
 # ---------------------------------------------------------------- dates
 
-def _dmy(p: str) -> str:
-    return p.replace("DMY", f"({DMY})")
-
-
 DATE_PATTERNS = [
-    (rf"(?iudU){_alt(['Rechnungsdatum', 'Lieferdatum'])}:?{H}+({DAY_MONTH_NAME})", "name", 0.95),
-    (_dmy(rf"(?iudU){_alt(['Rechnungsdatum', 'Datum', 'Date'])}.*?DMY"), "dmy", 0.95),
+    (rf"(?iudU)(?:Rechnungsdatum|Lieferdatum):?{H}+({DAY_MONTH_NAME})", "name", 0.95),
+    (rf"(?iudU)(?:Rechnungsdatum|Datum|Date).*?({DMY})", "dmy", 0.95),
     (rf"(?iudU)({DAY_MONTH_NAME})", "name", 0.75),
     (rf"(?iudU)({DMY})", "dmy", 0.75),
     (rf"(?iudU)({YMD})", "ymd", 0.75),
 ]
 
 SERVICE_PATTERNS = [
-    (rf"(?iudU)Bestelldatum:?{H}+({DAY_MONTH_NAME})", "name"),
-    (_dmy(rf"(?iudU){_alt(['Leistungsdatum', 'Leistung vom'])}.*?DMY"), "dmy"),
-    (_dmy(rf"(?iudU){_alt(['Ihre Bestellung vom', 'Bestelldatum'])}.*?DMY"), "dmy"),
-    (_dmy(rf"(?iudU){_alt(['Service', 'Lieferdatum'])}.*?DMY"), "dmy"),
-    (_dmy(rf"(?iudU){_alt(['Leistungszeitraum', 'Service period', 'Lieferung'])}.*?DMY"), "dmy"),
+    (["Bestelldatum"], rf":?{H}+({DAY_MONTH_NAME})", "name"),
+    (["Leistungsdatum", "Leistung vom"], rf".*?({DMY})", "dmy"),
+    (["Ihre Bestellung vom", "Bestelldatum"], rf".*?({DMY})", "dmy"),
+    (["Service", "Lieferdatum"], rf".*?({DMY})", "dmy"),
+    (["Leistungszeitraum", "Service period", "Lieferung"], rf".*?({DMY})", "dmy"),
 ]
 
 _PARSERS = {"name": month_name_to_date, "dmy": dmy_to_date, "ymd": ymd_to_date}
 
 
-def _date_hits(text: Column, pats, L: Layers) -> list[tuple[Column, int]]:
-    return [(L.keep(_PARSERS[kind](L.keep(_first(text, p), 1)), 2), i + 1)
-            for i, (p, kind, *_) in enumerate(pats)]
-
-
 def date_columns(text: Column, L: Layers | None = None) -> tuple[Column, Column, Column]:
     """(date, confidence, pattern_rank): labelled, then unlabelled dates;
     an impossible date falls through to the next pattern."""
     L = L or Layers()
-    value, rank = _keep_cascade(L, _date_hits(text, DATE_PATTERNS, L), 3)
+    value, rank = _keep_cascade(L, _cascade([_once(_first(text, p), _PARSERS[kind]) for p, kind, _ in DATE_PATTERNS]), 1)
+    value = L.keep(value.cast("date"), 3)
     conf = F.coalesce(*[F.when(rank == i + 1, F.lit(c)) for i, (_, _, c) in enumerate(DATE_PATTERNS)],
                       F.lit(0.0))
-    return value, conf, rank.cast("int")
+    return value, conf, rank
 
 
 def service_date_columns(text: Column, invoice_date: Column, L: Layers | None = None
@@ -330,12 +335,15 @@ def service_date_columns(text: Column, invoice_date: Column, L: Layers | None =
     text says both are equal, else a service-date pattern, else the
     invoice date."""
     L = L or Layers()
-    same = L.keep(invoice_date.isNotNull() & F.lower(text).contains(SAME_DATE_SENTENCE), 4)
-    found, rank = _keep_cascade(L, _date_hits(text, SERVICE_PATTERNS, L), 3)
+    same = L.keep(invoice_date.isNotNull() & _folded(text, L).contains(SAME_DATE_SENTENCE), 4)
+    folded = _folded(text, L)
+    hits = [F.when(_has(folded, labels), _once(_first(text, f"(?iudU){_alt(labels)}{p}"), _PARSERS[kind])) for labels, p, kind in SERVICE_PATTERNS]
+    found, rank = _keep_cascade(L, _cascade(hits), 1)
+    found = L.keep(found.cast("date"), 3)
     value = (F.when(same, invoice_date).when(found.isNotNull(), found).otherwise(invoice_date))
     conf = (F.when(same, F.lit(0.95)).when(found.isNotNull(), F.lit(0.85))
             .when(invoice_date.isNotNull(), F.lit(0.60)).otherwise(F.lit(0.0)))
-    return value, conf, F.when(~same & found.isNotNull(), rank).cast("int")
+    return value, conf, F.when(~same & found.isNotNull(), rank)
 
 
 # ---------------------------------------------------------------- description
@@ -353,17 +361,17 @@ def item_name(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.trim(F.get(cell, F.lit(0))), r"^[\d.#]+ ", ""))
 
 
-def description_columns(text: Column, pats: dict, profile: VendorProfile = DEFAULT_PROFILE,
-                        min_length: int = 9, max_length: int = 80, L: Layers | None = None
-                        ) -> tuple[Column, Column, Column]:
-    """(description, confidence, rank) of the first item on the invoice.
+#: Shortest item name that counts, and the characters of a name that are kept.
+MIN_ITEM, MAX_ITEM = 9, 80
+
+
+def items(text: Column, L: Layers) -> Column:
+    """Item lines of the invoice: rank, at (the line) and name.
 
     An item line ends in a price and is no charge or sum. Rows of a table
     (rank 1) come before lines that start with an article number (2) and other
     priced lines (3); without any, the line below a table's heading counts (4).
-    Names shorter than ``min_length`` or with an exclusion term are passed over.
     Each line is read once, in time linear in its length."""
-    L = L or Layers()
     rows = L.keep(F.transform(F.split(text, "\r?\n"), lambda x: F.trim(F.regexp_replace(x, r"(?U)\s+", " "))), 0)
 
     def form(line: Column, i: Column) -> Column:
@@ -372,13 +380,19 @@ def description_columns(text: Column, pats: dict, profile: VendorProfile = DEFAU
                        F.when(line.contains("|"), 1).when(line.rlike(r"^\d{4,} "), 2).otherwise(3))
                 .when(F.coalesce(below, F.lit(False)) & ~line.rlike(_CHARGE), 4))
 
-    items = L.keep(F.filter(F.transform(rows, lambda line, i: F.struct(
+    return L.keep(F.filter(F.transform(rows, lambda line, i: F.struct(
         form(line, i).alias("rank"), i.alias("at"), item_name(line).alias("name"))), lambda x: x["rank"].isNotNull()), 1)
-    good = L.keep(F.filter(items, lambda x: (F.length(x["name"]) >= min_length)
+
+
+def description_columns(text: Column, pats: dict, L: Layers | None = None) -> tuple[Column, Column, Column]:
+    """(description, confidence, rank) of the first item on the invoice (see ``items``).
+    Names shorter than MIN_ITEM or with an exclusion term are passed over."""
+    L = L or Layers()
+    good = L.keep(F.filter(items(text, L), lambda x: (F.length(x["name"]) >= MIN_ITEM)
                            & ~is_excluded(x["name"], pats["description"])), 2)
     best = L.keep(F.array_min(good), 3)
-    value = L.keep(F.substring(best["name"], 1, max_length), 4)
-    return value, F.when(value.isNotNull(), F.lit(0.70)).otherwise(F.lit(0.0)), best["rank"].cast("int")
+    value = L.keep(F.substring(best["name"], 1, MAX_ITEM), 4)
+    return value, _description_confidence(value), best["rank"].cast("int")
 
 
 # ---------------------------------------------------------------- per-field operators
@@ -403,9 +417,57 @@ def _per_seq(doc_text: DataFrame, L: Layers, cols: list[Column]) -> DataFrame:
     return L.apply(spread(doc_text.select("seq", "text"))).select("seq", *cols).dropDuplicates(["seq"])
 
 
+def names_by_terms(doc_text: DataFrame, terms: DataFrame, profile: VendorProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Vendor and item per upload, for term lists of any length: seq, marker_route, and the
+    structs company and description (value and rank), NULL where nothing is left.
+
+    All candidates are listed in order of preference. Their distinct values meet the
+    terms in a join, and the first candidate without a term wins. So terms are
+    neither collected nor part of a pattern."""
+    text, L = F.col("text"), Layers()
+    z, at = zones(text, profile, L), count(1)
+
+    def vendors(zone: Column, name: str, allowed: Column) -> list[Column]:
+        stripped = L.keep(F.when(allowed, F.transform(zone, strip)), 2)
+
+        def matches(rank: int, pattern: str, place: int) -> Column:
+            return F.transform(stripped, lambda l, i: F.struct(
+                F.lit(name).alias("list_name"), strip(F.regexp_extract(l, pattern, 1)).alias("value"), F.lit(rank).alias("rank"),
+                F.lit(place).alias("place"), i.alias("line")))
+
+        return [matches(r, p, next(at)) for r, p in company_patterns(profile)]
+
+    found = vendors(z["bottom"], "company_bottom", ~z["marker_route"]) + vendors(z["top"], "company_top", F.lit(True))
+    found.append(F.transform(items(text, L), lambda x: F.struct(
+        F.lit("description").alias("list_name"), x["name"].alias("value"), x["rank"].alias("rank"), x["rank"].alias("place"), x["at"].alias("line"))))
+    listed = F.flatten(F.transform(F.array(*found), lambda each: F.coalesce(each, F.array().cast(
+        "array<struct<list_name: string, value: string, rank: int, place: int, line: int>>"))))
+    named = F.filter(listed, lambda x: (x["value"] != "") & ((x["list_name"] != "description") | (F.length(x["value"]) >= MIN_ITEM)))
+    each = (L.apply(spread(doc_text.select("seq", "text"))).select("seq", z["marker_route"].alias("marker_route"), named.alias("named"))
+            .dropDuplicates(["seq"]).select("seq", "marker_route", F.explode_outer("named").alias("c")).select("seq", "marker_route", "c.*"))
+    allowed = (without_terms(each.where("value IS NOT NULL").select("list_name", "value").distinct(), terms)
+               .withColumn("allowed", F.lit(True)))
+    first = lambda is_item: F.min(F.when(F.col("allowed") & ((F.col("list_name") == "description") == is_item), F.struct("place", "line", "value", "rank")))
+    return (each.join(allowed, ["list_name", "value"], "left").groupBy("seq")
+            .agg(F.first("marker_route").alias("marker_route"), first(False).alias("company"), first(True).alias("description")))
+
+
+def _company_confidence(name: Column, marker_route: Column) -> Column:
+    return F.when(name.isNull(), F.lit(0.0)).when(marker_route, F.lit(0.95)).otherwise(F.lit(0.90))
+
+
+def _description_confidence(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.lit(0.70)).otherwise(F.lit(0.0))
+
+
 def extract_company(doc_text: DataFrame, terms: DataFrame,
                     profile: VendorProfile = DEFAULT_PROFILE) -> DataFrame:
     """Vendor name per upload from its footer or header lines."""
+    if is_long(terms):
+        name = F.col("company.value")
+        return names_by_terms(doc_text, terms, profile).select(
+            "seq", name.alias("company"), _company_confidence(name, F.col("marker_route")).alias("confidence"),
+            F.col("company.rank").alias("pattern_rank"))
     L = Layers()
     name, conf, rank = company_columns(F.col("text"), list_patterns(terms), profile, L)
     return _per_seq(doc_text, L, [name.alias("company"), conf.alias("confidence"),
@@ -452,24 +514,39 @@ def extract_service_date(doc_text: DataFrame) -> DataFrame:
 
 def extract_description(doc_text: DataFrame, terms: DataFrame,
                         profile: VendorProfile = DEFAULT_PROFILE) -> DataFrame:
+    if is_long(terms):
+        name = F.substring("description.value", 1, MAX_ITEM)
+        return names_by_terms(doc_text, terms, profile).select(
+            "seq", name.alias("description"), _description_confidence(name).alias("confidence"), F.col("description.rank").alias("pattern_rank"))
     L = Layers()
-    v, c, r = description_columns(F.col("text"), list_patterns(terms), profile, L=L)
+    v, c, r = description_columns(F.col("text"), list_patterns(terms), L)
     return _per_seq(doc_text, L, [v.alias("description"), c.alias("confidence"),
                                   r.alias("pattern_rank")])
 
 
+def _with_names(found: DataFrame, doc_text: DataFrame, terms: DataFrame, profile: VendorProfile) -> DataFrame:
+    """Extracted rows with vendor and item from ``names_by_terms``, in the columns that the rows have."""
+    names = names_by_terms(doc_text, terms, profile).select(
+        "seq", "marker_route", F.col("company.value").alias("vendor"), F.substring("description.value", 1, MAX_ITEM).alias("item"))
+    values = {"company": F.col("vendor"), "company_confidence": _company_confidence(F.col("vendor"), F.col("marker_route")),
+              "description": F.col("item"), "description_confidence": _description_confidence(F.col("item"))}
+    return found.join(names, "seq", "left").select(*[values[c].alias(c) if c in values else c for c in found.columns])
+
+
 def extract_identity(doc_text: DataFrame, terms: DataFrame,
                      profile: VendorProfile = DEFAULT_PROFILE) -> DataFrame:
     """What tells invoices apart, per upload: vendor, number with its
     pattern_rank, and gross total."""
     text, L = F.col("text"), Layers()
-    company, _, _ = company_columns(text, list_patterns(terms), profile, L)
+    by_join = is_long(terms)
+    company = F.lit(None) if by_join else company_columns(text, list_patterns(terms), profile, L)[0]
     number, _, rank = number_columns(text, L)
     total, _, _ = total_columns(text, L)
-    return (L.apply(spread(doc_text.select("seq", "doc_id", "text")))
-            .select("seq", "doc_id", company.alias("company"), number.alias("number"),
-                    rank.alias("pattern_rank"), total.alias("total_amount"))
-            .dropDuplicates(["seq"]))
+    found = (L.apply(spread(doc_text.select("seq", "doc_id", "text")))
+             .select("seq", "doc_id", company.cast("string").alias("company"), number.alias("number"),
+                     rank.alias("pattern_rank"), total.alias("total_amount"))
+             .dropDuplicates(["seq"]))
+    return _with_names(found, doc_text, terms, profile) if by_join else found
 
 
 def extract_invoices(doc_text: DataFrame, terms: DataFrame,
@@ -484,23 +561,26 @@ def extract_invoices(doc_text: DataFrame, terms: DataFrame,
     ``<field>_confidence`` for the eight fields and invoice_type, and the
     columns of ``doc_text`` named by ``carry``.
     """
-    pats = list_patterns(terms)
-    text = F.col("text")
-    L = Layers()
-    company, company_c, _ = company_columns(text, pats, profile, L)
+    text, L = F.col("text"), Layers()
+    by_join = is_long(terms)
+    if by_join:
+        company, company_c, desc, desc_c = F.lit(None), F.lit(0.0), F.lit(None), F.lit(0.0)
+    else:
+        pats = list_patterns(terms)
+        company, company_c, _ = company_columns(text, pats, profile, L)
+        desc, desc_c, _ = description_columns(text, pats, L)
     number, number_c, _ = number_columns(text, L)
     date, date_c, _ = date_columns(text, L)
     sdate, sdate_c, _ = service_date_columns(text, date, L)
-    desc, desc_c, _ = description_columns(text, pats, profile, L=L)
     net, net_c, _ = net_columns(text, L)
     tax, tax_c, _ = tax_columns(text, L=L)
     total, total_c, _ = total_columns(text, L)
     base = spread(doc_text.select("seq", "doc_id", "filename", "uploaded_at", "text", *carry))
-    return L.apply(base).select(
+    found = L.apply(base).select(
         "seq", "doc_id", F.lit("extracted").alias("record_kind"), "filename",
         F.lit(invoice_type).alias("invoice_type"),
-        company.alias("company"), number.alias("number"), date.alias("date"),
-        sdate.alias("service_date"), desc.alias("description"), net.alias("net_amount"),
+        company.cast("string").alias("company"), number.alias("number"), date.alias("date"),
+        sdate.alias("service_date"), desc.cast("string").alias("description"), net.alias("net_amount"),
         tax.alias("tax_rate"), total.alias("total_amount"),
         F.col("uploaded_at").alias("recorded_at"),
         company_c.alias("company_confidence"), number_c.alias("number_confidence"),
@@ -509,3 +589,4 @@ def extract_invoices(doc_text: DataFrame, terms: DataFrame,
         tax_c.alias("tax_rate_confidence"), total_c.alias("total_amount_confidence"),
         F.lit(1.0).alias("invoice_type_confidence"), *carry,
     ).dropDuplicates(["seq"])
+    return _with_names(found, doc_text, terms, profile) if by_join else found
