@@ -127,6 +127,13 @@ def aggregate_events(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                  F.max("seq").alias("_last_seq")))
 
 
+def combine_aggregates(aggregates: DataFrame) -> DataFrame:
+    """Aggregates of several sets of events (``aggregate_events``) as one for each identity."""
+    return aggregates.groupBy("field_type", "_key").agg(
+        F.sum("_n").alias("_n"), F.min_by("_first", "_first_seq").alias("_first"), F.min("_first_seq").alias("_first_seq"),
+        F.max_by("_last", "_last_seq").alias("_last"), F.max("_last_seq").alias("_last_seq"))
+
+
 def learn_rules(events: DataFrame, prior_rules: DataFrame) -> DataFrame:
     """Fold correction events into the prior rules.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window, functions as F
+
+from belegfluss import versions
 from belegfluss.operators.learn import learn_rules, normalize_reviews
 from belegfluss.plans import flows
 from belegfluss.streaming import streams
@@ -19,6 +22,36 @@ def test_stream_rules_equals_batch_learning(spark, sf001, tmp_path):
     assert sorted(rows_of(got), key=str) == sorted(rows_of(want), key=str)
 
 
+def test_rules_survive_a_stop_and_a_replayed_batch(spark, sf0001, tmp_path):
+    events = spark.read.parquet(f"{sf0001}/correction_events.parquet").orderBy("seq").limit(90).cache()
+    prior = spark.read.parquet(f"{sf0001}/correction_rules.parquet")
+    # The last file to arrive has the oldest events.
+    files = [events.withColumn("k", F.ntile(3).over(Window.orderBy("seq")))
+             .where(F.col("k") == k).drop("k") for k in (2, 3, 1)]
+    source, out = str(tmp_path / "events"), str(tmp_path / "out")
+
+    def run():
+        streams.stream_rules(streams.file_stream(spark, source, events.schema, max_files_per_trigger=1), prior, out)
+        return sorted(rows_of(streams.current_rules(spark, out, prior)), key=str)
+
+    files[0].coalesce(1).write.mode("append").parquet(source)
+    assert run() == sorted(rows_of(learn_rules(files[0], prior)), key=str)
+    before = versions.latest(spark, f"{out}/rules")
+    for rows in files[1:]:
+        rows.coalesce(1).write.mode("append").parquet(source)
+    want = sorted(rows_of(learn_rules(events, prior)), key=str)
+    assert run() == want
+    after = versions.latest(spark, f"{out}/rules")
+    kept = [name for name, folder in before.folders.items() if after.folders[name] == folder]
+    assert after.version == before.version + 2 and kept
+    # As if the job had died after publishing and before noting that the batch was done.
+    commits = tmp_path / "out" / "checkpoint" / "rules" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    assert run() == want and versions.latest(spark, f"{out}/rules").version == after.version
+
+
 def test_stream_reviews_appends_each_review_once(spark, sf001, tmp_path):
     reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
     invoices = spark.read.parquet(f"{sf001}/invoices.parquet")
