@@ -398,5 +398,5 @@ def stream_invoices_job(spark, d):
     out = run_dir(spark, "stream_invoices")
     docs = streams.file_stream(spark, d, _schema(spark, d, "doc_text"), "doc_text.parquet")
     # The rules are read anew for every micro-batch, so newly learned ones take effect.
-    streams.stream_invoices(docs, lambda: _t(spark, d, "correction_rules"), _t(spark, d, "exclusion_terms"), out)
+    streams.stream_invoices(docs, lambda _: (0, _t(spark, d, "correction_rules")), _t(spark, d, "exclusion_terms"), out)
     return streams.read_published(spark, f"{out}/invoices")

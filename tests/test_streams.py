@@ -61,3 +61,31 @@ def test_stream_reviews_appends_each_review_once(spark, sf001, tmp_path):
     want = flows.append_invoices(invoices, normalize_reviews(reviews)).select(*LEDGER_COLUMNS)
     assert sorted(rows_of(got), key=str) == sorted(rows_of(want), key=str)
     assert got.count() == got.select("seq").distinct().count()
+
+
+def test_a_replayed_batch_of_documents_keeps_its_rules(spark, sf0001, tmp_path):
+    table = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
+    docs, events, prior, terms = table("doc_text").limit(60).cache(), table("correction_events").cache(), table("correction_rules"), table("exclusion_terms")
+    source, rules, out = (str(tmp_path / x) for x in ("docs", "rules", "out"))
+
+    def learn(path):
+        streams.stream_rules(streams.file_stream(spark, path, events.schema), prior, rules)
+
+    def extract():
+        streams.stream_invoices(streams.file_stream(spark, source, docs.schema), lambda v: streams.rules_at(spark, rules, prior, v), terms, out)
+        return sorted(rows_of(streams.read_published(spark, f"{out}/invoices")), key=str)
+
+    def forget_last(folder):
+        """As if the job had died before noting that its last batch was done."""
+        last = max(int(p.name) for p in folder.iterdir() if p.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (folder / name).unlink(missing_ok=True)
+
+    docs.coalesce(1).write.parquet(source)
+    want = sorted(rows_of(flows.process_invoices(docs, prior, terms)), key=str)
+    assert extract() == want
+    events.coalesce(1).write.parquet(str(tmp_path / "events"))
+    learn(str(tmp_path / "events"))
+    assert streams.rules_at(spark, rules, prior)[0] == 1
+    forget_last(tmp_path / "out" / "checkpoint" / "invoices" / "commits")
+    assert extract() == want
