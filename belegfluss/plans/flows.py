@@ -23,7 +23,6 @@ from belegfluss.operators.extract import DEFAULT_PROFILE, VendorProfile, extract
 from belegfluss.operators.learn import (detect_corrections, frequent_false_positives,
                                         learn_rules, learning_checkpoints, merge_exclusion_terms,
                                         normalize_reviews, rule_history)
-from belegfluss.operators.order import with_positions
 from belegfluss.operators.pages import select_text_with_fallback
 from belegfluss.operators.reports import merge_current, newest_versions
 from belegfluss.tables import EVENT_COLUMNS, FIELDS, LEDGER_COLUMNS, RULE_COLUMNS, RULE_FIELDS
@@ -117,25 +116,20 @@ def refresh_current_invoices(invoices: DataFrame, changes: DataFrame, since: str
     return before, materialize(merged, f"{out_dir}/after")
 
 
-def split_by_seq(events: DataFrame, batches: int) -> DataFrame:
-    """Events with a ``batch`` number 0..batches-1: consecutive seq ranges
-    of about equal row counts."""
-    n = events.count()
-    pos = with_positions(events, [F.col("seq").asc()], "_pos")
-    size = max(1, -(-n // batches))
-    return pos.withColumn("batch", ((F.col("_pos") - 1) / F.lit(size)).cast("int")).drop("_pos")
-
-
 def learn_rules_incremental(events: DataFrame, prior_rules: DataFrame, out_dir: str,
                             batches: int = 10) -> DataFrame:
     """Learn batch by batch in seq order, each batch's rules the next
     batch's prior, writing a rules snapshot after every batch. The result
-    equals ``learn_rules`` over all events at once."""
+    equals ``learn_rules`` over all events at once.
+
+    Batches are ranges of seq of about equal size, from a summary of its
+    distribution; where exactly they end makes no difference to the result."""
     spark = events.sparkSession
-    staged = materialize(split_by_seq(events.select(*EVENT_COLUMNS), batches), f"{out_dir}/events")
+    ends = sorted(set(events.approxQuantile("seq", [k / batches for k in range(1, batches)], 0.01))) if batches > 1 else []
     rules = prior_rules.select(*RULE_COLUMNS)
-    for b in range(batches):
-        rules = learn_rules(staged.where(F.col("batch") == b).drop("batch"), rules)
+    for b, (after, end) in enumerate(zip([None, *ends], [*ends, None])):
+        part = events if after is None else events.where(F.col("seq") > int(after))
+        rules = learn_rules(part if end is None else part.where(F.col("seq") <= int(end)), rules)
         path = f"{out_dir}/rules/batch={b:03d}"
         rules.write.mode("overwrite").parquet(path)
         rules = spark.read.parquet(path)
