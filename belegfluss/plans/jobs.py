@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belegfluss import versions
-from belegfluss.operators import accuracy, conflicts, correct, evidence, extract, learn, pages, reports
+from belegfluss.operators import accuracy, amounts, conflicts, correct, evidence, extract, learn, pages, reports
 from belegfluss.operators.exclusion import drop_excluded_candidates
 from belegfluss.operators.order import lower_median
 from belegfluss.plans import flows
@@ -272,6 +272,10 @@ def merge_current_invoices_job(spark, d):
     return reports.changed_documents(*_refreshed(spark, d, "merge_current_invoices"))
 
 
+def check_amounts_job(spark, d):
+    return amounts.check_amounts(_t(spark, d, "invoices"), _t(spark, d, "ledger_changes"))
+
+
 def vat_summary_job(spark, d):
     return reports.vat_summary(_t(spark, d, "invoices"), _t(spark, d, "ledger_changes"))
 

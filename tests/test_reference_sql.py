@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from belegfluss.operators import accuracy, conflicts, correct, learn, reports
+from belegfluss.operators import accuracy, amounts, conflicts, correct, learn, reports
 from belegfluss.plans import jobs
 from tests.compare import assert_same
 
@@ -34,6 +34,7 @@ CASES = {
     "corrections_per_review": (jobs.corrections_per_review_job, learn.CORRECTIONS_PER_REVIEW_SQL),
     "learn_vendor_rules": (jobs.learn_vendor_rules_job, learn.LEARNED_VENDOR_RULES_SQL),
     "merge_current_invoices": (jobs.merge_current_invoices_job, reports.MERGED_SINCE_APRIL_2025_SQL),
+    "check_amounts": (jobs.check_amounts_job, amounts.CHECKED_AMOUNTS_SQL),
     "vat_summary": (jobs.vat_summary_job, reports.VAT_SUMMARY_SQL),
     "correction_effect": (jobs.correction_effect_job, accuracy.CORRECTION_EFFECT_SQL),
     "vendor_rule_conflicts": (jobs.vendor_rule_conflicts_job, conflicts.VENDOR_RULE_CONFLICTS_SQL),
