@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from belegfluss.functions.dates import iso_date
 from belegfluss.functions.numbers import loose_number, money_text
 from belegfluss.functions.text import strip, vendor_key
-from belegfluss.operators.learn import SQL_WS, render_field, sql_render, sql_strip
+from belegfluss.operators.learn import LEARNED_RULES_SQL, SQL_WS, render_field, sql_render, sql_strip
 from belegfluss.tables import DATE_FIELDS, FIELD_TYPES, NUMERIC_FIELDS, RULE_FIELDS
 
 REPLACE_AT = 0.6
@@ -193,6 +193,13 @@ def match_rules_fuzzy(extracted: DataFrame, rules: DataFrame, threshold: float =
         "seq", "field_type", "rule_seq", "similarity", "corrected_text", "confidence_score")
 
 
+def rule_candidates(values: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+    """Distinct values (``field_type``, ``value``, ``company``, ``as_of``) with every rule that matches
+    them exactly or closely; a rule that does both comes twice."""
+    columns = [*values.columns, *CANDIDATE]
+    return _equal(values, rules).select(*columns).unionByName(_similar(values, rules, threshold).select(*columns))
+
+
 def best_rule(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """One winner per (seq, field_type): highest confidence, then the
     lowest rule_seq; exact and fuzzy candidates compete equally.
@@ -201,9 +208,7 @@ def best_rule(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_T
     many invoices share (a usual tax rate, say) meets the rules only once."""
     same = ["field_type", "value", "company", "as_of"]
     values = field_values(extracted).where("present").select("seq", *same)
-    distinct = values.select(*same).distinct()
-    candidates = (_equal(distinct, rules).select(*same, *CANDIDATE)
-                  .unionByName(_similar(distinct, rules, threshold).select(*same, *CANDIDATE)))
+    candidates = rule_candidates(values.select(*same).distinct(), rules, threshold)
     order = F.struct(F.col("confidence_score"), -F.col("rule_seq"))
     winners = candidates.groupBy(*same).agg(F.max_by(F.struct(*CANDIDATE), order).alias("w"))
     return values.join(winners, same).select("seq", "field_type", "w.*")
@@ -286,7 +291,7 @@ def invoice_suggestions(extracted: DataFrame, rules: DataFrame, winners: DataFra
     return missing.unionByName(low)
 
 
-def _render_written(f: str, c: Column) -> Column:
+def written_text(f: str, c: Column) -> Column:
     if f in NUMERIC_FIELDS:
         return money_text(c)
     if f in DATE_FIELDS:
@@ -309,7 +314,7 @@ def fills(corrected: DataFrame, suggestions: DataFrame) -> DataFrame:
     holes = corrected.select("seq", F.inline(F.array(*items))).where("missing")
     joined = holes.join(suggestions.select("seq", "field_type", "suggestion"), ["seq", "field_type"])
     typed = F.coalesce(*[F.when(F.col("field_type") == f,
-                                _render_written(f, cast_to_field(f, F.col("suggestion"))))
+                                written_text(f, cast_to_field(f, F.col("suggestion"))))
                          for f in RULE_FIELDS])
     return (joined.select("seq", "field_type", typed.alias("value"))
             .where(F.col("value").isNotNull())
@@ -325,6 +330,15 @@ def fill_from_suggestions(extracted: DataFrame, rules: DataFrame) -> DataFrame:
     return fills(corrected, invoice_suggestions(extracted, rules, winners))
 
 
+def changed_values(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row for each value that differs between ledger rows and the same rows corrected and filled
+    (``after`` carries ``<field>_source``). Returns seq, doc_id, field_type, old_value, new_value, source."""
+    both = before.select("seq", F.struct(*RULE_FIELDS).alias("old")).join(after, "seq")
+    items = F.array(*[F.struct(F.lit(f).alias("field_type"), written_text(f, F.col(f"old.{f}")).alias("old_value"),
+                               written_text(f, F.col(f)).alias("new_value"), F.col(f"{f}_source").alias("source")) for f in RULE_FIELDS])
+    return both.select("seq", "doc_id", F.inline(items)).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def rule_usage(extracted: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: values it wins, and how many of those it would replace or
     only suggest."""
@@ -500,6 +514,10 @@ def _sql_written(f: str, x: str) -> str:
     return x
 
 
+def _as_written(f: str, x: str) -> str:
+    return f"strftime({x}, '%Y-%m-%d')" if f in DATE_FIELDS else f"{x}::VARCHAR"
+
+
 _WRITTEN = "CASE " + " ".join(
     f"WHEN h.field_type = '{f}' THEN {_sql_written(f, 's.suggestion')}" for f in RULE_FIELDS) + " END"
 
@@ -509,3 +527,18 @@ w AS (SELECT h.seq, h.field_type, {_WRITTEN} AS value
       FROM h JOIN ({INVOICE_SUGGESTIONS_SQL}) s USING (seq, field_type))
 SELECT seq, field_type, value, 0.75 AS confidence, 'suggested' AS source FROM w WHERE value IS NOT NULL
 """
+
+_OLD_AND_NEW = " UNION ALL ".join(
+    f"SELECT o.seq, o.doc_id, '{f}' AS field_type, {_as_written(f, f'o.{f}')} AS old_value, "
+    f"coalesce(w.value, {_as_written(f, f'c.{f}')}) AS new_value, CASE WHEN w.seq IS NULL THEN 'corrected' ELSE 'suggested' END AS source "
+    f"FROM o JOIN c USING (seq) LEFT JOIN w ON w.seq = o.seq AND w.field_type = '{f}'" for f in RULE_FIELDS)
+
+BACKFILLED_VALUES_SQL = f"""
+WITH learned AS ({LEARNED_RULES_SQL}),
+latest AS (SELECT * FROM invoices WHERE seq NOT IN (SELECT target_seq FROM ledger_changes WHERE kind = 'deleted')
+           QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1),
+o AS (SELECT * FROM latest WHERE record_kind = 'extracted'),
+c AS (WITH correction_rules AS (FROM learned), invoices AS (FROM o) SELECT * FROM ({CORRECTED_INVOICES_SQL})),
+w AS (WITH correction_rules AS (FROM learned), invoices AS (FROM o) SELECT * FROM ({FILLED_FROM_SUGGESTIONS_SQL}))
+SELECT * FROM ({_OLD_AND_NEW}) WHERE old_value IS DISTINCT FROM new_value
+"""

@@ -108,7 +108,8 @@ def corrections_per_review(reviews: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rules
 
-def _confidence(count: Column) -> Column:
+def confidence_of_count(count: Column) -> Column:
+    """Confidence of a rule that was learned from ``count`` corrections."""
     return F.round(F.least(F.lit(1.0), F.lit(0.7) + F.lit(0.25) * (count - 1)), 2)
 
 
@@ -167,7 +168,7 @@ def fold_rules(agg: DataFrame, prior_rules: DataFrame, keys: Sequence[str] = (),
         F.col("_last.corrected_text").alias("corrected_text"),
         F.col("_first.company_context").alias("company_context"),
         F.col("_n").alias("correction_count"),
-        _confidence(F.col("_n")).alias("confidence_score"),
+        confidence_of_count(F.col("_n")).alias("confidence_score"),
         F.col("_last_seq").alias("last_seq"),
         F.col("_last.created_at").alias("updated_at"), *keys, *carry)
     p = prior.alias("p").join(updates.alias("u"), ["rule_seq", *keys], "left")
@@ -178,7 +179,7 @@ def fold_rules(agg: DataFrame, prior_rules: DataFrame, keys: Sequence[str] = (),
         F.when(hit, F.col("u._last.corrected_text")).otherwise(F.col("p.corrected_text")).alias("corrected_text"),
         "p.company_context",
         F.when(hit, count).otherwise(F.col("p.correction_count")).alias("correction_count"),
-        F.when(hit, _confidence(count)).otherwise(F.col("p.confidence_score")).alias("confidence_score"),
+        F.when(hit, confidence_of_count(count)).otherwise(F.col("p.confidence_score")).alias("confidence_score"),
         F.when(hit, F.col("u._last_seq")).otherwise(F.col("p.last_seq")).alias("last_seq"),
         F.when(hit, F.col("u._last.created_at")).otherwise(F.col("p.updated_at")).alias("updated_at"),
         *keys, *carry)

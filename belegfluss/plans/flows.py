@@ -18,13 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belegfluss.operators.correct import (apply_winners, best_rule, fills, invoice_suggestions)
+from belegfluss.operators.correct import (apply_winners, best_rule, changed_values, fills, invoice_suggestions)
 from belegfluss.operators.extract import DEFAULT_PROFILE, VendorProfile, extract_invoices
 from belegfluss.operators.learn import (detect_corrections, frequent_false_positives,
                                         learn_rules, learning_checkpoints, merge_exclusion_terms,
                                         normalize_reviews, rule_history)
 from belegfluss.operators.pages import select_text_with_fallback
-from belegfluss.operators.reports import merge_current, newest_versions
+from belegfluss.operators.order import with_positions
+from belegfluss.operators.reports import current_invoices, merge_current, newest_versions
 from belegfluss.tables import EVENT_COLUMNS, FIELDS, LEDGER_COLUMNS, RULE_COLUMNS, RULE_FIELDS
 from belegfluss.versions import Tables
 from belegfluss.workspace import materialize
@@ -187,6 +188,28 @@ def process_reviews(reviews: DataFrame, tables: Tables, every: int = 5, min_coun
     return tables.commit({"ledger": appended, "ledger_changes": batch_changes, "quarantine": refused, "events": new_events}, replace)
 
 
+def backfill_corrections(tables: Tables) -> tuple[DataFrame, Tables]:
+    """Correct and fill the unreviewed current invoices of the ledger with the rules as they are now.
+
+    ``tables`` holds ``ledger``, ``ledger_changes`` and ``rules``. Each invoice that changes gets a new version,
+    numbered after all others, with its other values and its time as they were; reviewed, deleted and
+    replaced rows stay as they are. Returns the changed values and the next version of the tables."""
+    work = f"{tables.root}/work/{tables.version + 1}"
+    ledger, changes = tables.read("ledger"), tables.read("ledger_changes")
+    current = current_invoices(ledger, changes, ledger.columns).where(F.col("record_kind") == "extracted")
+    # Ledgers keep no confidence of the invoice type.
+    current = materialize(current.withColumn("invoice_type_confidence", F.lit(None).cast("double")), f"{work}/current")
+    improved = materialize(correct_and_fill(current, tables.read("rules"), f"{work}/rules"), f"{work}/improved")
+    changed = materialize(changed_values(current, improved), f"{work}/changed")
+
+    rows = improved.join(changed.select("seq").distinct(), "seq", "left_semi").select(*[c for c in ledger.columns if c in improved.columns])
+    top = ledger.select("seq").unionByName(changes.select("seq")).agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    versions = (with_positions(rows, [F.col("seq").asc()], "_new").withColumn("seq", top + F.col("_new")).drop("_new"))
+    versions = materialize(versions, f"{work}/versions")
+    log = versions.select("seq", F.lit("extracted").alias("kind"), F.col("seq").alias("target_seq"))
+    return changed, tables.commit({"ledger": versions, "ledger_changes": log}, {})
+
+
 def feedback_replay(doc_text: DataFrame, reviews: DataFrame, prior_rules: DataFrame, terms: DataFrame,
                     period: str = "quarter", profile: VendorProfile = DEFAULT_PROFILE,
                     work_dir: str | None = None) -> DataFrame:

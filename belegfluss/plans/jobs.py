@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belegfluss import versions
-from belegfluss.operators import accuracy, amounts, conflicts, correct, evidence, extract, learn, pages, reports
+from belegfluss.operators import accuracy, amounts, conflicts, correct, evidence, extract, learn, line_items, pages, reports, rule_upkeep
 from belegfluss.operators.exclusion import drop_excluded_candidates
 from belegfluss.operators.order import lower_median
+from belegfluss.operators.review_queue import review_queue
 from belegfluss.plans import flows
 from belegfluss.sources import files, sinks, stores
 from belegfluss.streaming import streams
@@ -225,8 +226,37 @@ def extract_from_pages_job(spark, d):
                                     work_dir=run_dir(spark, "extract_from_pages"))
 
 
+def backfill_corrections_job(spark, d):
+    root = run_dir(spark, "backfill_corrections")
+    rules = f"{root}/learned_rules"
+    materialize(learn.learn_rules(_t(spark, d, "correction_events"), _t(spark, d, "correction_rules")), rules)
+    tables = versions.start(spark, root, {"ledger": table_path(d, "invoices"), "ledger_changes": table_path(d, "ledger_changes"), "rules": rules})
+    return flows.backfill_corrections(tables)[0]
+
+
+def retire_harmful_rules_job(spark, d):
+    out, rules = run_dir(spark, "retire_harmful_rules"), _t(spark, d, "correction_rules")
+    judged = materialize(rule_upkeep.retire_harmful_rules(_t(spark, d, "invoices"), rules, out), f"{out}/judged")
+    rules.join(judged.where("retired_in_round IS NOT NULL"), "rule_seq", "left_anti").write.parquet(f"{out}/rules")
+    return judged
+
+
+def consolidate_rules_job(spark, d):
+    out, rules, snaps = run_dir(spark, "consolidate_rules"), _t(spark, d, "correction_rules"), _t(spark, d, "store_snapshots")
+    usable, unusable = stores.stored_corrections(snaps)
+    stores.unreadable(snaps, "ledger").write.parquet(f"{out}/unreadable_stores")
+    unusable.write.parquet(f"{out}/unusable_corrections")
+    merged = materialize(rule_upkeep.consolidate_rules(usable, rules), f"{out}/merged")
+    rule_upkeep.as_rules(merged, rules).write.parquet(f"{out}/rules")
+    return merged.select(*rule_upkeep.IDENTITY, "corrected_text", "correction_count", "confidence_score", "updated_at", "n_rules")
+
+
 # ---------------------------------------------------------------- reports
 
+def review_queue_job(spark, d):
+    return review_queue(_t(spark, d, "invoices"), _t(spark, d, "ledger_changes"))
+
+
 def ledger_stats_job(spark, d):
     return reports.ledger_stats(_t(spark, d, "invoices"), _t(spark, d, "ledger_changes"),
                                 _t(spark, d, "correction_rules"))
@@ -323,6 +353,10 @@ def flatten_table_rows_job(spark, d):
     return pages.flatten_table_rows(_t(spark, d, "doc_pages"))
 
 
+def extract_line_items_job(spark, d):
+    return line_items.extract_line_items(_t(spark, d, "doc_pages"))
+
+
 def assemble_document_text_job(spark, d):
     return pages.assemble_document_text(_t(spark, d, "doc_pages"))
 
