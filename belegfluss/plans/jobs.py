@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belegfluss import versions
-from belegfluss.operators import accuracy, amounts, conflicts, correct, evidence, extract, learn, line_items, pages, reports, rule_upkeep
+from belegfluss.operators import accuracy, amounts, conflicts, correct, evidence, extract, learn, line_items, pages, places, reports, rule_upkeep
 from belegfluss.operators.exclusion import drop_excluded_candidates
 from belegfluss.operators.order import lower_median
 from belegfluss.operators.review_queue import review_queue
@@ -226,6 +226,20 @@ def extract_from_pages_job(spark, d):
                                     work_dir=run_dir(spark, "extract_from_pages"))
 
 
+LEARN_UNTIL = "2025-07-01 00:00:00+00:00"
+"""Reviews before this moment teach where values stand; later ones test it."""
+
+
+def learn_extraction_job(spark, d):
+    out, docs = run_dir(spark, "learn_extraction"), _t(spark, d, "doc_text")
+    reviewed = learn.normalize_reviews(_t(spark, d, "reviews")).where("is_valid")
+    pairs = materialize(places.reviewed_texts(docs, reviewed), f"{out}/reviewed_texts")
+    early = F.col("recorded_at") < F.lit(LEARN_UNTIL).cast("timestamp")
+    learned = materialize(places.learn_places(pairs.where(early)), f"{out}/places")
+    places.reading_accuracy(pairs.where(~early), learned).write.parquet(f"{out}/accuracy")
+    return places.read_places(docs, learned)
+
+
 def backfill_corrections_job(spark, d):
     root = run_dir(spark, "backfill_corrections")
     rules = f"{root}/learned_rules"
