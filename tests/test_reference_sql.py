@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from belegfluss.operators import accuracy, amounts, conflicts, correct, learn, reports
+from belegfluss.operators import accuracy, amounts, conflicts, correct, learn, reports, review_queue, rule_upkeep
 from belegfluss.plans import jobs
 from tests.compare import assert_same
 
@@ -47,6 +47,9 @@ CASES = {
     "rule_usage": (jobs.rule_usage_job, correct.RULE_USAGE_SQL),
     "missing_field_counts": (jobs.missing_field_counts_job, correct.MISSING_FIELD_COUNTS_SQL),
     "apply_corrections": (jobs.apply_corrections_job, correct.CORRECTED_INVOICES_SQL),
+    "review_queue": (jobs.review_queue_job, review_queue.REVIEW_QUEUE_SQL),
+    "consolidate_rules": (jobs.consolidate_rules_job, rule_upkeep.CONSOLIDATED_RULES_SQL),
+    "backfill_corrections": (jobs.backfill_corrections_job, correct.BACKFILLED_VALUES_SQL),
     "fill_from_suggestions": (jobs.fill_from_suggestions_job, correct.FILLED_FROM_SUGGESTIONS_SQL),
 }
 
