@@ -42,9 +42,11 @@ class VendorProfile:
     markers: case-insensitive substrings that, in the first 20 lines, mark
         the marketplace layout (vendor name in the header only).
     marketplace_names: exact vendor names tried first for the company.
+    product_words: words that mark an item line where no other form is found.
     """
     markers: tuple[str, ...] = ("waldmeister",)
     marketplace_names: tuple[str, ...] = ("Waldmeister Versand GmbH",)
+    product_words: tuple[str, ...] = ("tee", "energie", "bio", "XXL", "guayusa")
     marker_lines: int = 20
     top_lines: int = 15
     bottom_lines: int = 25
@@ -55,10 +57,14 @@ DEFAULT_PROFILE = VendorProfile()
 # Legal forms that end a company name.
 LEGAL_FORMS = ["GmbH", "AG", "UG", "OHG", "KG", "e.V.", "Inc.", "Ltd.", "Corp."]
 # Words of priced lines that are charges or sums, not items.
-CHARGE_WORDS = ["netto", "brutto", "gesamt", "summe", "zwischensumme", "subtotal", "total", "mwst", "ust", "vat",
-                "zahlen", "betrag", "versand", "porto", "rabatt", "skonto", "anzahlung", "guthaben"]
+CHARGE_WORDS = ["netto", "brutto", "gesamt", "subtotal", "total", "mwst", "ust", "vat", "zu zahlen", "versand", "porto",
+                "rabatt", "skonto", "anzahlung", "guthaben"]
+# Ends of compound words that make a line a charge or sum, as in Rechnungsbetrag.
+CHARGE_ENDINGS = ["betrag", "summe", "preis", "kosten", "gebühr", "steuer"]
 # Words in the heading of an item table.
 HEADING_WORDS = ["bezeichnung", "artikel", "beschreibung", "leistung"]
+# What stands before the name of a marketplace's seller.
+SELLER_LABEL = "Verkauft von"
 # The sentence that states the service date equals the invoice date.
 SAME_DATE_SENTENCE = "rechnungsdatum entspricht dem leistungsdatum"
 
@@ -349,49 +355,76 @@ def service_date_columns(text: Column, invoice_date: Column, L: Layers | None =
 # ---------------------------------------------------------------- description
 
 _PRICE = r" ?[|]? ?(?:€|EUR)? ?\d[\d.]*,\d\d ?(?:€|EUR)?$"
-_CHARGE = r"(?iuU)(?<!\w)(?:" + "|".join(CHARGE_WORDS) + r")|versandkosten"
-_HEADING = r"(?iuU)(?:" + "|".join(HEADING_WORDS) + r")"
+_QUANTITY = r" \d+ (?:St|Stk)\.$"
+_CHARGE = rf"(?iuU)(?:\b{_alt(CHARGE_WORDS)}|{_alt(CHARGE_ENDINGS)})\b"
+# A heading, not the label of a number or date (Artikel-Nr., Leistungsdatum).
+_HEADING = rf"(?iuU){_alt(HEADING_WORDS)}(?![\w-]| Nr)"
 
 
-def item_name(line: Column) -> Column:
-    """Name of the item on a line of a table or list: the first cell with a
-    word in it, without the price after it and the position or article number before it."""
-    unpriced = F.regexp_replace(line, _PRICE, "")
-    cell = F.filter(F.split(unpriced, "[|]"), lambda c: c.rlike(r"(?U)\p{L}{2}"))
-    return F.trim(F.regexp_replace(F.trim(F.get(cell, F.lit(0))), r"^[\d.#]+ ", ""))
+def _heading(rows: Column) -> Column:
+    """The first heading of an item table: its line, its number of cells and the cell that heads the names (from 1)."""
+    def place(line: Column, i: Column) -> Column:
+        cells = F.split(line, "[|]")
+        return F.when(line.rlike(_HEADING) & ~line.rlike(_PRICE), F.struct(
+            i.alias("at"), F.size(cells).alias("cells"), F.array_position(F.transform(cells, lambda c: c.rlike(_HEADING)), True).alias("name")))
+
+    return F.array_min(F.transform(rows, place))
+
+
+def item_name(line: Column, heading: Column) -> Column:
+    """Name of the item on a line of a table or list: the cell below the heading of the names if the line has
+    as many cells as the heading, else the first cell with a word in it. The price after
+    the name, a number of pieces and the position or article number before it are left out."""
+    word = r"(?U)\p{L}{2}"
+    cells = F.split(line, "[|]")
+    headed = F.when(F.size(cells) == heading["cells"], F.get(cells, (heading["name"] - 1).cast("int")))
+    cell = F.filter(F.concat(F.array(headed), F.split(F.regexp_replace(line, _PRICE, ""), "[|]")), lambda c: c.rlike(word))
+    return F.trim(F.regexp_replace(F.trim(F.get(cell, F.lit(0))), rf"^[\d.#]+ |{_PRICE}|{_QUANTITY}", ""))
 
 
 #: Shortest item name that counts, and the characters of a name that are kept.
 MIN_ITEM, MAX_ITEM = 9, 80
 
 
-def items(text: Column, L: Layers) -> Column:
-    """Item lines of the invoice: rank, at (the line) and name.
+def items(text: Column, L: Layers, profile: VendorProfile = DEFAULT_PROFILE) -> Column:
+    """Item lines of the invoice: place, at (the line), name and rank.
+
+    The rank tells the form of the line. With a price at its end: a row of a table (1), a line that starts with an
+    article number (2), another line (3). Without one: the line below a table's heading (4), the line below the seller of a
+    marketplace, if it has a number after the name (5), an article number with a name and a quantity (6), a row
+    of a table (7), and a line with a product word and no company on it (8). Charges and sums are no items.
 
-    An item line ends in a price and is no charge or sum. Rows of a table
-    (rank 1) come before lines that start with an article number (2) and other
-    priced lines (3); without any, the line below a table's heading counts (4).
-    Each line is read once, in time linear in its length."""
+    Priced lines below a heading form one list, whatever their forms, and come first (place 0);
+    otherwise forms are preferred by rank. Each line is read once, in time linear in its length."""
     rows = L.keep(F.transform(F.split(text, "\r?\n"), lambda x: F.trim(F.regexp_replace(x, r"(?U)\s+", " "))), 0)
+    heading = L.keep(_heading(rows), 1)
 
     def form(line: Column, i: Column) -> Column:
-        below = F.get(rows, i - 1).rlike(_HEADING)
-        return (F.when(line.rlike(_PRICE) & ~line.rlike(_CHARGE),
-                       F.when(line.contains("|"), 1).when(line.rlike(r"^\d{4,} "), 2).otherwise(3))
-                .when(F.coalesce(below, F.lit(False)) & ~line.rlike(_CHARGE), 4))
-
-    return L.keep(F.filter(F.transform(rows, lambda line, i: F.struct(
-        form(line, i).alias("rank"), i.alias("at"), item_name(line).alias("name"))), lambda x: x["rank"].isNotNull()), 1)
-
-
-def description_columns(text: Column, pats: dict, L: Layers | None = None) -> tuple[Column, Column, Column]:
+        found = (F.when(line.rlike(_PRICE), F.when(line.contains("|"), 1).when(line.rlike(r"^\d{4,} "), 2).otherwise(3))
+                 .when(i == heading["at"], None).when(i == heading["at"] + 1, 4)
+                 .when(line.rlike(r"^\p{L}.{19,} \d") & F.get(rows, i - 1).startswith(SELLER_LABEL), 5)
+                 .when(line.rlike(r"^\d{4,} \p{L}.* \d"), 6)
+                 .when(line.contains("|"), 7))
+        if not profile.product_words:
+            return found
+        return found.when(line.rlike(rf"(?iu){_alt(profile.product_words)}") & ~line.rlike(_LEGAL), 8)
+
+    ranked = F.filter(F.transform(rows, lambda line, i: F.struct(form(line, i).alias("rank"), i.alias("at"), line.alias("line"))),
+                      lambda x: x["rank"].isNotNull() & ~x["line"].rlike(_CHARGE))
+    return L.keep(F.transform(ranked, lambda x: F.struct(
+        F.when((x["at"] > heading["at"]) & (x["rank"] < 4), 0).otherwise(x["rank"]).alias("place"), x["at"].alias("at"),
+        item_name(x["line"], heading).alias("name"), x["rank"].alias("rank"))), 2)
+
+
+def description_columns(text: Column, pats: dict, L: Layers | None = None,
+                        profile: VendorProfile = DEFAULT_PROFILE) -> tuple[Column, Column, Column]:
     """(description, confidence, rank) of the first item on the invoice (see ``items``).
     Names shorter than MIN_ITEM or with an exclusion term are passed over."""
     L = L or Layers()
-    good = L.keep(F.filter(items(text, L), lambda x: (F.length(x["name"]) >= MIN_ITEM)
-                           & ~is_excluded(x["name"], pats["description"])), 2)
-    best = L.keep(F.array_min(good), 3)
-    value = L.keep(F.substring(best["name"], 1, MAX_ITEM), 4)
+    good = L.keep(F.filter(items(text, L, profile), lambda x: (F.length(x["name"]) >= MIN_ITEM)
+                           & ~is_excluded(x["name"], pats["description"])), 3)
+    best = L.keep(F.array_min(good), 4)
+    value = L.keep(F.substring(best["name"], 1, MAX_ITEM), 5)
     return value, _description_confidence(value), best["rank"].cast("int")
 
 
@@ -438,8 +471,8 @@ def names_by_terms(doc_text: DataFrame, terms: DataFrame, profile: VendorProfile
         return [matches(r, p, next(at)) for r, p in company_patterns(profile)]
 
     found = vendors(z["bottom"], "company_bottom", ~z["marker_route"]) + vendors(z["top"], "company_top", F.lit(True))
-    found.append(F.transform(items(text, L), lambda x: F.struct(
-        F.lit("description").alias("list_name"), x["name"].alias("value"), x["rank"].alias("rank"), x["rank"].alias("place"), x["at"].alias("line"))))
+    found.append(F.transform(items(text, L, profile), lambda x: F.struct(
+        F.lit("description").alias("list_name"), x["name"].alias("value"), x["rank"].alias("rank"), x["place"].alias("place"), x["at"].alias("line"))))
     listed = F.flatten(F.transform(F.array(*found), lambda each: F.coalesce(each, F.array().cast(
         "array<struct<list_name: string, value: string, rank: int, place: int, line: int>>"))))
     named = F.filter(listed, lambda x: (x["value"] != "") & ((x["list_name"] != "description") | (F.length(x["value"]) >= MIN_ITEM)))
@@ -519,7 +552,7 @@ def extract_description(doc_text: DataFrame, terms: DataFrame,
         return names_by_terms(doc_text, terms, profile).select(
             "seq", name.alias("description"), _description_confidence(name).alias("confidence"), F.col("description.rank").alias("pattern_rank"))
     L = Layers()
-    v, c, r = description_columns(F.col("text"), list_patterns(terms), L)
+    v, c, r = description_columns(F.col("text"), list_patterns(terms), L, profile)
     return _per_seq(doc_text, L, [v.alias("description"), c.alias("confidence"),
                                   r.alias("pattern_rank")])
 
@@ -568,7 +601,7 @@ def extract_invoices(doc_text: DataFrame, terms: DataFrame,
     else:
         pats = list_patterns(terms)
         company, company_c, _ = company_columns(text, pats, profile, L)
-        desc, desc_c, _ = description_columns(text, pats, L)
+        desc, desc_c, _ = description_columns(text, pats, L, profile)
     number, number_c, _ = number_columns(text, L)
     date, date_c, _ = date_columns(text, L)
     sdate, sdate_c, _ = service_date_columns(text, date, L)

@@ -18,6 +18,13 @@ ITEMS = [
     ("Beschreibung\nWartung im Juli\nSumme 80,00 €", "Wartung im Juli", 4),
     ("Versandkosten 3,95 €\nZwischensumme 10,00 €\nUSt. 19% 1,90 €", None, None),
     ("Tee 4,00 €\n2 | Geheimer Posten | 9,00 €\n3 | Grüner Stuhl | 9,00 €", "Grüner Stuhl", 1),
+    ("Pos | Bezeichnung | Preis\n4711007 Blaue Lampe 12 W 19,90 €\n2 | Roter Ordner | 4,00 €", "Blaue Lampe 12 W", 2),
+    ("Nr | Code | Bezeichnung | Preis\n1 | ABC-LANG-7 | Versandkarton groß | 4,00 €", "Versandkarton groß", 1),
+    ("Leistungsdatum: 1.2.2025\nMusterweg 12 b\nRechnungsbetrag: 7,00 €", None, None),
+    ("Verkauft von Muster & Söhne\nFaltbare Gießkanne aus Blech 5 Liter\nDanke", "Faltbare Gießkanne aus Blech 5 Liter", 5),
+    ("471100 Gelbe Kreide 12 St.", "Gelbe Kreide", 6),
+    ("Pos | Artikel | Menge\n\n1 | Gelbe Kreide | 12 St.", "Gelbe Kreide", 7),
+    ("Muster Energie GmbH\nLoser Kräutertee", "Loser Kräutertee", 8),
     ("", None, None),
     ("ab " * 7_000 + "9,00 €", ("ab " * 27)[:80], 3),
 ]
