@@ -216,6 +216,22 @@ def test_exact_copies(docs, keep, best):
         assert r.text_sha256 == hashlib.sha256((TEXTS[i] or "").encode()).hexdigest()
 
 
+@pytest.mark.parametrize("keep, best", [("smallest", min), ("largest", max)])
+def test_copies_meet_across_runs_and_batches(spark, keep, best):
+    """A text that half of all rows have, pairs of texts, repeated rows and null ids, over more rows than a batch holds."""
+    rows = spark.range(0, 36_000, 1, 3).select(
+        F.when(F.col("id") % 1000 != 7, F.col("id")).alias("doc_id"),
+        F.when(F.col("id") % 2 == 0, "same").otherwise((F.col("id") % 14_999).cast("string")).alias("text"))
+    rows = rows.union(rows.where("doc_id = 11"))
+    groups = {}
+    for r in rows.collect():
+        groups.setdefault(r.text, []).append(r.doc_id)
+    keep_id = {t: best([i for i in ids if i is not None], default=None) for t, ids in groups.items()}
+    want = sorted((str(i), str(keep_id[t]), len(ids), i == keep_id[t]) for t, ids in groups.items() for i in ids)
+    assert sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in copies.mark_copies(rows, keep=keep).collect()) == want
+    assert copies.mark_copies(rows.where("false"), keep=keep).isEmpty()
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_copies(docs, size):
     sets, group = {}, {}
