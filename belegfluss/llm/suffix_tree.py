@@ -94,13 +94,16 @@ def inside(rows: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(rows[:max(0, len(rows) - size + 1)] == rows[size - 1:])
 
 
-def _sieve(keys: DataFrame, tokens: int) -> np.ndarray:
+def _sieve(keys: DataFrame, tokens: int, path: str) -> np.ndarray:
     """A bit for each value of the column ``key``; other keys may share it.
-    There are about as many bits as ``tokens``, up to a bound."""
+    There are about as many bits as ``tokens``, up to a bound. They go through a
+    table at ``path``, so that what was shuffled for them is deleted at once."""
     bits = min(SIEVE_BITS, max(16, tokens.bit_length()))
-    rows = (keys.select(F.shiftright(F.col("key").bitwiseAND((1 << bits) - 1), 6).cast("int").alias("at"),
-                        F.expr("shiftleft(1L, cast(key & 63 AS int))").alias("bit"))
-            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    found = (keys.select(F.shiftright(F.col("key").bitwiseAND((1 << bits) - 1), 6).cast("int").alias("at"),
+                         F.expr("shiftleft(1L, cast(key & 63 AS int))").alias("bit"))
+             .groupBy("at").agg(F.bit_or("bit").alias("bits")))
+    rows = settle(found, path).toArrow()
+    release(keys.sparkSession, path)
     sieve = np.zeros(1 << (bits - 6), np.uint64)
     sieve[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return sieve
@@ -208,20 +211,23 @@ def learn(texts: DataFrame, text: str = "text", depth: int = 2, min_share: float
     root = F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).cast("float")
     shorter = vocabulary.select("key", "n", root.alias("root"), none.alias("gain"))
     for size in range(2, depth + 2):
-        shared = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= min_count), tokens))
+        shared = spark.sparkContext.broadcast(_sieve(shorter.where(F.col("n") >= min_count), tokens, f"{folder}/bits{size}"))
         counted = settle(_count(texts, text, size, parts, shared, min_count), f"{folder}/counted{size}")
         shared.destroy()
         lasts = shorter.select(F.col("key").alias("suffix"), "root", F.col("gain").alias("lower"))
         rows = counted.join(lasts, "suffix").withColumn("q", F.pow(F.lit(10.0), F.col("root") + F.col("lower")))
         contexts = settle(_contexts(rows, shorter, min_divergence), f"{folder}/contexts{size}")
-        shorter = settle(_sequences(rows, contexts), f"{folder}/{size}")
+        sequences = _sequences(rows, contexts)
+        if size > depth:  # no longer ones build on these, so only what they add is of use
+            sequences = sequences.where("more IS NOT NULL").select("key", "n", "more")
+        shorter = settle(sequences, f"{folder}/{size}")
         release(spark, f"{folder}/counted{size}")
         base = F.lit(0.0).alias("base")
         values = (values.unionByName(shorter.where("more IS NOT NULL").select("key", "n", base, F.col("more").alias("gain")))
                   .unionByName(contexts.select("key", "n", base, F.col("factor").alias("gain"))))
     often = F.col("n") >= min_share * tokens
     keys, base, gains = _summed(values.where(often).toArrow())
-    return Tree(tokens, distinct, depth, parts, keys, base, gains, _sieve(values.where(~often), tokens)), values.where(~often)
+    return Tree(tokens, distinct, depth, parts, keys, base, gains, _sieve(values.where(~often), tokens, f"{folder}/bits")), values.where(~often)
 
 
 def _summed(values: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
