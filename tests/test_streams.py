@@ -6,7 +6,7 @@ from pyspark.sql import Window, functions as F
 
 from belegfluss import versions
 from belegfluss.operators.learn import learn_rules, normalize_reviews
-from belegfluss.plans import flows
+from belegfluss.plans import flows, jobs
 from belegfluss.streaming import streams
 from belegfluss.tables import LEDGER_COLUMNS, RULE_COLUMNS
 from tests.compare import rows_of
@@ -63,6 +63,23 @@ def test_stream_reviews_appends_each_review_once(spark, sf001, tmp_path):
     assert got.count() == got.select("seq").distinct().count()
 
 
+def tables_of_parts(spark, schemas_from, folder, **tables):
+    """A folder of tables with the given rows, each table being a folder of several files."""
+    for name, rows in tables.items():
+        schema = spark.read.parquet(f"{schemas_from}/{name}.parquet").schema
+        rows = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+        rows.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_documents_stream_from_a_table_of_several_files(spark, sf0001, tmp_path):
+    # Made-up documents.
+    docs = [{"seq": i, "doc_id": i, "filename": f"{i}.pdf", "text": f"Muster GmbH\nRechnungs-Nr.: RE-{i}\nGesamt 1{i},00 €"} for i in range(9)]
+    folder = tables_of_parts(spark, sf0001, tmp_path, doc_text=docs, correction_rules=[], exclusion_terms=[])
+    got = jobs.stream_invoices_job(spark, folder).collect()
+    assert sorted((r.seq, int(r.total_amount)) for r in got) == [(i, 10 + i) for i in range(9)]
+
+
 def test_a_replayed_batch_of_documents_keeps_its_rules(spark, sf0001, tmp_path):
     table = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
     docs, events, prior, terms = table("doc_text").limit(60).cache(), table("correction_events").cache(), table("correction_rules"), table("exclusion_terms")
