@@ -80,6 +80,15 @@ def test_documents_stream_from_a_table_of_several_files(spark, sf0001, tmp_path)
     assert sorted((r.seq, int(r.total_amount)) for r in got) == [(i, 10 + i) for i in range(9)]
 
 
+def test_reviews_stream_from_a_table_of_several_files(spark, sf0001, tmp_path):
+    # Made-up reviews; the first is already in the ledger.
+    reviews = [{"seq": i, "doc_id": i, "filename": f"{i}.pdf", "company": "Muster GmbH", "number": f"RE-{i}", "date": "2025-01-02",
+                "description": "Tee", "net_amount": "10.00", "tax_rate": "19.0", "total_amount": "11.90"} for i in range(9)]
+    folder = tables_of_parts(spark, sf0001, tmp_path, reviews=reviews, invoices=[{"seq": 0, "doc_id": 0}])
+    got = jobs.stream_reviews_job(spark, folder).collect()
+    assert sorted((r.seq, r.number) for r in got) == [(i, f"RE-{i}") for i in range(1, 9)]
+
+
 def test_a_replayed_batch_of_documents_keeps_its_rules(spark, sf0001, tmp_path):
     table = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
     docs, events, prior, terms = table("doc_text").limit(60).cache(), table("correction_events").cache(), table("correction_rules"), table("exclusion_terms")
