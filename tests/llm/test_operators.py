@@ -6,16 +6,18 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from belegfluss.llm import (best_fit, chat, copies, harmonic, lines, mixing, near_copies, private_data, repeats, suffix_tree,
+from belegfluss.llm import (best_fit, chat, components, copies, harmonic, lines, mixing, near_copies, private_data, repeats, suffix_tree,
                             token_ids)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -330,3 +332,21 @@ def test_near_copies_lose_no_link_across_blocks(spark, monkeypatch):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = by_id(near_copies.group_near_copies(rows, size=2))
     assert [got[i].component_id for i in range(len(texts))] == group
+
+
+def test_many_near_copies_need_few_links(spark, monkeypatch):
+    """Made-up texts that all differ in one word of 200: a round finds at most two links for each, however many lists they share."""
+    counts, connect_more = [], near_copies.connect_more
+    monkeypatch.setattr(near_copies, "connect_more", lambda found, links, folder: counts.append(links.count()) or connect_more(found, links, folder))
+    words = [f"w{k}" for k in range(200)]
+    rows = [(i, " ".join([*words[:i], f"neu{i}", *words[i + 1:]])) for i in range(150)]
+    got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 150 and {r.component_id for r in got} == {0}
+    assert counts and max(counts) <= 2 * len(rows)
+
+
+def test_later_links_join_groups(spark, tmp_path):
+    links = lambda *pairs: spark.createDataFrame(pairs, "a long, b long")
+    found = components.connect_more(None, links((5, 6), (6, 7), (2, 3), (20, 21)), str(tmp_path / "1"))
+    found = components.connect_more(found, links((3, 7), (8, 9), (1, 9), (6, 8)), str(tmp_path / "2"))
+    assert dict(found.collect()) == {i: 1 for i in (1, 2, 3, 5, 6, 7, 8, 9)} | {20: 20, 21: 20}
