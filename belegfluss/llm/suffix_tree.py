@@ -41,6 +41,8 @@ DISCOUNT = 0.5
 SIEVE_BITS = 28
 #: Tokens of the corpus for each part that is counted or looked up at once, and the fewest parts.
 PART_TOKENS, LEAST_PARTS = 1 << 21, 64
+#: Texts are split into words in parts of about this many bytes.
+SPLIT_BYTES = 1 << 19
 #: Texts are scored in this many turns, so that only a part of their sequences is on disk at once.
 TURNS = 3
 
@@ -77,6 +79,13 @@ def tokens_of(words: Words, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.insert(words.rows, words.first[1:], np.arange(n_rows))
 
 
+def tokens_in(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all texts and the row of each. Splitting takes many times a text's
+    own size in memory, so it works on a part of the texts at a time."""
+    found = [(start, *tokens_of(split_words(part, lower=True), len(part))) for start, part in slices(texts, SPLIT_BYTES)]
+    return np.concatenate([tokens for _, tokens, _ in found]), np.concatenate([start + rows for start, _, rows in found])
+
+
 def join_keys(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     """Key of each sequence, from the keys of its parts without the last and without the first token."""
     return mix(prefix * _STEP + suffix)
@@ -131,7 +140,7 @@ def _count(texts: DataFrame, text: str, size: int, parts: int, shared: Broadcast
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, piece in slices(batch.column(0)):
-                tokens, rows = tokens_of(split_words(piece, lower=True), len(piece))
+                tokens, rows = tokens_in(piece)
                 shorter = sequence_keys(tokens, size - 1)
                 may = _sifted(shared.value, shorter)
                 at = inside(rows, size)
@@ -159,7 +168,7 @@ def _count_words(texts: DataFrame, text: str) -> DataFrame:
         tally = Tally(lambda k, n: pa.RecordBatch.from_arrays([signed(k), pa.array(n)], ["key", "n"]))
         for batch in batches:
             for _, piece in slices(batch.column(0)):
-                yield from tally.add(tokens_of(split_words(piece, lower=True), len(piece))[0])
+                yield from tally.add(tokens_in(piece)[0])
         yield from tally.rest()
 
     return texts.select(text).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -256,20 +265,26 @@ def score(documents: DataFrame, tree: Tree, values: DataFrame, key: str = "doc_i
         for batch in batches:
             for start, piece in slices(batch.column(1)):
                 ids = batch.column(0).slice(start, len(piece))
-                tokens, rows = tokens_of(split_words(piece, lower=True), len(piece))
-                found = [(sequence_keys(tokens, size)[at], rows[at]) for size in range(1, tree.depth + 2) for at in [inside(rows, size)]]
-                keys, of = (np.concatenate(x) for x in zip(*found))
-                at = find(tree.keys, keys)
-                seen = at >= 0
-                direct = [np.bincount(rows, minlength=len(piece)), *added(of[seen], at[seen], tree.base, tree.gains, len(piece))]
-                rest = np.flatnonzero(~seen)
-                rest = rest[_sifted(tree.sieve, keys[rest])]
-                rest = rest[np.argsort(keys[rest])]
+                tokens, rows = tokens_in(piece)
+                direct, rest = np.zeros((4, len(piece))), []
+                direct[0] = np.bincount(rows, minlength=len(piece))
+                for size in range(1, tree.depth + 2):
+                    at = inside(rows, size)
+                    keys, of = sequence_keys(tokens, size)[at], rows[at]
+                    at = find(tree.keys, keys)
+                    seen = at >= 0
+                    direct[1:] += added(of[seen], at[seen], tree.base, tree.gains, len(piece))
+                    may = np.flatnonzero(~seen)
+                    may = may[_sifted(tree.sieve, keys[may])]
+                    rest.append((keys[may], of[may]))
+                keys, of = (np.concatenate(x) for x in zip(*rest))
+                order = np.argsort(keys)
+                keys, of = keys[order], of[order]
                 # What is known here goes with the first token's part, which spreads it.
-                out = [(int(mix(tokens[:1] + np.uint64(len(tokens)))[0] % np.uint64(tree.parts)), b"", b"", ids, np.array(direct, float).T.tobytes())]
-                for part, s in _dealt(keys[rest], tree.parts):
-                    own, local = np.unique(of[rest[s]], return_inverse=True)
-                    out.append((part, keys[rest[s]].tobytes(), local.astype(np.int32).tobytes(), ids.take(pa.array(own)), bytes(32 * len(own))))
+                out = [(int(mix(tokens[:1] + np.uint64(len(tokens)))[0] % np.uint64(tree.parts)), b"", b"", ids, direct.T.tobytes())]
+                for part, s in _dealt(keys, tree.parts):
+                    own, local = np.unique(of[s], return_inverse=True)
+                    out.append((part, keys[s].tobytes(), local.astype(np.int32).tobytes(), ids.take(pa.array(own)), bytes(32 * len(own))))
                 part, wanted, local, owners, known = zip(*out)
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, owners)]), pa.int32()), pa.concat_arrays(owners))
                 yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(wanted, pa.binary()), pa.array(local, pa.binary()), lists,

@@ -350,3 +350,14 @@ def test_later_links_join_groups(spark, tmp_path):
     found = components.connect_more(None, links((5, 6), (6, 7), (2, 3), (20, 21)), str(tmp_path / "1"))
     found = components.connect_more(found, links((3, 7), (8, 9), (1, 9), (6, 8)), str(tmp_path / "2"))
     assert dict(found.collect()) == {i: 1 for i in (1, 2, 3, 5, 6, 7, 8, 9)} | {20: 20, 21: 20}
+
+
+def test_splitting_many_texts_takes_little_memory():
+    texts = pa.array([None, "", *["Ein Satz mit sechs Worten hier\n" * 100] * 1200])
+    suffix_tree.tokens_in(texts)
+    tracemalloc.start()
+    tokens, rows = suffix_tree.tokens_in(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(tokens) == 2 + 1200 * 601 and np.bincount(rows).tolist() == [1, 1, *[601] * 1200]
+    assert peak < 64 << 20
