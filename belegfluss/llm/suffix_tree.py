@@ -45,6 +45,8 @@ PART_TOKENS, LEAST_PARTS = 1 << 21, 64
 SPLIT_BYTES = 1 << 19
 #: Texts are scored in this many turns, so that only a part of their sequences is on disk at once.
 TURNS = 3
+#: Sequences of a slice of texts are summed where more than this many fall into one of 65,536 slots.
+CROWD = 40
 
 
 @dataclass
@@ -58,6 +60,7 @@ class Tree:
     keys: np.ndarray         # keys of frequent words and sequences, ascending
     base: np.ndarray         # what each adds to the score from word counts
     gains: np.ndarray        # what each adds to the score from contexts
+    ranges: np.ndarray       # first of ``keys`` in each of so many equal ranges of values
     sieve: np.ndarray        # bits of the keys of all others
 
     def unseen(self) -> float:
@@ -73,6 +76,23 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
+def ranges_of(keys: np.ndarray) -> np.ndarray:
+    """Position of the first of ascending ``keys`` in each of equal ranges of values, several for each key."""
+    bits = len(keys).bit_length() + 2
+    return np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+
+
+def find_hashes(keys: np.ndarray, ranges: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """As ``find``, for keys that are spread evenly: few are in a range, so the search begins at its first."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = ranges[wanted >> np.uint64(65 - len(ranges).bit_length())]
+    for _ in range(np.diff(ranges, append=len(keys)).max()):
+        at += keys.take(at, mode="clip") < wanted
+    at = np.minimum(at, len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
 def tokens_of(words: Words, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all rows with each row's end token, and the row of each."""
     tokens = np.insert(words.hashes, words.first[1:], END)
@@ -122,8 +142,14 @@ def _sifted(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (sieve[(keys >> np.uint64(6)) & np.uint64(len(sieve) - 1)] >> (keys & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Order of keys by their 24 highest bits. Short integers are sorted digit by digit, much faster than whole keys."""
+    low = np.argsort((keys >> np.uint64(40)).astype(np.uint8), kind="stable")
+    return low[np.argsort((keys >> np.uint64(48)).astype(np.uint16)[low], kind="stable")]
+
+
 def _dealt(keys: np.ndarray, parts: int) -> list[tuple[int, slice]]:
-    """Parts of ascending keys, by their highest bits."""
+    """Parts of keys, by their 24 highest bits, in whose order they are."""
     part = (keys >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)
     edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
     return [(p, slice(edges[p], edges[p + 1])) for p in np.flatnonzero(np.diff(edges)).tolist()]
@@ -133,6 +159,19 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys in the order of their highest bits, a position of each and its count. Frequent keys
+    are there once; the others, most of which occur once, as often as they occur, which saves sorting them."""
+    slot = (keys & np.uint64(0xFFFF)).view(np.int64)
+    often = np.bincount(slot, minlength=1 << 16)[slot] > CROWD
+    several, one = np.flatnonzero(often), np.flatnonzero(~often)
+    _, first, n = np.unique(keys[several], return_index=True, return_counts=True)
+    at, n = np.concatenate([several[first], one]), np.concatenate([n, np.ones(len(one), np.int64)])
+    order = _order(keys[at])
+    at = at[order]
+    return keys[at], at, n[order]
+
+
 def _count(texts: DataFrame, text: str, size: int, parts: int, shared: Broadcast, min_count: int) -> DataFrame:
     """Sequences of ``size`` tokens that occur ``min_count`` times: key, n, and
     the keys of their parts without the last and the first token (prefix,
@@ -145,16 +184,22 @@ def _count(texts: DataFrame, text: str, size: int, parts: int, shared: Broadcast
                 may = _sifted(shared.value, shorter)
                 at = inside(rows, size)
                 at = at[may[at] & may[at + 1]]
-                keys, first, n = np.unique(join_keys(shorter[at], shorter[at + 1]), return_index=True, return_counts=True)
+                keys, first, n = _tallied(join_keys(shorter[at], shorter[at + 1]))
                 at, dealt = at[first], _dealt(keys, parts)
                 cut = lambda x: pa.array([x[s].tobytes() for _, s in dealt], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in dealt], pa.int32()), cut(shorter[at]), cut(shorter[at + 1]),
                                                   cut(n.astype(np.int64))], ["part", "prefix", "suffix", "n"])
 
     def merge(pieces: pa.Table) -> pa.Table:
-        prefix, suffix = _numbers(pieces["prefix"], np.uint64), _numbers(pieces["suffix"], np.uint64)
-        keys, first, at = np.unique(join_keys(prefix, suffix), return_index=True, return_inverse=True)
-        n = np.bincount(at, _numbers(pieces["n"], np.int64), len(keys)).astype(np.int64)
+        prefix, suffix, n = _numbers(pieces["prefix"], np.uint64), _numbers(pieces["suffix"], np.uint64), _numbers(pieces["n"], np.int64)
+        keys = join_keys(prefix, suffix)
+        # Most keys are too rare. Sums over slots that few keys share rule them out before the rest are sorted.
+        slots = 1 << len(keys).bit_length()
+        slot = (keys & np.uint64(slots - 1)).view(np.int64)
+        may = np.bincount(slot, n, slots)[slot] >= min_count
+        keys, prefix, suffix, n = keys[may], prefix[may], suffix[may], n[may]
+        keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        n = np.bincount(at, n, len(keys)).astype(np.int64)
         often = n >= min_count
         first = first[often]
         return pa.table({"key": signed(keys[often]), "prefix": signed(prefix[first]), "suffix": signed(suffix[first]), "n": n[often]})
@@ -236,7 +281,7 @@ def learn(texts: DataFrame, text: str = "text", depth: int = 2, min_share: float
                   .unionByName(contexts.select("key", "n", base, F.col("factor").alias("gain"))))
     often = F.col("n") >= min_share * tokens
     keys, base, gains = _summed(values.where(often).toArrow())
-    return Tree(tokens, distinct, depth, parts, keys, base, gains, _sieve(values.where(~often), tokens, f"{folder}/bits")), values.where(~often)
+    return Tree(tokens, distinct, depth, parts, keys, base, gains, ranges_of(keys), _sieve(values.where(~often), tokens, f"{folder}/bits")), values.where(~often)
 
 
 def _summed(values: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -271,29 +316,34 @@ def score(documents: DataFrame, tree: Tree, values: DataFrame, key: str = "doc_i
                 for size in range(1, tree.depth + 2):
                     at = inside(rows, size)
                     keys, of = sequence_keys(tokens, size)[at], rows[at]
-                    at = find(tree.keys, keys)
+                    at = find_hashes(tree.keys, tree.ranges, keys)
                     seen = at >= 0
                     direct[1:] += added(of[seen], at[seen], tree.base, tree.gains, len(piece))
                     may = np.flatnonzero(~seen)
                     may = may[_sifted(tree.sieve, keys[may])]
                     rest.append((keys[may], of[may]))
                 keys, of = (np.concatenate(x) for x in zip(*rest))
-                order = np.argsort(keys)
+                order = _order(keys)
                 keys, of = keys[order], of[order]
                 # What is known here goes with the first token's part, which spreads it.
                 out = [(int(mix(tokens[:1] + np.uint64(len(tokens)))[0] % np.uint64(tree.parts)), b"", b"", ids, direct.T.tobytes())]
                 for part, s in _dealt(keys, tree.parts):
-                    own, local = np.unique(of[s], return_inverse=True)
-                    out.append((part, keys[s].tobytes(), local.astype(np.int32).tobytes(), ids.take(pa.array(own)), bytes(32 * len(own))))
+                    has = np.zeros(len(piece), bool)
+                    has[of[s]] = True
+                    own, local = np.flatnonzero(has), np.cumsum(has, dtype=np.int32) - np.int32(1)
+                    out.append((part, keys[s].tobytes(), local[of[s]].tobytes(), ids.take(pa.array(own)), bytes(32 * len(own))))
                 part, wanted, local, owners, known = zip(*out)
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, owners)]), pa.int32()), pa.concat_arrays(owners))
                 yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(wanted, pa.binary()), pa.array(local, pa.binary()), lists,
                                                   pa.array(known, pa.binary())], ["part", "wanted", "local", "ids", "known"])
 
+    def pack(values: pa.Table) -> pa.Table:
+        return pa.table({"part": values["part"][:1]} | {c: [x.tobytes()] for c, x in zip(("keys", "base", "gains"), _summed(values))})
+
     def look_up(pieces: pa.Table, values: pa.Table) -> pa.Table:
         if not pieces.num_rows:
             return pa.table({"id": pa.array([], id_type)} | {c: np.zeros(0) for c in sums})
-        keys, base, gains = _summed(values) if values.num_rows else (np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
+        keys, base, gains = (_numbers(values[c], kind) for c, kind in (("keys", np.uint64), ("base", float), ("gains", float)))
         ids = pieces["ids"].combine_chunks()
         n_ids = ids.value_lengths().to_numpy()
         n_wanted = np.array([len(x) // 8 for x in pieces["wanted"].to_pylist()])
@@ -304,14 +354,16 @@ def score(documents: DataFrame, tree: Tree, values: DataFrame, key: str = "doc_i
         return pa.table({"id": ids.flatten()} | dict(zip(sums, known)))
 
     part = F.shiftright(F.shiftrightunsigned("key", 40) * tree.parts, 24).cast("int").alias("part")
-    by_part = values.select(part, "key", "base", "gain").groupBy("part")
+    folder, turn = run_dir(documents.sparkSession, "scores"), F.pmod(F.xxhash64(key), F.lit(TURNS))
+    # Every turn reads the values, so they are summed and put in order once.
+    packed = values.select(part, "key", "base", "gain").groupBy("part").applyInArrow(pack, "part int, keys binary, base binary, gains binary")
+    by_part = settle(packed, f"{folder}/values").groupBy("part")
 
     def sums_of(texts: DataFrame) -> DataFrame:
         return (texts.select(key, text).mapInArrow(run, f"part int, wanted binary, local binary, ids array<{kind}>, known binary")
                 .groupBy("part").cogroup(by_part).applyInArrow(look_up, f"id {kind}, " + ", ".join(f"{c} double" for c in sums))
                 .groupBy("id").agg(*[F.sum(c).alias(c) for c in sums]))
 
-    folder, turn = run_dir(documents.sparkSession, "scores"), F.pmod(F.xxhash64(key), F.lit(TURNS))
     found = [settle(sums_of(documents.where(turn == k)), f"{folder}/{k}") for k in range(TURNS)]
     base = F.col("base") + F.col("n_tokens") * tree.unseen()
     return reduce(DataFrame.unionByName, found).select(

@@ -80,11 +80,12 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     touching = inner[solid[inner] & before[inner]]
     edges = np.flatnonzero(edges)
     if len(touching):
-        edges = np.sort(np.concatenate([edges, touching, touching]))
+        touching = np.repeat(touching, 2)
+        edges = np.insert(edges, np.searchsorted(edges, touching), touching)
     starts, ends = edges[::2], edges[1::2]
     values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
-    return Words(np.searchsorted(offsets, starts, "right") - 1, _run_hashes(values, starts, ends),
-                 starts, ends, np.searchsorted(starts, offsets), data)
+    first = np.searchsorted(starts, offsets)
+    return Words(np.repeat(np.arange(len(texts)), np.diff(first)), _run_hashes(values, starts, ends), starts, ends, first, data)
 
 
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,24 +117,31 @@ def signed(x: np.ndarray) -> pa.Array:
 
 class Tally:
     """Sums counts by 64-bit key inside a task, so that a frequent key leaves
-    the task as few rows. Memory is bounded: at ``limit`` keys it is emptied."""
+    the task as few rows. Counts are summed when ``limit`` of them have come
+    together, and sent on if their keys then fill half of that, which bounds memory."""
 
     def __init__(self, emit: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], limit: int = 1 << 20):
         self.emit, self.limit = emit, limit
-        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(keys, return_counts=True)
-        both = np.concatenate([self.keys, keys])
-        self.keys, at = np.unique(both, return_inverse=True)
-        self.counts = np.bincount(at, np.concatenate([self.counts, counts]), len(self.keys)).astype(np.int64)
-        if len(self.keys) >= self.limit:
-            yield from self.rest()
+        self.held.append(np.unique(keys, return_counts=True))
+        if sum(len(keys) for keys, _ in self.held) >= self.limit:
+            self._sum()
+            if len(self.held[0][0]) >= self.limit // 2:
+                yield from self.rest()
 
     def rest(self) -> Iterator[pa.RecordBatch]:
-        if len(self.keys):
-            yield self.emit(self.keys, self.counts)
-        self.keys, self.counts = self.keys[:0], self.counts[:0]
+        self._sum()
+        if self.held and len(self.held[0][0]):
+            yield self.emit(*self.held[0])
+        self.held = []
+
+    def _sum(self) -> None:
+        if len(self.held) > 1:
+            keys, counts = (np.concatenate(x) for x in zip(*self.held))
+            keys, at = np.unique(keys, return_inverse=True)
+            self.held = [(keys, np.bincount(at, counts, len(keys)).astype(np.int64))]
 
 
 def distinct_by_row(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from belegfluss.llm import (best_fit, chat, components, copies, harmonic, lines, mixing, near_copies, private_data, repeats, suffix_tree,
-                            token_ids)
+                            token_ids, words)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 _random = np.random.default_rng(5)
@@ -361,3 +361,26 @@ def test_splitting_many_texts_takes_little_memory():
     tracemalloc.stop()
     assert len(tokens) == 2 + 1200 * 601 and np.bincount(rows).tolist() == [1, 1, *[601] * 1200]
     assert peak < 64 << 20
+
+
+def test_counting_does_not_sort_all_words_again_for_every_piece(monkeypatch):
+    unique, sorted_keys = np.unique, []
+    monkeypatch.setattr(np, "unique", lambda keys, **options: sorted_keys.append(len(keys)) or unique(keys, **options))
+    tally = words.Tally(lambda keys, counts: (keys, counts))
+    pieces = [np.arange(k * 500, k * 500 + 1000, dtype=np.uint64) for k in range(40)]
+    (keys, counts), = [found for piece in pieces for found in tally.add(piece)] + list(tally.rest())
+    assert len(keys) == 20_500 and counts.sum() == 40_000 and counts[500:-500].tolist() == [2] * 19_500
+    assert sum(sorted_keys) <= 2 * 40_000
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 2, 5000])
+def test_keys_are_found_and_counted_as_by_plain_sorting(n_keys):
+    keys = np.unique(_random.integers(0, 2**64, n_keys, dtype=np.uint64))
+    wanted = np.concatenate([keys, _random.integers(0, 2**64, 500, dtype=np.uint64), np.array([0, 2**64 - 1], np.uint64), np.repeat(keys[:3], 3000)])
+    assert np.array_equal(suffix_tree.find_hashes(keys, suffix_tree.ranges_of(keys), wanted), suffix_tree.find(keys, wanted))
+    found, at, n = suffix_tree._tallied(wanted)
+    sums = Counter()
+    for key, count in zip(found.tolist(), n.tolist()):
+        sums[key] += count
+    assert np.array_equal(wanted[at], found) and sums == Counter(wanted.tolist())
+    assert np.all(np.diff((found >> np.uint64(40)).astype(np.int64)) >= 0)
