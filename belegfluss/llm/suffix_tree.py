@@ -19,14 +19,14 @@ of bounded size that tells most sequences without a value.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from belegfluss.llm.storage import release, settle
@@ -159,6 +159,16 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _by_part(rows: DataFrame, part: Column, parts: int, merge: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What ``merge`` makes of the rows of each part, numbered from 0. A part is a partition of its own,
+    so Spark need not sort its rows, which would take much memory and time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := [batch for batch in batches if batch.num_rows]:
+            yield from merge(pa.Table.from_batches(held)).to_batches()
+
+    return rows.repartitionById(parts, part).mapInArrow(run, schema)
+
+
 def _tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys in the order of their highest bits, a position of each and its count. Frequent keys
     are there once; the others, most of which occur once, as often as they occur, which saves sorting them."""
@@ -204,8 +214,8 @@ def _count(texts: DataFrame, text: str, size: int, parts: int, shared: Broadcast
         first = first[often]
         return pa.table({"key": signed(keys[often]), "prefix": signed(prefix[first]), "suffix": signed(suffix[first]), "n": n[often]})
 
-    return (texts.select(text).mapInArrow(run, "part int, prefix binary, suffix binary, n binary")
-            .groupBy("part").applyInArrow(merge, "key long, prefix long, suffix long, n long"))
+    pieces = texts.select(text).mapInArrow(run, "part int, prefix binary, suffix binary, n binary")
+    return _by_part(pieces, F.col("part"), parts, merge, "key long, prefix long, suffix long, n long")
 
 
 def _count_words(texts: DataFrame, text: str) -> DataFrame:
@@ -337,8 +347,12 @@ def score(documents: DataFrame, tree: Tree, values: DataFrame, key: str = "doc_i
                 yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(wanted, pa.binary()), pa.array(local, pa.binary()), lists,
                                                   pa.array(known, pa.binary())], ["part", "wanted", "local", "ids", "known"])
 
+    parts = tree.parts  # the tree itself must not go out with each task
+
     def pack(values: pa.Table) -> pa.Table:
-        return pa.table({"part": values["part"][:1]} | {c: [x.tobytes()] for c, x in zip(("keys", "base", "gains"), _summed(values))})
+        columns = dict(zip(("keys", "base", "gains"), _summed(values)))
+        part, at = zip(*_dealt(columns["keys"], parts))
+        return pa.table({"part": pa.array(part, pa.int32())} | {c: pa.array([x[s].tobytes() for s in at], pa.binary()) for c, x in columns.items()})
 
     def look_up(pieces: pa.Table, values: pa.Table) -> pa.Table:
         if not pieces.num_rows:
@@ -353,10 +367,10 @@ def score(documents: DataFrame, tree: Tree, values: DataFrame, key: str = "doc_i
         known[1:] += added(rows[at >= 0], at[at >= 0], base, gains, len(known[0]))
         return pa.table({"id": ids.flatten()} | dict(zip(sums, known)))
 
-    part = F.shiftright(F.shiftrightunsigned("key", 40) * tree.parts, 24).cast("int").alias("part")
+    part = F.shiftright(F.shiftrightunsigned("key", 40) * parts, 24).cast("int")
     folder, turn = run_dir(documents.sparkSession, "scores"), F.pmod(F.xxhash64(key), F.lit(TURNS))
     # Every turn reads the values, so they are summed and put in order once.
-    packed = values.select(part, "key", "base", "gain").groupBy("part").applyInArrow(pack, "part int, keys binary, base binary, gains binary")
+    packed = _by_part(values.select("key", "base", "gain"), part, parts, pack, "part int, keys binary, base binary, gains binary")
     by_part = settle(packed, f"{folder}/values").groupBy("part")
 
     def sums_of(texts: DataFrame) -> DataFrame:

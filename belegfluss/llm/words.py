@@ -50,7 +50,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _powers_of(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        steps = np.full(max(n, min(2 * len(_powers[base]), SLICE_BYTES + 1)), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
     return _powers[base][:n]

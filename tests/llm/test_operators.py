@@ -363,6 +363,22 @@ def test_splitting_many_texts_takes_little_memory():
     assert peak < 64 << 20
 
 
+def test_splitting_short_texts_keeps_only_small_tables(monkeypatch):
+    monkeypatch.setattr(words, "_powers", {base: np.ones(1, np.uint64) for base in words._powers})
+    for size in (1, 2, 900, 1000):
+        found = words.split_words(pa.array(["ab " * size]))
+        assert len(found.hashes) == size and len(set(found.hashes.tolist())) == 1
+    assert all(len(table) < 10_000 for table in words._powers.values())
+
+
+def test_word_sequences_are_counted_without_sorting_pieces_of_texts(spark):
+    texts = spark.createDataFrame([("a b c a b",), ("b c",), (None,)], "text string")
+    every = spark.sparkContext.broadcast(np.full(1 << 10, 2**64 - 1, np.uint64))
+    counted = suffix_tree._count(texts, "text", 2, 7, every, 2)
+    assert sorted(row.n for row in counted.collect()) == [2, 2]  # "a b" and "b c"
+    assert "Sort" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_counting_does_not_sort_all_words_again_for_every_piece(monkeypatch):
     unique, sorted_keys = np.unique, []
     monkeypatch.setattr(np, "unique", lambda keys, **options: sorted_keys.append(len(keys)) or unique(keys, **options))
