@@ -89,6 +89,15 @@ def test_reviews_stream_from_a_table_of_several_files(spark, sf0001, tmp_path):
     assert sorted((r.seq, r.number) for r in got) == [(i, f"RE-{i}") for i in range(1, 9)]
 
 
+def test_reviews_stream_from_a_table_partitioned_by_a_column(spark, sf0001, tmp_path):
+    for name in ("reviews", "invoices"):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        rows.withColumn("part", F.col("seq") % 3).write.partitionBy("part").parquet(f"{tmp_path}/{name}.parquet")
+    got = jobs.stream_reviews_job(spark, str(tmp_path))
+    want = jobs.stream_reviews_job(spark, sf0001)
+    assert want.count() and sorted(rows_of(got), key=str) == sorted(rows_of(want), key=str)
+
+
 def test_a_replayed_batch_of_documents_keeps_its_rules(spark, sf0001, tmp_path):
     table = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
     docs, events, prior, terms = table("doc_text").limit(60).cache(), table("correction_events").cache(), table("correction_rules"), table("exclusion_terms")
