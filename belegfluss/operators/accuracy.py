extraction_accuracy: search only the texts that reviews are held against

Symptom: extraction_accuracy took 5,316 CPU seconds for each GB of its tables.
Evidence: Nearly all of it went into searching the texts of all 104,053 uploads for their values, though only the last upload before each of 40,051 reviews counts.
Fix: These uploads are now found from document and number alone, and only their texts are searched.
Effect: at 1 GB of input CPU 1310 -> 809 s, shuffle 0.24 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 111 -> 44 s, peak JVM execution memory of a task 38 -> 75 MB; at 6 GB of input CPU 6715 -> 3080 s, shuffle 1.41 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.92 GB, longest task 361 -> 124 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1283 -> 692 s, shuffle 0.24 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 106 -> 44 s, peak JVM execution memory of a task 38 -> 75 MB.

@@ -35,20 +35,37 @@ def correction_effect(invoices: DataFrame, rules: DataFrame) -> DataFrame:
     return texts.agg(F.array(*[figures(f) for f in RULE_FIELDS]).alias("fields")).select(F.inline("fields"))
 
 
+def _held_against(uploads: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``reviews`` (doc_id, seq, rev), each with ``ext`` of the upload of its
+    document with the highest lower seq; without one it is left out."""
+    earlier = Window.partitionBy("doc_id").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    return (uploads.unionByName(reviews, allowMissingColumns=True)
+            .withColumn("ext", F.last("ext", ignorenulls=True).over(earlier))
+            .where(F.col("rev").isNotNull() & F.col("ext").isNotNull()))
+
+
+def reviewed_uploads(doc_text: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows of ``doc_text`` that ``extraction_accuracy`` holds a review against.
+
+    Only these have to be searched. They are found from doc_id and seq alone, and
+    texts meet the found numbers in a hash join, which does not sort them."""
+    uploads = doc_text.select("doc_id", "seq", F.struct("seq").alias("ext"))
+    pairs = _held_against(uploads, reviews.select("doc_id", "seq", F.lit(True).alias("rev")))
+    found = pairs.select(F.col("ext.seq").alias("found")).distinct()
+    return doc_text.join(found.hint("shuffle_hash"), F.col("seq").eqNullSafe(F.col("found")), "left_semi")
+
+
 def extraction_accuracy(extracted: DataFrame, reviewed: DataFrame) -> DataFrame:
     """Per vendor layout and field: extracted values and the share that equals
     the reviewed value.
 
     ``extracted`` has one row per upload with its ``marker_route``, ``reviewed``
     one typed row per valid review. A review is held against the upload of its
-    document with the highest lower seq; without one it is left out."""
+    document with the highest lower seq; without one it is left out. Other
+    uploads don't count, so ``extracted`` may lack them (see ``reviewed_uploads``)."""
     fields = F.struct("marker_route", *FIELDS)
-    uploads = extracted.select("doc_id", "seq", fields.alias("ext"))
-    reviews = reviewed.select("doc_id", "seq", F.struct(*FIELDS).alias("rev"))
-    earlier = Window.partitionBy("doc_id").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    pairs = (uploads.unionByName(reviews, allowMissingColumns=True)
-             .withColumn("ext", F.last("ext", ignorenulls=True).over(earlier))
-             .where(F.col("rev").isNotNull() & F.col("ext").isNotNull()))
+    pairs = _held_against(extracted.select("doc_id", "seq", fields.alias("ext")),
+                          reviewed.select("doc_id", "seq", F.struct(*FIELDS).alias("rev")))
     figures = []
     for f in FIELDS:
         n = F.count(f"ext.{f}")

@@ -330,7 +330,8 @@ def correction_effect_job(spark, d):
 
 def extraction_accuracy_job(spark, d):
     docs = _t(spark, d, "doc_text").withColumn("marker_route", extract.zones(F.col("text"))["marker_route"])
-    extracted = extract.extract_invoices(docs, _t(spark, d, "exclusion_terms"), carry=["marker_route"])
+    reviewed = accuracy.reviewed_uploads(docs, _t(spark, d, "reviews"))
+    extracted = extract.extract_invoices(reviewed, _t(spark, d, "exclusion_terms"), carry=["marker_route"])
     reviews = learn.normalize_reviews(_t(spark, d, "reviews"))
     return accuracy.extraction_accuracy(extracted, reviews.where("is_valid"))
 

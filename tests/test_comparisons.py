@@ -75,6 +75,18 @@ def test_accuracy_holds_a_review_against_the_upload_before_it(spark):
     assert rows[0].number_accuracy is None
 
 
+def test_only_uploads_that_reviews_are_held_against_are_searched(spark):
+    docs = spark.createDataFrame([
+        (1, 10, "old"), (1, 20, "new"), (1, 20, "new"),   # delivered twice
+        (1, 30, "after the review"), (2, 40, "not reviewed"), (3, 50, "not before the review"),
+        (4, None, "no number"), (None, 60, "no document"),
+    ], "doc_id bigint, seq bigint, text string")
+    reviews = spark.createDataFrame([(1, 25), (1, 26), (3, 50), (4, 70), (None, 80), (5, 90)], "doc_id bigint, seq bigint")
+    found = accuracy.reviewed_uploads(docs, reviews)
+    assert found.columns == docs.columns
+    assert sorted(r.text for r in found.collect()) == ["new", "new", "no document", "no number"]
+
+
 def test_merging_falls_back_to_an_older_row_and_repeats_without_change(spark):
     ledger = spark.createDataFrame(
         [(d, s, "extracted", *[None] * 8) for d, s in [(1, 1), (1, 2), (2, 3), (3, 4), (3, 9), (4, 8), (5, 5), (5, 0)]],
