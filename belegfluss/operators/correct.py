match_rules_fuzzy: find rules once for each distinct value and vendor

Symptom: One task of match_rules_fuzzy ran for 83 s while the median task of its stage took 8 s.
Evidence: Every ledger row met every rule for its value, and vendors were compared only then. Most invoices share a few tax rates, so most of these pairs were made in one task.
Fix: Distinct values and vendors meet the rules first, as in best_rule, and ledger rows are joined to what is left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 462 -> 228 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.04 GB, longest task 102 -> 9 s, peak JVM execution memory of a task 368 -> 519 MB; at 6 GB of input CPU 7179 -> 507 s, shuffle 0.34 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 2470 -> 19 s, peak JVM execution memory of a task 249 -> 207 MB; with hot keys, at 1 GB of input CPU 300 -> 154 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 56 -> 3 s, peak JVM execution memory of a task 368 -> 519 MB.

@@ -104,6 +104,8 @@ def match_vendor_context(names: DataFrame, contexts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- matching
 
 CANDIDATE = ["rule_seq", "corrected_text", "confidence_score"]
+SAME_VALUE = ["field_type", "value", "company", "as_of"]
+"""Ledger values that are equal in these have the same matching rules."""
 
 
 def _rules(rules: DataFrame) -> DataFrame:
@@ -188,8 +190,13 @@ def fuzzy_value_matches(values: DataFrame, rules: DataFrame, threshold: float =
 def match_rules_fuzzy(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Candidates whose rule original is similar to the value by word-set
     overlap above ``threshold``, for a compatible vendor.
-    Returns seq, field_type, rule_seq, similarity, corrected_text, confidence_score."""
-    return _similar(field_values(extracted).where("present"), rules, threshold).select(
+    Returns seq, field_type, rule_seq, similarity, corrected_text, confidence_score.
+
+    Rules are found once for each distinct value and vendor, so the many rows with
+    a usual tax rate, say, don't each meet all rules for it in one task."""
+    values = field_values(extracted).where("present").select("seq", *SAME_VALUE)
+    matches = _similar(values.select(*SAME_VALUE).distinct(), rules, threshold)
+    return values.join(matches, SAME_VALUE).select(
         "seq", "field_type", "rule_seq", "similarity", "corrected_text", "confidence_score")
 
 
@@ -206,12 +213,11 @@ def best_rule(extracted: DataFrame, rules: DataFrame, threshold: float = FUZZY_T
 
     Winners are found once for each distinct value and vendor, so a value that
     many invoices share (a usual tax rate, say) meets the rules only once."""
-    same = ["field_type", "value", "company", "as_of"]
-    values = field_values(extracted).where("present").select("seq", *same)
-    candidates = rule_candidates(values.select(*same).distinct(), rules, threshold)
+    values = field_values(extracted).where("present").select("seq", *SAME_VALUE)
+    candidates = rule_candidates(values.select(*SAME_VALUE).distinct(), rules, threshold)
     order = F.struct(F.col("confidence_score"), -F.col("rule_seq"))
-    winners = candidates.groupBy(*same).agg(F.max_by(F.struct(*CANDIDATE), order).alias("w"))
-    return values.join(winners, same).select("seq", "field_type", "w.*")
+    winners = candidates.groupBy(*SAME_VALUE).agg(F.max_by(F.struct(*CANDIDATE), order).alias("w"))
+    return values.join(winners, SAME_VALUE).select("seq", "field_type", "w.*")
 
 
 # ---------------------------------------------------------------- applying

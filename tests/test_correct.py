@@ -6,6 +6,9 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
+from collections import Counter
+from decimal import Decimal as D
 
 from belegfluss.operators import correct as C
 
@@ -74,6 +77,21 @@ def test_fuzzy_equals_brute_force(spark):
     assert (7, 15) not in got  # exactly 0.7 does not pass
 
 
+def test_rows_with_the_same_value_and_vendor_meet_the_rules_once(spark):
+    values = [("Beta KG", D("19.00")), ("Acme AG", D("19.00")), (None, D("19.00")), ("Beta KG", None), ("Beta KG", D("0.00"))]
+    rows = [(i, 1, "extracted", values[i % 5][0], None, None, None, None, None, values[i % 5][1], None) for i in range(100)]
+    ledger = spark.createDataFrame(rows + rows[:1], LEDGER)  # one row comes twice
+    rules = spark.createDataFrame([(1, "tax_rate", "19.0", "7.0", "", 1, 0.7), (2, "tax_rate", "19.0", "7.0", " beta ", 1, 0.7),
+                                   (3, "tax_rate", "19.0", "7.0", None, 1, 0.7), (4, "tax_rate", "7.0", "19.0", "", 1, 0.7)], RULES)
+    found = C.match_rules_fuzzy(ledger, rules)
+    got = Counter((r.seq, r.rule_seq) for r in found.collect())
+    want = Counter((row[0], rule) for row in rows + rows[:1] if row[9] == D("19.00")
+                   for rule in (1, 2, 3) if rule != 2 or row[3] != "Acme AG")
+    assert got == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[field_type#\d+, value#\d+, company#\d+", plan), plan
+
+
 def test_exact_ignores_case_and_never_touches_company(spark):
     got = {(r.seq, r.rule_seq) for r in C.match_rules_exact(_ledger(spark), _rules(spark)).collect()}
     assert (1, 10) in got
