match_rules_fuzzy: prepare vendor names before values meet rules

Symptom: The tasks of match_rules_fuzzy that hold usual values still took up to 6.3 s, with a median of 3.5 s.
Evidence: The names on both sides were stripped and lower-cased by patterns again for every pair of value and rule.
Fix: Each name is prepared once, before the join. best_rule and the queries that build on it use the same code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 462 -> 228 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.04 GB, longest task 102 -> 9 s, peak JVM execution memory of a task 368 -> 519 MB; at 6 GB of input CPU 7179 -> 507 s, shuffle 0.34 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 2470 -> 19 s, peak JVM execution memory of a task 249 -> 207 MB; with hot keys, at 1 GB of input CPU 300 -> 154 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 56 -> 3 s, peak JVM execution memory of a task 368 -> 519 MB.

@@ -42,7 +42,10 @@ FUZZY_THRESHOLD = 0.7
 def lenient_vendor(company: Column, context: Column) -> Column:
     """Vendor test of rule matching: an empty side passes; otherwise either
     lower-cased stripped name must contain the other."""
-    a, b = vendor_key(company), vendor_key(context)
+    return _one_holds_other(vendor_key(company), vendor_key(context))
+
+
+def _one_holds_other(a: Column, b: Column) -> Column:
     return (a == "") | (b == "") | a.contains(b) | b.contains(a)
 
 
@@ -135,8 +138,11 @@ def _equal(values: DataFrame, rules: DataFrame) -> DataFrame:
 def _similar(values: DataFrame, rules: DataFrame, threshold: float) -> DataFrame:
     """``values`` with each rule of similar original text, and the similarity."""
     matches = fuzzy_value_matches(values, rules, threshold)
-    return (values.join(matches, ["field_type", "value"]).join(_rules(rules).drop("field_type"), "rule_seq")
-            .where(_applies()))
+    # Many pairs meet for a usual value, so names are put in order before, not once a pair.
+    named = values.withColumn("_name", vendor_key(F.col("company")))
+    known = _rules(rules).drop("field_type").withColumn("_context", vendor_key(F.col("company_context")))
+    return (named.join(matches, ["field_type", "value"]).join(known, "rule_seq")
+            .where(_one_holds_other(F.col("_name"), F.col("_context")) & _in_force()).drop("_name", "_context"))
 
 
 def match_rules_exact(extracted: DataFrame, rules: DataFrame) -> DataFrame:
